@@ -186,3 +186,16 @@ c AS (
 SELECT m.day, m.store_id, m.product_id, m.general, c.quantity AS target
 FROM m LEFT JOIN c ON c.rid = m.rid AND c.rn = 1
 """
+
+DELIVERY_RECONCILIATION_SQL = "WITH " + TARGET_DELTA_BODY + """,
+mark AS (SELECT max(recorded_at) AS m FROM target_register WHERE recorded_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'),
+arr AS (SELECT DISTINCT type_id, store_id, product_id FROM target_register, mark WHERE recorded_at > mark.m),
+ps AS (
+  SELECT d.status, count(*) AS sent, count(a.type_id) AS arrived
+  FROM delta d LEFT JOIN arr a ON a.type_id = d.type_id AND a.store_id = d.store_id AND a.product_id = d.product_id
+  GROUP BY d.status),
+allrows AS (SELECT status, sent, arrived FROM ps UNION ALL SELECT 'all', sum(sent), sum(arrived) FROM ps)
+SELECT status, CAST(sent AS BIGINT) AS sent, CAST(arrived AS BIGINT) AS arrived, 100.0 * arrived / sent AS share,
+       100.0 * arrived / sent < 100 AS shortfall
+FROM allrows
+"""

@@ -25,3 +25,69 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, duck, root, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
+
+
+def test_delivery_reconciliation_matches_reference_sql(spark, duck, root):
+    assert_same_rows(targets.delivery_reconciliation(spark, root), duck, targets_sql.DELIVERY_RECONCILIATION_SQL)
+
+
+def test_encoded_messages_parse_to_the_delta(spark, root):
+    import json
+
+    msgs = {r.key: r for r in targets.encode_target_messages(spark, root).collect()}
+    delta = targets.target_delta(spark, root).collect()
+    assert len(msgs) == len(delta)
+    for d in delta:
+        m = msgs[f"{d.type_id}{d.store_id}{d.product_id}"]
+        v = json.loads(m.value)
+        assert list(v) == ["author", "type_id", "batch_id", "quantity", "basis", "date", "is_delete",
+                           "over_capacity", "product_id", "store_id"]
+        assert v["quantity"] == int(d.new_quantity) and v["is_delete"] == (d.new_quantity == 0)
+        assert v["date"] == "2024-07-01T00:00:00" and v["basis"] == d.type_id
+        assert (len(m.headers) == 1) == v["is_delete"]
+        if m.headers:
+            assert m.headers[0].key == "_operation_" and bytes(m.headers[0].value) == b"del"
+
+
+def test_fractional_zero_keeps_message_live(spark):
+    from shelfwise.operators.messages import encode_target_messages
+    import json
+
+    # made-up change rows for the test
+    delta = spark.createDataFrame([("L01", 1, 2, 0.4, True), ("L01", 1, 3, 0.0, False)],
+                                  "type_id string, store_id long, product_id long, new_quantity double, over_capacity boolean")
+    rows = {r.key: json.loads(r.value) for r in encode_target_messages(delta, "b", "2024-07-01", "x").collect()}
+    assert rows["L0112"]["quantity"] == 0 and rows["L0112"]["is_delete"] is False
+    assert rows["L0113"]["is_delete"] is True and rows["L0113"]["over_capacity"] is False
+
+
+def test_guard_refusal_rules(spark):
+    from shelfwise.operators.register import verdict_from_counts
+
+    counts = spark.createDataFrame(
+        [(101, 5, 10, 50.0), (100, 1, 10, 50.0), (120, 6, 10, 50.0), (10, 10, 2001, 0.0), (10, 10, 2000, 0.0),
+         (0, 0, 0, 0.0), (5, 5, 0, 0.0)],
+        "old_rows long, new_rows long, delta_rows long, new_sum double")
+    got = [(r.passed, r.reason) for r in verdict_from_counts(counts).collect()]
+    assert got == [(False, "shrunk"), (True, None), (True, None), (False, "zeroing"), (True, None),
+                   (False, "both_empty"), (False, "empty_delta")]
+
+
+def test_delta_edge_rules(spark):
+    from shelfwise.operators.register import full_outer_delta
+
+    # made-up states for the test
+    old = spark.createDataFrame([(1, 5.0), (2, 5.0), (3, 5.0), (4, 5.0)], "k int, quantity double")
+    new = spark.createDataFrame([(1, 5.00005), (2, 7.0), (3, 0.0), (5, 3.0), (6, 0.00005), (7, 0.0), (8, -0.00005)],
+                                "k int, quantity double")
+    got = {r.k: r.status for r in full_outer_delta(old, new, ["k"], ["quantity"]).collect()}
+    assert got == {2: "changed", 3: "zeroed", 4: "zeroed", 5: "new", 6: "new"}
+
+
+def test_two_measure_all_zero_new_key_has_null_status(spark):
+    from shelfwise.operators.register import full_outer_delta
+
+    old = spark.createDataFrame([], "k int, a double, b double")
+    new = spark.createDataFrame([(1, 0.0, 0.0)], "k int, a double, b double")
+    rows = full_outer_delta(old, new, ["k"], ["a", "b"]).collect()
+    assert len(rows) == 1 and rows[0].status is None
