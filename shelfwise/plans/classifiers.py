@@ -87,3 +87,30 @@ def segment_models(spark: SparkSession, root: str) -> DataFrame:
     s = roc_auc(pooled, "p", LABEL).select(F.lit("per_leaf").alias("approach"), F.col("n").alias("n_test"),
                                            F.col("auc").alias("test_auc"))
     return g.unionByName(s)
+
+
+SEARCH_COLUMNS = ("age", "height_cm", "weight_kg", "waist_cm", "systolic", "hemoglobin", "gtp")
+LEAF_SCHEMA = ("leaf_id int, kind string, column string, op string, threshold double, n bigint, auc double, "
+               "parent_auc double")
+
+
+def segment_search(spark: SparkSession, root: str, max_leaves: int = 4, min_share: float = 0.05,
+                   min_rows: int = 2000) -> DataFrame:
+    """Peel screening segments where the model works much better than on the rest, or is noise.
+
+    Rows are scored once with out-of-fold probabilities, checkpointed, and searched
+    for up to ``max_leaves`` leaves. A side needs ``min_rows`` rows, or
+    ``min_share`` of all rows when that is smaller.
+    """
+    from shelfwise.operators.segments import segment_search as search
+    from shelfwise.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    checks = table(spark, root, "health_checks").withColumn("fold", F.pmod(F.col(KEY), F.lit(5)).cast("int"))
+    scores, _ = models.out_of_fold(checks, screening_features(checks.drop("fold")), LABEL, "fold", KEY)
+    scored = scores.select(KEY, "p").join(checks, KEY).checkpoint()
+    floor = min(min_rows, max(1, int(min_share * scored.count())))
+    leaves = search(scored, SEARCH_COLUMNS, "p", LABEL, max_leaves, floor)
+    rows = [(x["leaf_id"], x["kind"], x["column"], x["op"], x["threshold"], x["n"], x["auc"], x["parent_auc"])
+            for x in leaves]
+    return spark.createDataFrame(rows, LEAF_SCHEMA)

@@ -30,3 +30,41 @@ def test_tuned_model_holds_up_on_held_out_rows(spark, root):
     assert scores.count() == checks.count()
     assert scores.filter((F.col("p") < 0) | (F.col("p") > 1)).count() == 0
     assert roc_auc(held, "p", "smoker").first().auc >= 0.70
+
+
+def test_choose_leaf_prefers_strong_side_then_noise():
+    from shelfwise.operators.segments import choose_leaf
+
+    cands = [
+        {"column": "a", "threshold": 1.0, "side": "le", "n": 3000, "auc": 0.80},
+        {"column": "a", "threshold": 1.0, "side": "gt", "n": 5000, "auc": 0.60},
+        {"column": "b", "threshold": 2.0, "side": "le", "n": 2500, "auc": 0.50},
+        {"column": "b", "threshold": 2.0, "side": "gt", "n": 5500, "auc": 0.66},
+    ]
+    leaf = choose_leaf(cands, parent_auc=0.65, min_rows=2000)
+    assert leaf["column"] == "a" and leaf["side"] == "le" and leaf["kind"] == "strong"
+    leaf = choose_leaf(cands[2:], parent_auc=0.65, min_rows=2000)
+    assert leaf["column"] == "b" and leaf["side"] == "le" and leaf["kind"] == "noise"
+    assert choose_leaf(cands[2:], parent_auc=0.65, min_rows=3000) is None
+
+
+def test_segment_search_finds_planted_noise(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for i in range(6000):
+        x = rng.random()
+        y = 1 if rng.random() < 0.5 else 0
+        # made-up scores: informative where x > 0.3, random noise where x <= 0.3
+        p = (0.5 + 0.4 * (y - 0.5) * 2 + rng.gauss(0, 0.2)) if x > 0.3 else rng.random()
+        rows.append((i, x, y, p))
+    df = spark.createDataFrame(rows, "id long, x double, y int, p double")
+    from shelfwise.operators.segments import segment_search as search
+
+    leaves = search(df, ["x"], "p", "y", max_leaves=2, min_rows=500)
+    first = leaves[0]
+    # the informative region is peeled off as a strong leaf and the planted noise stays behind
+    assert first["column"] == "x" and first["kind"] == "strong" and first["op"] == ">"
+    assert first["threshold"] <= 0.31 and first["auc"] > 0.8
+    assert leaves[-1]["kind"] == "rest" and leaves[-1]["auc"] < 0.6
