@@ -280,3 +280,11 @@ def asof_targets_for_moves(spark: SparkSession, root: str, type_id: str = "L01")
     joined = asof_latest(moves, targets, ["store_id", "product_id"], "day",
                          ["period", "recorded_at", "quantity"], "quantity", "target")
     return joined.select("day", "store_id", "product_id", "general", "target")
+
+
+def run_log_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report of the register loads: runs per day and writer, rows sent, delivery share."""
+    from shelfwise.operators.runlog import register_run_log
+    from shelfwise.operators.runlog import run_log_report as report
+
+    return report(register_run_log(table(spark, root, "target_register")))

@@ -199,3 +199,12 @@ SELECT status, CAST(sent AS BIGINT) AS sent, CAST(arrived AS BIGINT) AS arrived,
        100.0 * arrived / sent < 100 AS shortfall
 FROM allrows
 """
+
+RUN_LOG_REPORT_SQL = """
+WITH r AS (
+  SELECT trim(author) AS task, date_trunc('hour', recorded_at) AS h, count(*) AS sent, count(quantity) AS delivered
+  FROM target_register GROUP BY ALL)
+SELECT CAST(timezone('UTC', h) AS DATE) AS day, task, count(*) AS runs, CAST(sum(sent) AS BIGINT) AS rows_sent,
+       CAST(sum(delivered) AS BIGINT) AS rows_delivered, 100.0 * sum(delivered) / sum(sent) AS delivery_share
+FROM r GROUP BY ALL
+"""

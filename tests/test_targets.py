@@ -91,3 +91,20 @@ def test_two_measure_all_zero_new_key_has_null_status(spark):
     new = spark.createDataFrame([(1, 0.0, 0.0)], "k int, a double, b double")
     rows = full_outer_delta(old, new, ["k"], ["a", "b"]).collect()
     assert len(rows) == 1 and rows[0].status is None
+
+
+def test_run_log_report_matches_reference_sql(spark, duck, root):
+    assert_same_rows(targets.run_log_report(spark, root), duck, targets_sql.RUN_LOG_REPORT_SQL)
+
+
+def test_run_log_non_numeric_counts_read_as_zero(spark):
+    from shelfwise.operators.runlog import run_log_report
+
+    # made-up log rows for the test
+    log = spark.createDataFrame(
+        [("r1", "t", "day", "2024-01-02"), ("r1", "t", "rows_sent", "10"), ("r1", "t", "rows_delivered", "n/a"),
+         ("r2", "t", "day", "2024-01-02"), ("r2", "t", "rows_sent", "5"), ("r2", "t", "rows_delivered", "5")],
+        "run_id string, task string, attribute string, value string")
+    row = run_log_report(log).first()
+    assert row.runs == 2 and row.rows_sent == 15 and row.rows_delivered == 5
+    assert abs(row.delivery_share - 100 * 5 / 15) < 1e-9
