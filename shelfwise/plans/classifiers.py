@@ -9,7 +9,7 @@ from shelfwise.operators import models
 from shelfwise.operators.classify import roc_auc
 from shelfwise.plans.common import table
 from shelfwise.plans.screening import is_training, segment_match
-from shelfwise.session import work_dir
+from shelfwise.session import source_key, work_dir
 
 KEY, LABEL = "check_id", "smoker"
 
@@ -26,7 +26,7 @@ def out_of_fold_scores(spark: SparkSession, root: str, k: int = 5, report_path:
     checks = table(spark, root, "health_checks").withColumn("fold", F.pmod(F.col(KEY), F.lit(k)).cast("int"))
     scores, report = models.out_of_fold(checks, screening_features(checks.drop("fold")), LABEL, "fold", KEY)
     spark.createDataFrame(report, "fold int, train_auc double, test_auc double").write.mode("overwrite").parquet(
-        report_path or work_dir(spark, "reports", "out_of_fold_auc")
+        report_path or work_dir(spark, "reports", source_key(root), "out_of_fold_auc")
     )
     return scores.select(KEY, "fold", "p")
 
@@ -43,7 +43,7 @@ def tune_classifier(spark: SparkSession, root: str, n_settings: int = 20, folds:
     best, scores = models.tune(train, features, LABEL, "_cv_fold", models.random_settings(n_settings))
     report = [(str(s), float(m)) for s, m in scores]
     spark.createDataFrame(report, "setting string, cv_auc double").write.mode("overwrite").parquet(
-        report_path or work_dir(spark, "reports", "tuning")
+        report_path or work_dir(spark, "reports", source_key(root), "tuning")
     )
     scored = best.transform(models.as_double(checks, features, LABEL))
     return scored.select(KEY, models.positive_probability().alias("p"))

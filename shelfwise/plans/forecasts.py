@@ -153,9 +153,9 @@ def category_backtest(spark: SparkSession, root: str, store_path: str | None = N
     """Whole backtest job: grid, baseline forecasts per category and cutoff, actuals,
     a resumable run in the backtest store, and the run's metric table."""
     from shelfwise.operators.backtest_store import BacktestStore, run_backtest
-    from shelfwise.session import work_dir
+    from shelfwise.session import source_key, work_dir
 
-    store = BacktestStore(spark, store_path or work_dir(spark, "backtest", "category"))
+    store = BacktestStore(spark, store_path or work_dir(spark, "backtest", "category", source_key(root)))
     units = fc.backtest_grid(run_date, lags, models)
     series = category_series(spark, root)
     run = run_backtest(store, units, lambda todo: fc.baseline_backtest(series, ["category"], todo), run_id)

@@ -17,7 +17,7 @@ from shelfwise.operators.latest import latest_row
 from shelfwise.operators.messages import encode_target_messages as encode_layout
 from shelfwise.operators.messages import message_key, write_outbox
 from shelfwise.plans.common import table
-from shelfwise.session import work_dir
+from shelfwise.session import source_key, work_dir
 
 OLD_BEFORE = dt.datetime(2024, 7, 1)
 NEW_FROM = dt.datetime(2024, 1, 1)
@@ -96,15 +96,15 @@ def delivery_reconciliation(spark: SparkSession, root: str, sent_before=OLD_BEFO
                             quarantine_path: str | None = None) -> DataFrame:
     """Reconcile the change set against the register; quarantine the delta on a shortfall."""
     history = table(spark, root, "target_register")
-    delta_path = work_dir(spark, "delivery", "delta")
+    delta_path = work_dir(spark, "delivery", source_key(root), "delta")
     target_delta(spark, root).write.mode("overwrite").parquet(delta_path)
     sent = spark.read.parquet(delta_path)
     report = reconcile_delivery(sent, history, high_water_mark(history, sent_before))
-    report_path = work_dir(spark, "delivery", "report")
+    report_path = work_dir(spark, "delivery", source_key(root), "report")
     report.write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     if report.filter("shortfall").limit(1).count() > 0:
-        sent.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "delivery", "quarantine"))
+        sent.write.mode("overwrite").parquet(quarantine_path or work_dir(spark, "delivery", source_key(root), "quarantine"))
     return report
 
 
@@ -123,7 +123,7 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
     a rerun. When the guard refuses, nothing is published and the result is empty.
     """
     history = table(spark, root, "target_register")
-    states_path = work_dir(spark, "publish", batch_id, "states")
+    states_path = work_dir(spark, "publish", source_key(root), batch_id, "states")
     reg.old_and_new_state(history, old_before, new_from).write.mode("overwrite").parquet(states_path)
     states = spark.read.parquet(states_path)
 
@@ -141,18 +141,18 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
     if not verdict["passed"]:
         return published.limit(0)
 
-    delta_path = work_dir(spark, "publish", batch_id, "delta")
+    delta_path = work_dir(spark, "publish", source_key(root), batch_id, "delta")
     published.write.mode("overwrite").parquet(delta_path)
     published = spark.read.parquet(delta_path)
 
     messages = encode_layout(published, batch_id, today, author).join(
         published.select(F.col("msg_key").alias("key"), "topic"), "key"
     )
-    write_outbox(messages, outbox or work_dir(spark, "outbox"), batch_id)
+    write_outbox(messages, outbox or work_dir(spark, "outbox", source_key(root)), batch_id)
 
     report = reconcile_delivery(published, history, high_water_mark(history, old_before))
     if report.filter("shortfall").limit(1).count() > 0:
-        published.write.mode("overwrite").parquet(work_dir(spark, "publish", batch_id, "quarantine"))
+        published.write.mode("overwrite").parquet(work_dir(spark, "publish", source_key(root), batch_id, "quarantine"))
     return published
 
 
@@ -262,7 +262,7 @@ def export_targets_csv(spark: SparkSession, root: str, path: str | None = None)
         .option("header", "true")
         .option("sep", ";")
         .option("encoding", "UTF-8")
-        .csv(path or work_dir(spark, "exports", "targets_csv"))
+        .csv(path or work_dir(spark, "exports", source_key(root), "targets_csv"))
     )
     return text
 

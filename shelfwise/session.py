@@ -56,6 +56,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+def source_key(path: str) -> str:
+    """Short stable key of an input location, so jobs over different inputs keep separate state."""
+    import hashlib
+
+    return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder for persisted job tables (outboxes, run state)."""
     base = checkpoint_dir(spark)
