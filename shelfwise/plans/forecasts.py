@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import forecast as fc
+from shelfwise.operators.vocab import vocabulary
 from shelfwise.plans.common import table
 
 RUN_DATE = dt.date(2024, 12, 16)
@@ -74,7 +75,7 @@ def densify_series(spark: SparkSession, root: str, first=dt.date(2023, 1, 2), ho
     fanned out per series; the observed values are attached by an equi-join.
     """
     sales = table(spark, root, "weekly_sales")
-    weeks = sorted(r[0] for r in sales.filter(F.col("ds") >= F.lit(first)).select("ds").distinct().collect())
+    weeks = vocabulary(sales.filter(F.col("ds") >= F.lit(first)), "ds")
     if not weeks:
         return spark.createDataFrame([], "ds date, category string, hub_id bigint, y double, is_future boolean")
     last = weeks[-1]
