@@ -20,6 +20,7 @@ PLANNING_TABLES = (
     "pages",
     "lineitem",
     "part",
+    "documents",
 )
 
 
