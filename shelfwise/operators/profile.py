@@ -17,19 +17,21 @@ def unpivot_columns(df: DataFrame, by: Sequence[str], cols: Sequence[str], cast:
 
 def profile_numeric(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, nulls, mean, sample deviation, min, exact interpolated quartiles and max per column."""
+    from shelfwise.operators.quantiles import exact_quantiles
+
     long = unpivot_columns(df, by, cols)
     v = F.col("value")
-    return long.groupBy(*by, "column").agg(
+    moments = long.groupBy(*by, "column").agg(
         F.count(v).alias("n"),
         F.count_if(v.isNull()).alias("nulls"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q1"),
-        F.percentile(v, 0.5).alias("median"),
-        F.percentile(v, 0.75).alias("q3"),
         F.max(v).alias("max"),
     )
+    quartiles = exact_quantiles(long, [*by, "column"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    return moments.join(quartiles, [*by, "column"], "left").select(
+        *by, "column", "n", "nulls", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def profile_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.text import after_last, parse_bracketed_time
+from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.plans.common import table
 
 ERROR_MARK = "#error"
@@ -38,7 +39,7 @@ def net_outcomes(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(F.col("net") < 0, F.col("net"))).alias("mean_loss"),
     )
     per_user = bets.groupBy("user_id").agg(F.sum("net").alias("user_net"))
-    median = per_user.agg(F.median("user_net").alias("median_user_net"))
+    median = exact_quantiles(per_user, [], "user_net", [0.5], ["median_user_net"])
     return _single_row(overall, median)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import profile
+from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.operators.vocab import vocabulary
 from shelfwise.plans.common import table
 
@@ -41,13 +42,11 @@ def correlation_matrix(spark: SparkSession, root: str, cols=SCREENING_MEASURES)
 def group_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles and mean of weekly sales per category, and whether mean equals median."""
     sales = table(spark, root, "weekly_sales").filter(F.col("y").isNotNull())
-    stats = sales.groupBy("category").agg(
-        F.percentile("y", 0.25).alias("q25"),
-        F.percentile("y", 0.5).alias("median"),
-        F.percentile("y", 0.75).alias("q75"),
-        F.avg("y").alias("mean"),
-    )
-    return stats.withColumn("mean_is_median", F.abs(F.col("mean") - F.col("median")) < 1e-9)
+    quartiles = exact_quantiles(sales, ["category"], "y", [0.25, 0.5, 0.75], ["q25", "median", "q75"])
+    means = sales.groupBy("category").agg(F.avg("y").alias("mean"))
+    stats = quartiles.join(means, "category")
+    return stats.select("category", "q25", "median", "q75", "mean",
+                        (F.abs(F.col("mean") - F.col("median")) < 1e-9).alias("mean_is_median"))
 
 
 def price_buckets(spark: SparkSession, root: str, step: float = 50.0) -> DataFrame:

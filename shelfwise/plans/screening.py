@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import classify, splits
+from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.operators.ranking import global_row_number
 from shelfwise.plans.common import table
 
@@ -54,9 +55,9 @@ def is_training(col: str = "check_id", k: int = 5):
 def impute_median(spark: SparkSession, root: str, cols=("systolic", "diastolic")) -> DataFrame:
     """Fill missing blood pressure with the exact median of the training rows (fitted once)."""
     c = table(spark, root, "health_checks")
-    medians = c.filter(is_training()).agg(*[F.median(x).alias(f"_m_{x}") for x in cols])
-    k = F.lit(1).alias("_k")
-    joined = c.select(k, "*").join(F.broadcast(medians.select(k, "*")), "_k").drop("_k")
+    train = c.filter(is_training())
+    medians = [exact_quantiles(train, [], x, [0.5]).first()[0] for x in cols]
+    joined = c.withColumns({f"_m_{x}": F.lit(m).cast("double") for x, m in zip(cols, medians)})
     missing = F.lit(False)
     for x in cols:
         missing = missing | F.col(x).isNull()

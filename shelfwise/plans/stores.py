@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.geo import distance_km, rounded_km
+from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.operators.spatial import radius_candidates
 from shelfwise.operators.vocab import vocabulary
 from shelfwise.plans.common import table
@@ -96,8 +97,10 @@ def impute_by_levels(df: DataFrame, col: str, levels) -> DataFrame:
     known = F.when(F.col(col) > 0, F.col(col))
     out = df
     fills = []
+    positive = df.select(*levels, known.alias("_known"))
     for i, level in enumerate(levels):
-        med = df.groupBy(level).agg(F.bround(F.median(known), 0).alias(f"_m{i}"))
+        med = exact_quantiles(positive, [level], "_known", [0.5], ["_med"]).select(
+            level, F.bround("_med", 0).alias(f"_m{i}"))
         out = out.join(med, level, "left")
         fills.append(F.col(f"_m{i}"))
     filled = F.when(F.col(col) > 0, F.col(col)).otherwise(F.coalesce(*fills))
@@ -179,11 +182,12 @@ def hub_linear_fit(spark: SparkSession, root: str, min_rows: int = 3) -> DataFra
 
 def iqr_fences(df: DataFrame, cols, by) -> DataFrame:
     """Per group, exact interpolated Q1 - 1.5 IQR and Q3 + 1.5 IQR of each column."""
-    aggs = []
+    out = df.select(*by).distinct()
     for c in cols:
-        q1, q3 = F.percentile(c, 0.25), F.percentile(c, 0.75)
-        aggs += [(q1 - 1.5 * (q3 - q1)).alias(f"_lo_{c}"), (q3 + 1.5 * (q3 - q1)).alias(f"_hi_{c}")]
-    return df.groupBy(*by).agg(*aggs)
+        q = exact_quantiles(df, by, c, [0.25, 0.75], ["_q1", "_q3"])
+        out = out.join(q.select(*by, (F.col("_q1") - 1.5 * (F.col("_q3") - F.col("_q1"))).alias(f"_lo_{c}"),
+                                (F.col("_q3") + 1.5 * (F.col("_q3") - F.col("_q1"))).alias(f"_hi_{c}")), list(by), "left")
+    return out
 
 
 def iqr_keep(df: DataFrame, cols, by, flag_only: bool = False) -> DataFrame:
