@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ordered import range_running_sum
+
 
 def class_weights(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Positive-class weight = negatives / positives (null without positives)."""
@@ -27,17 +29,20 @@ def auc_from_counts(counts: DataFrame, score: str, by: Sequence[str] = ()) -> Da
     """Exact AUC per group from per-score counts: ties count one half.
 
     AUC = sum over scores of pos(s) * (negatives below s + neg(s) / 2) / (P * N).
-    Only distinct scores pass through the ordered window, never raw rows.
+    Only distinct scores are ordered, and a group's scores may span many tasks.
     """
-    below = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = counts.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    return with_below.groupBy(*by).agg(
+    keys = list(by) or ["_all"]
+    src = counts if by else counts.withColumn("_all", F.lit(0))
+    with_below = range_running_sum(src.withColumn("_neg", F.col("_neg").cast("long")), keys, score, "_neg",
+                                   out="_neg_cum").withColumn("_neg_below", F.col("_neg_cum") - F.col("_neg"))
+    out = with_below.groupBy(*keys).agg(
         F.sum("_pos").alias("_P"), F.sum("_neg").alias("_N"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") / 2.0)).alias("_U"),
     ).select(
-        *by,
+        *keys,
         F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_U") / (F.col("_P") * F.col("_N"))).alias("auc"),
     )
+    return out if by else out.drop("_all")
 
 
 def roc_auc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.operators.ordered import null_safe_join
+
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
                     names: Sequence[str] | None = None, partitions: int | None = None) -> DataFrame:
@@ -59,7 +61,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    ranked = running.join(offsets, ["_part", *keys]).withColumn("_cum", F.col("_offset") + F.col("_local"))
+    ranked = null_safe_join(running, offsets, ["_part", *keys]).withColumn("_cum", F.col("_offset") + F.col("_local"))
     prev = F.col("_cum") - F.col("_c")
     hits, aggs = [], []
     for i, p in enumerate(probs):
@@ -82,6 +84,6 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     ])
     if by:
         groups = df.select(*by).distinct()
-        return groups.join(result, by, "left")
+        return null_safe_join(groups, result, by)
     k = F.lit(0).alias("_all")
     return df.sparkSession.range(1).select(k).join(result, "_all", "left").drop("_all")
