@@ -1,8 +1,8 @@
 """Running sums in key order within groups that may be too large for one task.
 
 Rows are range-partitioned by (group, order), each task sorts its range and sums
-locally, and a small table of per-range totals supplies each range's starting
-offset within its group. The result equals ``sum(value) over (partition by group
+locally (the numbered ranges are checkpointed once), and a small table of per-range
+totals supplies each range's starting offset within its group. The result equals ``sum(value) over (partition by group
 order by order rows unbounded preceding)`` when ``order`` is unique within a group.
 """
 
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import checkpoint_dir
+
 
 def range_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "_cum",
                       partitions: int | None = None, total: str | None = None) -> DataFrame:
@@ -38,7 +40,11 @@ def range_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str
         pdf["_local"] = pdf.groupby(keys, sort=False, dropna=False)[value].cumsum() if keys else pdf[value].cumsum()
         yield pdf[names]
 
-    running = ranged.mapInPandas(local, schema)
+    # Range ids come from task positions, so the numbered ranges are written once to
+    # reliable storage: the sizes and the rows then always describe the same ranges,
+    # even if an executor is lost and the range bounds would be sampled again.
+    checkpoint_dir(df.sparkSession)
+    running = ranged.mapInPandas(local, schema).checkpoint(eager=True)
     sizes = running.groupBy("_part", *keys).agg(F.max("_local").alias("_size"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     cols = ["_part", *keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")]

@@ -12,14 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfwise.operators.ordered import null_safe_join
+from shelfwise.operators.ordered import null_safe_join, range_running_sum
 
 
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
@@ -38,30 +34,8 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
         .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     )
-    n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = counts.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")).sortWithinPartitions(*keys, "_v")
-    key_fields = [f for f in counts.schema.fields if f.name in keys]
-    schema = T.StructType([*key_fields, T.StructField("_v", T.DoubleType()), T.StructField("_c", T.LongType()),
-                           T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    def local_running(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf["_part"] = np.int32(TaskContext.get().partitionId())
-        pdf["_local"] = pdf.groupby(keys, sort=False, dropna=False)["_c"].cumsum().astype("int64")
-        yield pdf[[f.name for f in schema.fields]]
-
-    running = ranged.mapInPandas(local_running, schema)
-    sizes = running.groupBy("_part", *keys).agg(F.max("_local").alias("_size"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part", *keys,
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    ranked = null_safe_join(running, offsets, ["_part", *keys]).withColumn("_cum", F.col("_offset") + F.col("_local"))
+    ranked = range_running_sum(counts.withColumn("_c", F.col("_c").cast("long")), keys, "_v", "_c", out="_cum",
+                               partitions=partitions, total="_n")
     prev = F.col("_cum") - F.col("_c")
     hits, aggs = [], []
     for i, p in enumerate(probs):

@@ -1,37 +1,28 @@
 """Row numbering within large groups without funnelling a group through one task.
 
 ``row_number()`` over ``Window.partitionBy(group)`` sends each group to a single
-task; with two classes that is the whole table in two tasks. Here the rows are
-range-partitioned on (group, order), numbered locally, and shifted by the sizes of
-the earlier ranges of the same group, which come from a small count table.
+task; with two classes that is the whole table in two tasks. Here the numbering is a
+running count over range-partitioned rows (see :mod:`shelfwise.operators.ordered`).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ordered import range_running_sum
+
 
 def global_row_number(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row within its group by ``order``
     (which must be unique within a group), and ``<out>_count`` = group size."""
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in (*by, *order)]).withColumn("_range", F.spark_partition_id())
-    local_w = Window.partitionBy("_range", *by).orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local_w))
-    sizes = numbered.groupBy("_range", *by).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = sizes.select(
-        "_range", *by,
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(whole).alias(f"{out}_count"),
-    )
-    return (
-        numbered.join(offsets, ["_range", *by])
-        .withColumn(out, F.col("_offset") + F.col("_local"))
-        .drop("_range", "_local", "_offset")
-    )
+    order = list(order)
+    single = len(order) == 1
+    key = order[0] if single else "_order"
+    src = df if single else df.withColumn("_order", F.struct(*order))
+    numbered = range_running_sum(src.withColumn("_one", F.lit(1).cast("long")), list(by), key, "_one", out=out,
+                                 partitions=partitions, total=f"{out}_count")
+    return numbered.drop("_one", *([] if single else ["_order"]))
