@@ -293,22 +293,53 @@ def cluster_profile(spark: SparkSession, root: str, group: str = "format") -> Da
     )
 
 
-def store_silhouette(spark: SparkSession, root: str) -> DataFrame:
+SILHOUETTE_BLOCK = 512
+
+
+def point_blocks(pts: DataFrame, block_size: int) -> DataFrame:
+    """(hub_id, o_city, pts): each city's points in arrays of about ``block_size``.
+
+    A city of n points is hashed into ceil(n / block_size) arrays, so an array stays
+    small however large the city or hub is.
+    """
+    sizes = pts.groupBy(F.col("hub_id").alias("_h"), F.col("city_id").alias("_c")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    keyed = pts.join(sizes, [F.col("hub_id") == F.col("_h"), F.col("city_id").eqNullSafe(F.col("_c"))])
+    sub = F.pmod(F.xxhash64("store_id", "x", "y"), F.ceil(F.col("_n") / F.lit(block_size)))
+    return keyed.groupBy("hub_id", F.col("city_id").alias("o_city"), sub.alias("_sub")).agg(
+        F.collect_list(F.struct(F.col("store_id").alias("id"), "x", "y")).alias("pts")
+    )
+
+
+def store_silhouette(spark: SparkSession, root: str, block_size: int = SILHOUETTE_BLOCK) -> DataFrame:
     """Mean Euclidean silhouette (on degrees) of the city grouping of stores within each hub.
 
-    Silhouette needs the distance of each store to every store of its hub; the pairs
-    stay inside one hub (a dimension-sized group) and are reduced at once to sums per
-    (store, city) by a partial aggregation.
+    Plain (not squared) Euclidean silhouette has no closed form, so every store needs
+    its distance to every store of its hub. Instead of emitting store pairs, each store
+    meets its hub's points packed in fixed-size arrays (:func:`point_blocks`) and sums
+    the distances to an array JVM-side, giving rows per (store, array) that are reduced
+    by a partial aggregation to sums per (store, other city). A hub holding a large
+    share of stores is a skewed join key that adaptive execution splits.
     """
-    pts = store_points(spark, root).select("store_id", "hub_id", "city_id", "latitude", "longitude")
-    other = pts.select(F.col("store_id").alias("o_id"), "hub_id", F.col("city_id").alias("o_city"),
-                       F.col("latitude").alias("o_lat"), F.col("longitude").alias("o_lon"))
-    d = F.sqrt(F.pow(F.col("latitude") - F.col("o_lat"), 2) + F.pow(F.col("longitude") - F.col("o_lon"), 2))
+    pts = store_points(spark, root).filter(F.col("hub_id").isNotNull()).select(
+        "store_id", "hub_id", "city_id", F.col("latitude").alias("x"), F.col("longitude").alias("y")
+    )
+    blocks = point_blocks(pts, block_size)
+
+    def step(acc, p):
+        d = F.sqrt(F.pow(F.col("x") - p["x"], 2) + F.pow(F.col("y") - p["y"], 2))
+        added = F.struct((acc["s"] + d).alias("s"), (acc["c"] + 1).alias("c"))
+        return F.when(p["id"] != F.col("store_id"), added).otherwise(acc)
+
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0).cast("long").alias("c"))
+    partial = pts.join(blocks, "hub_id").select(
+        "hub_id", "store_id", "city_id", "o_city", F.aggregate("pts", zero, step).alias("_acc")
+    )
     sums = (
-        pts.join(other, "hub_id")
-        .filter(F.col("store_id") != F.col("o_id"))
-        .groupBy("hub_id", "store_id", "city_id", "o_city")
-        .agg(F.sum(d).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
+        partial.groupBy("hub_id", "store_id", "city_id", "o_city")
+        .agg(F.sum("_acc.s").alias("_sum"), F.sum("_acc.c").alias("_cnt"))
+        .filter(F.col("_cnt") > 0)
     )
     per_point = sums.groupBy("hub_id", "store_id", "city_id").agg(
         F.max(F.when(F.col("o_city") == F.col("city_id"), F.col("_sum") / F.col("_cnt"))).alias("a"),
@@ -318,8 +349,12 @@ def store_silhouette(spark: SparkSession, root: str) -> DataFrame:
     s = F.when(F.col("a").isNull(), F.lit(0.0)).otherwise(
         F.try_divide(F.col("b") - F.col("a"), F.greatest(F.col("a"), F.col("b")))
     )
-    scored = pts.select("hub_id", "store_id").join(per_point, ["hub_id", "store_id"], "left").withColumn(
-        "s", F.coalesce(s, F.lit(0.0))
+    found = per_point.select(
+        F.col("hub_id").alias("_h"), F.col("store_id").alias("_s"), F.col("city_id").alias("_c"), "a", "b"
     )
+    scored = pts.join(
+        found, [F.col("hub_id") == F.col("_h"), F.col("store_id").eqNullSafe(F.col("_s")),
+                F.col("city_id").eqNullSafe(F.col("_c"))], "left"
+    ).select("hub_id", F.coalesce(s, F.lit(0.0)).alias("s"))
     mean = scored.groupBy("hub_id").agg(F.avg("s").alias("silhouette"))
     return cities.filter(F.col("_cities") >= 2).join(mean, "hub_id").select("hub_id", "n", "silhouette")

@@ -57,3 +57,8 @@ def test_radius_join_equals_brute_force(spark):
     slow = {(r.a, r.b) for r in a.crossJoin(b).filter(d <= 3.0).collect()}
     assert fast == slow
     assert (2, 3) in fast and (4, 5) in fast
+
+
+def test_silhouette_with_small_point_arrays_matches_reference_sql(spark, duck, root):
+    job = stores.store_silhouette(spark, root, block_size=3)
+    assert_same_rows(job, duck, stores_sql.STORE_SILHOUETTE_SQL)
