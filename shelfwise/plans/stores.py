@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.geo import distance_km, rounded_km
 from shelfwise.operators.quantiles import exact_quantiles
+from shelfwise.operators.ranking import global_row_number
+from shelfwise.operators.regression import feature_screen
 from shelfwise.operators.spatial import radius_candidates
 from shelfwise.operators.vocab import vocabulary
 from shelfwise.plans.common import table
@@ -358,3 +360,22 @@ def store_silhouette(spark: SparkSession, root: str, block_size: int = SILHOUETT
     ).select("hub_id", F.coalesce(s, F.lit(0.0)).alias("s"))
     mean = scored.groupBy("hub_id").agg(F.avg("s").alias("silhouette"))
     return cities.filter(F.col("_cities") >= 2).join(mean, "hub_id").select("hub_id", "n", "silhouette")
+
+
+SCREEN_FEATURES = ("sales_area", "warehouse_area", "supply_days", "has_parking")
+
+
+def store_feature_screen(spark: SparkSession, root: str, features=SCREEN_FEATURES, folds: int = 5,
+                         year: int = 2024) -> DataFrame:
+    """How well each single store feature explains the year's sales, by k-fold cross-validation.
+
+    Stores are dealt to ``folds`` folds in store-id order (position mod k, positions
+    from range-partitioned numbering). Per feature: the number of folds scored and
+    the mean train and test R squared of a one-feature regression of yearly sales
+    (stores without movements count 0); stores lacking the feature are left out.
+    """
+    shops = table(spark, root, "shops").select("store_id", *features)
+    data = shops.join(yearly_sales(spark, root, year), "store_id", "left").withColumn("y", F.coalesce("y", F.lit(0.0)))
+    numbered = global_row_number(data, [], ["store_id"], out="_pos")
+    fold = F.pmod(F.col("_pos") - 1, F.lit(folds))
+    return feature_screen(numbered, list(features), "y", fold)

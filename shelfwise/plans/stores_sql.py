@@ -170,3 +170,27 @@ SELECT hub_id, count(*) AS n, avg(s) AS silhouette FROM s
 WHERE hub_id IN (SELECT hub_id FROM p GROUP BY hub_id HAVING count(DISTINCT city_id) >= 2)
 GROUP BY hub_id
 """
+
+STORE_FEATURE_SCREEN_SQL = "WITH " + YEAR_SALES + """,
+d AS (SELECT s.store_id, coalesce(ys.y, 0.0) AS y, (row_number() OVER (ORDER BY s.store_id) - 1) % 5 AS fold,
+             CAST(s.sales_area AS DOUBLE) AS sales_area, CAST(s.warehouse_area AS DOUBLE) AS warehouse_area,
+             CAST(s.supply_days AS DOUBLE) AS supply_days, CAST(s.has_parking AS DOUBLE) AS has_parking
+      FROM shops s LEFT JOIN ys ON ys.store_id = s.store_id),
+l AS (SELECT * FROM (UNPIVOT d ON sales_area, warehouse_area, supply_days, has_parking INTO NAME feature VALUE x)),
+f AS (SELECT DISTINCT feature, fold AS k FROM l),
+tr AS (SELECT f.feature, f.k, l.x, l.y FROM f JOIN l ON l.feature = f.feature AND l.fold <> f.k),
+fit AS (SELECT feature, k, regr_slope(y, x) AS b, regr_intercept(y, x) AS a, avg(y) AS my
+        FROM tr GROUP BY feature, k HAVING count(*) >= 2),
+te_m AS (SELECT feature, fold AS k, avg(y) AS my FROM l GROUP BY feature, fold),
+r_tr AS (SELECT tr.feature, tr.k,
+                1 - sum(pow(tr.y - (fit.a + fit.b * tr.x), 2)) / nullif(sum(pow(tr.y - fit.my, 2)), 0) AS r2
+         FROM tr JOIN fit ON fit.feature = tr.feature AND fit.k = tr.k GROUP BY tr.feature, tr.k),
+r_te AS (SELECT l.feature, l.fold AS k,
+                1 - sum(pow(l.y - (fit.a + fit.b * l.x), 2)) / nullif(sum(pow(l.y - te_m.my, 2)), 0) AS r2
+         FROM l JOIN fit ON fit.feature = l.feature AND fit.k = l.fold
+         JOIN te_m ON te_m.feature = l.feature AND te_m.k = l.fold GROUP BY l.feature, l.fold)
+SELECT fit.feature, count(*) AS folds, avg(r_tr.r2) AS train_r2, avg(r_te.r2) AS test_r2
+FROM fit LEFT JOIN r_tr ON r_tr.feature = fit.feature AND r_tr.k = fit.k
+         LEFT JOIN r_te ON r_te.feature = fit.feature AND r_te.k = fit.k
+GROUP BY fit.feature
+"""

@@ -17,6 +17,7 @@ CASES = [
     (stores.frequency_rank, stores_sql.FREQUENCY_RANK_SQL),
     (stores.cluster_profile, stores_sql.CLUSTER_PROFILE_SQL),
     (stores.store_silhouette, stores_sql.STORE_SILHOUETTE_SQL),
+    (stores.store_feature_screen, stores_sql.STORE_FEATURE_SCREEN_SQL),
 ]
 
 
