@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.classify import roc_auc
@@ -86,3 +86,42 @@ def segment_search(scored: DataFrame, cols: Sequence[str], score: str, label: st
     leaves.append({"leaf_id": len(leaves) + 1, "column": None, "op": None, "threshold": None, "side": None,
                    "kind": "rest", "n": int(rest["n"]), "auc": rest["auc"], "parent_auc": rest["auc"]})
     return leaves
+
+
+def simplify_rules(rules: DataFrame, segment: str = "segment", column: str = "column", op: str = "op",
+                   threshold: str = "threshold") -> DataFrame:
+    """Collapse a rule table to the binding bound per segment, column and direction.
+
+    Of several ``>`` rules on a column only the largest threshold binds, and of
+    several ``<=`` rules only the smallest; other operators pass through unchanged
+    (duplicates removed).
+    """
+    t = F.col(threshold)
+    bounded = rules.filter(F.col(op).isin(">", "<=")).groupBy(segment, column, op).agg(
+        F.when(F.first(op) == ">", F.max(t)).otherwise(F.min(t)).alias(threshold)
+    )
+    others = rules.filter(~F.col(op).isin(">", "<=") | F.col(op).isNull()).select(segment, column, op, threshold)
+    return bounded.unionByName(others.distinct())
+
+
+def rank_segmentations(leaves: DataFrame, chain: str = "chain", good_auc: float = 0.8) -> DataFrame:
+    """Score competing segmentations (chains of leaves) and rank them.
+
+    Per chain: ``weighted_auc`` = row-weighted mean leaf AUC, ``good_share`` = share
+    of rows in leaves whose AUC reaches ``good_auc``, and the number and rows of
+    noise leaves. Rank 1 is the highest weighted AUC, then the most rows in good
+    leaves, then the fewest noise rows. The ranking window sees one row per chain,
+    so it sorts a table of candidate segmentations, not the data.
+    """
+    n, auc = F.col("n").cast("double"), F.col("auc")
+    per_chain = leaves.groupBy(chain).agg(
+        F.count(F.lit(1)).alias("leaves"),
+        F.sum("n").alias("rows"),
+        F.try_divide(F.sum(F.when(auc.isNotNull(), n * auc)), F.sum(F.when(auc.isNotNull(), n))).alias("weighted_auc"),
+        F.try_divide(F.sum(F.when(auc >= good_auc, n).otherwise(0.0)), F.sum(n)).alias("good_share"),
+        F.count_if(F.col("kind") == "noise").alias("noise_leaves"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "noise", F.col("n"))), F.lit(0)).alias("noise_rows"),
+    )
+    order = [F.col("weighted_auc").desc_nulls_last(), F.col("good_share").desc_nulls_last(), F.col("noise_rows"),
+             F.col(chain)]
+    return per_chain.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -114,3 +114,32 @@ def segment_search(spark: SparkSession, root: str, max_leaves: int = 4, min_shar
     rows = [(x["leaf_id"], x["kind"], x["column"], x["op"], x["threshold"], x["n"], x["auc"], x["parent_auc"])
             for x in leaves]
     return spark.createDataFrame(rows, LEAF_SCHEMA)
+
+
+def compare_training_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out AUC of a model trained on all training rows and of one trained without
+    the weak segments, each scored on the full and on the cleaned test rows.
+
+    Shows whether removing rows where the score is noise helps the model, and whether
+    an apparent gain only comes from testing on easier rows.
+    """
+    from shelfwise.plans.screening import WEAK_SEGMENTS
+
+    checks = table(spark, root, "health_checks")
+    features = screening_features(checks)
+    data = models.as_double(checks, features, LABEL).withColumn("_clean", ~segment_match(WEAK_SEGMENTS))
+    train, test = data.filter(is_training()), data.filter(~is_training())
+    parts = []
+    for train_set, rows in (("full", train), ("cleaned", train.filter("_clean"))):
+        scored = models.feature_pipeline(features, LABEL).fit(rows).transform(test).select(
+            LABEL, "_clean", models.positive_probability().alias("p")
+        )
+        for test_set, sub in (("full", scored), ("cleaned", scored.filter("_clean"))):
+            parts.append(roc_auc(sub, "p", LABEL).select(
+                F.lit(train_set).alias("train_set"), F.lit(test_set).alias("test_set"),
+                F.col("n").alias("n_test"), F.col("auc").alias("test_auc"),
+            ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

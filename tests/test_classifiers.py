@@ -68,3 +68,11 @@ def test_segment_search_finds_planted_noise(spark):
     assert first["column"] == "x" and first["kind"] == "strong" and first["op"] == ">"
     assert first["threshold"] <= 0.31 and first["auc"] > 0.8
     assert leaves[-1]["kind"] == "rest" and leaves[-1]["auc"] < 0.6
+
+
+def test_compare_training_sets_covers_all_four_pairs(spark, root):
+    rows = {(r.train_set, r.test_set): r for r in classifiers.compare_training_sets(spark, root).collect()}
+    assert set(rows) == {("full", "full"), ("full", "cleaned"), ("cleaned", "full"), ("cleaned", "cleaned")}
+    assert rows[("full", "full")].n_test == rows[("cleaned", "full")].n_test
+    assert rows[("full", "cleaned")].n_test < rows[("full", "full")].n_test
+    assert all(0.6 <= r.test_auc <= 1.0 for r in rows.values())
