@@ -16,6 +16,9 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfwise.operators.latest import latest_row
 
 RESULT_SCHEMA = ("target_id bigint, hub_id bigint, n_cohort int, features array<string>, prediction double, "
                  "r2_train double, r2_test double, peers array<bigint>, reason string")
@@ -137,3 +140,18 @@ def lookalike_estimates(cohort_features: DataFrame, features: Sequence[str]) ->
     return cohort_features.groupBy("target_id").applyInPandas(
         lambda pdf: estimate_group(pdf, features), RESULT_SCHEMA
     )
+
+
+def weak_fits(results: DataFrame, keys: Sequence[str] = ("target_id",), order: Sequence[str] = (),
+              train: str = "r2_train", test: str = "r2_test", good: float = 0.6) -> DataFrame:
+    """Fits worth another attempt: both R squared positive but at least one below ``good``.
+
+    With ``order`` (for example a run time), only the latest result per key counts,
+    so a store whose newest fit is good no longer shows up.
+    """
+    latest = results
+    if order:
+        payload = [c for c in results.columns if c not in set(keys) | set(order)]
+        latest = latest_row(results, list(keys), list(order), payload)
+    tr, te = F.col(train), F.col(test)
+    return latest.filter((tr > 0) & (te > 0) & ((tr < good) | (te < good)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.lookalike import lookalike_estimates
+from shelfwise.operators.lookalike import lookalike_estimates, weak_fits
 from shelfwise.plans import stores
 from shelfwise.plans.common import table
 
@@ -36,3 +36,8 @@ def lookalike_estimate(spark: SparkSession, root: str) -> DataFrame:
     cohorts = stores.store_cohorts(spark, root)
     features = store_feature_table(spark, root)
     return lookalike_estimates(cohorts.join(features, "store_id", "left"), feature_names())
+
+
+def weak_lookalike_fits(spark: SparkSession, root: str) -> DataFrame:
+    """New stores whose look-alike fit is usable but weak (an R squared between 0 and 0.6)."""
+    return weak_fits(lookalike_estimate(spark, root))

@@ -48,3 +48,15 @@ def test_job_returns_one_row_per_new_store(spark, root):
     assert out.count() == n_targets and out.select("target_id").distinct().count() == n_targets
     assert out.filter(F.col("reason").isNull() & F.col("prediction").isNull()).count() == 0
     assert cohorts.count() > 0
+
+
+def test_weak_fits_take_the_latest_result(spark):
+    from shelfwise.operators.lookalike import weak_fits
+
+    results = spark.createDataFrame(
+        [(1, 1, 0.5, 0.7), (1, 2, 0.8, 0.9), (2, 1, 0.9, 0.9), (2, 2, 0.3, 0.65), (3, 1, -0.1, 0.4),
+         (4, 1, None, None), (5, 1, 0.6, 0.6)],
+        "target_id int, run int, r2_train double, r2_test double",
+    )
+    assert sorted(r.target_id for r in weak_fits(results, order=["run"]).collect()) == [2]
+    assert sorted(r.target_id for r in weak_fits(results).collect()) == [1, 2]
