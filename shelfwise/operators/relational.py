@@ -99,9 +99,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, offset: int = 0) -> Da
 
 
 def stride_sample(df: DataFrame, by: Sequence[str], order: Sequence[str], step: int, start: int = 1) -> DataFrame:
-    """Every ``step``-th row per group in ``order`` (1-based positions start, start + step, ...)."""
-    pos = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn("_pos", pos).filter(F.pmod(F.col("_pos") - start, F.lit(step)) == 0).drop("_pos")
+    """Every ``step``-th row per group in ``order`` (1-based positions start, start + step, ...).
+
+    ``order`` must be unique within a group; positions come from range-partitioned
+    numbering, so a large group spans many tasks.
+    """
+    from shelfwise.operators.ranking import global_row_number
+
+    numbered = global_row_number(df, by, order, out="_pos")
+    return numbered.filter(F.pmod(F.col("_pos") - start, F.lit(step)) == 0).drop("_pos", "_pos_count")
 
 
 def hashed_order(cols: Sequence[str], seed: int = 0) -> Column:
@@ -146,11 +152,16 @@ def join_parent(dim: DataFrame, id_col: str, parent_col: str, attr: str, value)
 
 
 def value_counts(df: DataFrame, cols: Sequence[str], normalize: bool = False) -> DataFrame:
-    """Counts (or shares) of each value combination."""
+    """Counts (or shares) of each value combination.
+
+    The share divides by the row total, read back as one scalar, so the counts
+    table is never gathered into a single partition.
+    """
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count"))
     if not normalize:
         return counts
-    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
+    total = df.count()
+    return counts.withColumn("share", F.try_divide(F.col("count").cast("double"), F.lit(float(total))))
 
 
 def distinct_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
@@ -158,13 +169,31 @@ def distinct_counts(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> Da
 
 
 def group_transform(df: DataFrame, by: Sequence[str], col: str, aggs: Sequence[str] = ("sum",)) -> DataFrame:
-    """Attach group aggregates (sum, min, max, median, share) of ``col`` to each row."""
-    w = Window.partitionBy(*by)
-    exprs = {
-        "sum": lambda: F.sum(col).over(w), "min": lambda: F.min(col).over(w), "max": lambda: F.max(col).over(w),
-        "median": lambda: F.median(col).over(w), "share": lambda: F.try_divide(F.col(col), F.sum(col).over(w)),
-    }
-    return df.withColumns({f"{col}_{a}": exprs[a]() for a in aggs})
+    """Attach group aggregates (sum, min, max, median, share) of ``col`` to each row.
+
+    The aggregates are computed once per group (partially, before the shuffle; the
+    median by the range-partitioned exact quantile) and joined back on the group
+    key, so a large group is never sorted or held by one task.
+    """
+    from shelfwise.operators.ordered import null_safe_join
+    from shelfwise.operators.quantiles import exact_quantiles
+
+    simple = {"sum": F.sum(col), "min": F.min(col), "max": F.max(col)}
+    wanted = [a for a in ("sum", "min", "max") if a in aggs or (a == "sum" and "share" in aggs)]
+    tables = [df.groupBy(*by).agg(*[simple[a].alias(f"_{a}") for a in wanted])] if wanted else []
+    if "median" in aggs:
+        tables.append(exact_quantiles(df, by, col, [0.5], names=["_median"]))
+    joined = df
+    for t in tables:
+        if by:
+            joined = null_safe_join(joined, t, by)
+        else:
+            joined = joined.withColumns({k: F.lit(v) for k, v in t.first().asDict().items()})
+    out = {f"{col}_{a}": F.col(f"_{a}") for a in aggs if a != "share"}
+    if "share" in aggs:
+        out[f"{col}_share"] = F.try_divide(F.col(col), F.col("_sum"))
+    helpers = [f"_{a}" for a in wanted] + (["_median"] if "median" in aggs else [])
+    return joined.withColumns(out).drop(*helpers)
 
 
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], col: str) -> DataFrame:

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import classify
+from shelfwise.operators.ordered import range_running_sum
 
 DEFAULT_SHARES = (0.05, 0.15, 0.25, 0.35, 0.45, 0.55, 0.65, 0.75, 0.85, 0.95)
 
 
 def lower_quantile_thresholds(long: DataFrame, shares=DEFAULT_SHARES) -> DataFrame:
     """Per column, the distinct values among the smallest values with at least each share at or below them."""
-    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("column").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("cum", F.sum("c").over(running)).withColumn(
-        "total", F.sum("c").over(Window.partitionBy("column"))
-    )
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).cast("long").alias("c"))
+    # a column's distinct values may be as many as its rows: range-partitioned running counts
+    cum = range_running_sum(counts, ["column"], "value", "c", out="cum", total="total")
     share = F.col("cum") / F.col("total")
     picks = cum.select(
         "column", "value",

@@ -82,3 +82,13 @@ def test_parse_time(spark):
     df = spark.createDataFrame([("2024-03-01 10:00",), ("bad",)], "s string")
     got = [r.t for r in df.select(numeric.parse_time(F.col("s"), "yyyy-MM-dd HH:mm").alias("t")).collect()]
     assert got[0] == dt.datetime(2024, 3, 1, 10, 0) and got[1] is None
+
+
+def test_group_transform_null_groups_share_and_whole_table(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", None)], "g string, v double")
+    rows = rel.group_transform(df, ["g"], "v", ["share", "median", "min"]).collect()
+    got = sorted(((r.g or ""), r.v, r.v_share, r.v_median, r.v_min) for r in rows if r.v is not None)
+    assert got == [("", 1.0, 0.25, 2.0, 1.0), ("", 3.0, 0.75, 2.0, 1.0), ("a", 2.0, 1.0, 2.0, 2.0)]
+    assert rel.group_transform(df, [], "v", ["sum", "median"]).select("v_sum", "v_median").distinct().collect() == [
+        (6.0, 2.0)
+    ]
