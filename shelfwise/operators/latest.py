@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,12 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], payload
 
 
 def latest_with_ties(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """All rows that share the greatest ``order`` tuple of their key (``rank() = 1``)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn("_rank", F.rank().over(w)).filter("_rank = 1").drop("_rank")
+    """All rows that share the greatest ``order`` tuple of their key (``rank() = 1``).
+
+    The greatest tuple per key comes from a partial aggregate, and rows are kept by a
+    null-safe semi join against it, so a key with very many rows is never sorted in
+    one task.
+    """
+    best = df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.max(F.struct(*order)).alias("_best"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys] + [F.struct(*order).eqNullSafe(F.col("_best"))]
+    return df.join(best, cond, "left_semi")
