@@ -35,7 +35,8 @@ def lookalike_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Predicted yearly sales, fit quality and three nearest peers for every new store."""
     cohorts = stores.store_cohorts(spark, root)
     features = store_feature_table(spark, root)
-    return lookalike_estimates(cohorts.join(features, "store_id", "left"), feature_names())
+    return lookalike_estimates(cohorts.join(features, "store_id", "left"), feature_names(),
+                               triples=list(stores.INTERACTION_FEATURES))
 
 
 def weak_lookalike_fits(spark: SparkSession, root: str) -> DataFrame:

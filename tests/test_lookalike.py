@@ -60,3 +60,34 @@ def test_weak_fits_take_the_latest_result(spark):
     )
     assert sorted(r.target_id for r in weak_fits(results, order=["run"]).collect()) == [2]
     assert sorted(r.target_id for r in weak_fits(results).collect()) == [1, 2]
+
+
+def _step(cols, train, test):
+    return (cols, (None, train, test, None))
+
+
+def test_choose_prefix_prefers_small_train_test_gap():
+    from shelfwise.operators.lookalike import choose_prefix
+
+    history = [_step([0], 0.9, 0.5), _step([0, 1], 0.8, 0.78), _step([0, 1, 2], 0.95, 0.8)]
+    assert choose_prefix(history)[0] == [0, 1]
+    retried = [_step([0], 1.0, 0.8), _step([0, 1], 0.75, 0.7)]
+    assert choose_prefix(retried)[0] == [0, 1]
+    loose = [_step([0], 1.0, 0.75)]
+    assert choose_prefix(loose)[0] == [0]
+    assert choose_prefix([]) is None
+
+
+def test_ladder_reaches_three_way_products():
+    rng = np.random.default_rng(3)
+    n = 60
+    f = rng.uniform(-1, 1, (n, 3))
+    # made-up cohort whose target depends only on the product of three features
+    df = pd.DataFrame({"target_id": 7, "store_id": np.arange(1, n + 1), "hub_id": 1, "status": "old",
+                       "y": 100 * f[:, 0] * f[:, 1] * f[:, 2] + rng.normal(0, 0.05, n),
+                       "a": f[:, 0], "b": f[:, 1], "c": f[:, 2]})
+    df.loc[0, "status"] = "new"
+    out = estimate_group(df, ["a", "b", "c"], triples=["a", "b", "c"]).iloc[0]
+    assert out.attempt == 4 and "a_x_b_x_c" in out.features and out.r2_test > 0.9
+    plain = estimate_group(df, ["a", "b", "c"]).iloc[0]
+    assert plain.reason == "no_valid_fit" or plain.r2_test < 0.6
