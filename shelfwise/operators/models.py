@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
@@ -32,6 +32,25 @@ def feature_pipeline(features: Sequence[str], label: str, **gbt_params) -> Pipel
     return Pipeline(stages=[imputer, assembler, gbt])
 
 
+def one_hot_pipeline(features: Sequence[str], encoded: str, label: str, **gbt_params) -> Pipeline:
+    """The boosted-tree pipeline with one feature one-hot encoded instead of used as a number.
+
+    Levels are indexed on the training rows; missing and unseen values get a level of
+    their own.
+    """
+    others = [f for f in features if f != encoded]
+    imputed = [f"_imp_{f}" for f in others]
+    indexer = StringIndexer(inputCol=encoded, outputCol=f"_idx_{encoded}", handleInvalid="keep",
+                            stringOrderType="alphabetAsc")
+    encoder = OneHotEncoder(inputCols=[f"_idx_{encoded}"], outputCols=[f"_oh_{encoded}"], handleInvalid="keep")
+    imputer = Imputer(inputCols=others, outputCols=imputed, strategy="median")
+    assembler = VectorAssembler(inputCols=imputed + [f"_oh_{encoded}"], outputCol="_features", handleInvalid="keep")
+    params = {"maxIter": 30, "maxDepth": 4, "seed": 7}
+    params.update(gbt_params)
+    gbt = GBTClassifier(featuresCol="_features", labelCol=label, **params)
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, gbt])
+
+
 def as_double(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in features and c != label],
                      *[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double").alias(label))

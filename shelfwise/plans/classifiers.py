@@ -143,3 +143,34 @@ def compare_training_sets(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+ABLATION_SCHEMA = "encoding string, levels bigint, n_test bigint, test_auc double, auc_change double"
+
+
+def encoding_ablation(spark: SparkSession, root: str, max_levels: int = 64) -> DataFrame:
+    """Held-out AUC with each low-cardinality screening feature one-hot encoded in turn.
+
+    The first row (encoding ``none``) is the model with every feature numeric; each
+    other row refits it with one feature of at most ``max_levels`` distinct values
+    encoded as indicators, and ``auc_change`` is the difference to the first row.
+    Distinct counts come from one aggregate pass; every fit is a distributed MLlib fit.
+    """
+    checks = table(spark, root, "health_checks")
+    features = screening_features(checks)
+    data = models.as_double(checks, features, LABEL)
+    train, test = data.filter(is_training()), data.filter(~is_training())
+    levels = data.agg(*[F.count_distinct(f).alias(f) for f in features]).first().asDict()
+
+    def held_out(pipeline):
+        scored = pipeline.fit(train).transform(test).select(LABEL, models.positive_probability().alias("p"))
+        return roc_auc(scored, "p", LABEL).first()
+
+    base = held_out(models.feature_pipeline(features, LABEL))
+    rows = [("none", None, int(base["n"]), base["auc"], 0.0)]
+    for f in features:
+        if 1 < levels[f] <= max_levels:
+            r = held_out(models.one_hot_pipeline(features, f, LABEL))
+            change = None if r["auc"] is None or base["auc"] is None else r["auc"] - base["auc"]
+            rows.append((f, int(levels[f]), int(r["n"]), r["auc"], change))
+    return spark.createDataFrame(rows, ABLATION_SCHEMA)

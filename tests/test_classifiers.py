@@ -76,3 +76,14 @@ def test_compare_training_sets_covers_all_four_pairs(spark, root):
     assert rows[("full", "full")].n_test == rows[("cleaned", "full")].n_test
     assert rows[("full", "cleaned")].n_test < rows[("full", "full")].n_test
     assert all(0.6 <= r.test_auc <= 1.0 for r in rows.values())
+
+
+def test_encoding_ablation_refits_low_cardinality_features(spark, root):
+    rows = {r.encoding: r for r in classifiers.encoding_ablation(spark, root).collect()}
+    checks = spark.read.parquet(f"{root}/health_checks.parquet")
+    assert rows["none"].auc_change == 0.0 and rows["none"].test_auc >= 0.65
+    assert "is_male" in rows and rows["is_male"].levels == 2
+    for name, r in rows.items():
+        if name != "none":
+            assert r.levels <= 64 and checks.select(name).distinct().dropna().count() == r.levels
+            assert r.n_test == rows["none"].n_test and abs(r.auc_change) < 0.2
