@@ -13,7 +13,7 @@ from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.operators.ranking import global_row_number
 from shelfwise.operators.regression import feature_screen
 from shelfwise.operators.spatial import radius_candidates
-from shelfwise.operators.vocab import vocabulary
+from shelfwise.operators.vocab import bounded_broadcast, vocabulary
 from shelfwise.plans.common import table
 
 ROUNDING_SLACK_KM = 0.005 + 1e-6
@@ -288,7 +288,8 @@ def cluster_profile(spark: SparkSession, root: str, group: str = "format") -> Da
         F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean_y"), F.avg("f1").alias("c1"), F.avg("f2").alias("c2")
     )
     other = groups.select(F.col(group).alias("other"), F.col("c1").alias("o1"), F.col("c2").alias("o2"))
-    pairs = groups.join(F.broadcast(other), F.col(group) != F.col("other"))
+    # the output is every ordered pair of group centroids; only per-group rows are paired
+    pairs = groups.join(bounded_broadcast(other), F.col(group) != F.col("other"))
     return pairs.select(
         group, "other", "n", "mean_y",
         F.sqrt(F.pow(F.col("c1") - F.col("o1"), 2) + F.pow(F.col("c2") - F.col("o2"), 2)).alias("distance"),

@@ -22,3 +22,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, duck, root, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
+
+
+def test_attach_rate_in_category_chunks_matches_reference_sql(spark, duck, root, monkeypatch):
+    monkeypatch.setattr(profiles, "ADDON_CHUNK", 7)
+    assert_same_rows(profiles.attach_rate(spark, root), duck, profiles_sql.ATTACH_RATE_SQL)
+
+
+def test_bounded_broadcast_hints_only_small_sides(spark):
+    from shelfwise.operators.vocab import bounded_broadcast
+
+    small = spark.range(5)
+    big = spark.range(50)
+
+    def plan(df):
+        return df._jdf.queryExecution().logical().toString()
+
+    assert "broadcast" in plan(bounded_broadcast(small, 10)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(big, 10)).lower()
