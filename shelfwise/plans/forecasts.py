@@ -141,11 +141,25 @@ def value_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Monthly units and revenue per category from the hub-level forecast and live catalog prices."""
     units = disaggregate_forecast(spark, root).groupBy("ds", "category").agg(F.sum("forecast").alias("units"))
     monthly = weekly_to_monthly(units, ["category"])
-    prices = table(spark, root, "catalog").filter(~F.col("is_deleted")).groupBy("category").agg(
+    return monthly.join(live_category_prices(spark, root), "category", "left").select(
+        "month", "category", "units", (F.col("units") * F.col("price")).alias("revenue")
+    )
+
+
+def live_category_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Mean catalog price of each category's live (not deleted) products."""
+    return table(spark, root, "catalog").filter(~F.col("is_deleted")).groupBy("category").agg(
         F.avg("price").alias("price")
     )
-    return monthly.join(prices, "category", "left").select(
-        "month", "category", "units", (F.col("units") * F.col("price")).alias("revenue")
+
+
+def hub_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly forecast units and revenue per hub and category: the hub-level split of the
+    category forecast priced at the category's mean live catalog price (revenue null for a
+    category without a live product)."""
+    units = disaggregate_forecast(spark, root)
+    return units.join(live_category_prices(spark, root), "category", "left").select(
+        "ds", "hub_id", "category", F.col("forecast").alias("units"), (F.col("forecast") * F.col("price")).alias("revenue")
     )
 
 

@@ -107,3 +107,9 @@ p AS (SELECT category, avg(price) AS price FROM catalog WHERE NOT is_deleted GRO
 m AS (SELECT month, category, sum(v) AS units FROM days GROUP BY ALL)
 SELECT m.month, m.category, m.units, m.units * p.price AS revenue FROM m LEFT JOIN p ON p.category = m.category
 """
+
+HUB_VALUE_FORECAST_SQL = "WITH " + DISAGGREGATE_BODY + """,
+p AS (SELECT category, avg(price) AS price FROM catalog WHERE NOT is_deleted GROUP BY category)
+SELECT d.ds, d.hub_id, d.category, d.forecast AS units, d.forecast * p.price AS revenue
+FROM d LEFT JOIN p ON p.category = d.category
+"""

@@ -15,6 +15,7 @@ CASES = [
     (forecasts.densify_series, forecasts_sql.DENSIFY_SERIES_SQL),
     (forecasts.disaggregate_forecast, forecasts_sql.DISAGGREGATE_FORECAST_SQL),
     (forecasts.value_forecast, forecasts_sql.VALUE_FORECAST_SQL),
+    (forecasts.hub_value_forecast, forecasts_sql.HUB_VALUE_FORECAST_SQL),
 ]
 
 
