@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +139,9 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
         message_key(reg.TARGET_KEYS).alias("msg_key"),
         (F.col("new_quantity").cast("long") == 0).alias("is_delete"),
     )
+    log_path = work_dir(spark, "publish", source_key(root), "log")
     if not verdict["passed"]:
+        write_publish_log(spark, log_path, batch_id, today, verdict, 0, None, False)
         return published.limit(0)
 
     delta_path = work_dir(spark, "publish", source_key(root), batch_id, "delta")
@@ -151,11 +154,51 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
     write_outbox(messages, outbox or work_dir(spark, "outbox", source_key(root)), batch_id)
 
     report = reconcile_delivery(published, history, high_water_mark(history, old_before))
-    if report.filter("shortfall").limit(1).count() > 0:
+    total = report.filter(F.col("status") == "all").first()
+    short = report.filter("shortfall").limit(1).count() > 0
+    if short:
         published.write.mode("overwrite").parquet(work_dir(spark, "publish", source_key(root), batch_id, "quarantine"))
+    write_publish_log(spark, log_path, batch_id, today, verdict, published.count(), total, short)
     return published
 
 
+PUBLISH_LOG_SCHEMA = (
+    "run_day date, passed boolean, reason string, old_rows bigint, new_rows bigint, delta_rows bigint, "
+    "published_rows bigint, sent bigint, arrived bigint, share double, quarantined boolean, batch_id string"
+)
+
+
+def write_publish_log(spark: SparkSession, path: str, batch_id: str, today, verdict, published_rows: int,
+                      total, quarantined: bool) -> None:
+    """Record one publishing attempt; a rerun of a batch replaces that batch's record."""
+    row = (today, bool(verdict["passed"]), verdict["reason"], int(verdict["old_rows"]), int(verdict["new_rows"]),
+           int(verdict["delta_rows"]), int(published_rows),
+           None if total is None else int(total["sent"]), None if total is None else int(total["arrived"]),
+           None if total is None else total["share"], bool(quarantined), batch_id)
+    (spark.createDataFrame([row], PUBLISH_LOG_SCHEMA).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def publish_run_history(spark: SparkSession, root: str, batch_id: str = BATCH_ID, outbox: str | None = None) -> DataFrame:
+    """Per publishing batch: the guard's verdict and counts, rows published, messages in
+    the outbox, the delivery share and whether the batch was quarantined.
+
+    Publishes ``batch_id`` first (a rerun replaces that batch), then reads the log and
+    the outbox back, so the report shows what was actually written.
+    """
+    outbox = outbox or work_dir(spark, "outbox", source_key(root))
+    publish_target_changes(spark, root, batch_id=batch_id, outbox=outbox).limit(1).count()
+    log = spark.read.parquet(work_dir(spark, "publish", source_key(root), "log"))
+    try:
+        messages = spark.read.parquet(outbox).groupBy("batch_id").agg(F.count(F.lit(1)).alias("messages"))
+    except AnalysisException:
+        messages = spark.createDataFrame([], "batch_id string, messages bigint")
+    return log.join(messages, "batch_id", "left").select(
+        "batch_id", "run_day", "passed", "reason", "old_rows", "new_rows", "delta_rows", "published_rows",
+        F.coalesce("messages", F.lit(0)).alias("messages"), "sent", "arrived", "share", "quarantined",
+    )
+
+
 def capacity_state(spark: SparkSession, root: str, division: str = "north", as_of=dt.date(2024, 11, 15)) -> DataFrame:
     """Capacity in force on ``as_of`` for one division, per type, store, category and unit."""
     history = table(spark, root, "capacity_register").filter(F.col("division") == division)

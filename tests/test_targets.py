@@ -108,3 +108,20 @@ def test_run_log_non_numeric_counts_read_as_zero(spark):
     row = run_log_report(log).first()
     assert row.runs == 2 and row.rows_sent == 15 and row.rows_delivered == 5
     assert abs(row.delivery_share - 100 * 5 / 15) < 1e-9
+
+
+def test_publish_run_history_records_each_batch_once(spark, root, tmp_path):
+    import uuid
+
+    outbox = str(tmp_path / "outbox")
+    b1, b2 = (f"t-{uuid.uuid4().hex[:10]}" for _ in range(2))
+    first = targets.publish_run_history(spark, root, batch_id=b1, outbox=outbox).collect()
+    again = targets.publish_run_history(spark, root, batch_id=b1, outbox=outbox).collect()
+    other = {r.batch_id: r for r in targets.publish_run_history(spark, root, batch_id=b2, outbox=outbox).collect()}
+    assert [r.batch_id for r in first].count(b1) == 1 and [r.batch_id for r in again].count(b1) == 1
+    assert b1 in other and b2 in other
+    row = other[b1]
+    # stores without a route are not published, so the guard's delta can be larger
+    assert row.passed and 0 < row.published_rows <= row.delta_rows
+    assert row.published_rows == row.messages == row.sent
+    assert row.arrived <= row.sent and row.quarantined == (row.share < 100)
