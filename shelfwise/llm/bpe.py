@@ -178,7 +178,10 @@ class BytePairCodec:
         return [data[a:b].decode("utf-8", "replace") for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-codec = lru_cache(maxsize=2)(BytePairCodec)
+@lru_cache(maxsize=2)
+def codec(vocabulary: str) -> BytePairCodec:
+    """One codec per Python worker, so that its cache of words serves all batches."""
+    return BytePairCodec(vocabulary)
 
 
 def read_vocabulary(path: str | None = None) -> str:
