@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import bpe_round_trip, read_vocabulary
 from shelfwise.llm.langid import MIN_MARGIN, learn_dictionaries, predict_language
+from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.quality import fit_quality, quality_score
 from shelfwise.sources.tables import read_table
 
@@ -42,3 +43,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = fit_quality(documents, read_table(spark, root, "labels").where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED_QUALITY).cast("int")))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies of every document; the one with the smallest id is kept."""
+    return near_duplicates(read_table(spark, root, "documents")).select(
+        "doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
