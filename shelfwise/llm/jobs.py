@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+import os
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import bpe_round_trip, read_vocabulary
+from shelfwise.llm.decontaminate import with_leaks
+from shelfwise.llm.fingerprints import compare_with_edits
 from shelfwise.llm.langid import MIN_MARGIN, learn_dictionaries, predict_language
+from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.quality import fit_quality, quality_score
+from shelfwise.llm.token_files import read_token_files, with_starts, write_token_files
+from shelfwise.llm.url_rules import UrlRule, judge_urls
+from shelfwise.session import work_dir
 from shelfwise.sources.tables import read_table
 
 ACCEPTED_QUALITY = 0.7
+END_ID = 2  # closes every document in token files
+SITE_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def key_share(parts: int) -> Column:
@@ -49,3 +66,39 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group of near copies of every document; the one with the smallest id is kept."""
     return near_duplicates(read_table(spark, root, "documents")).select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents and of half-replaced copies, with how alike they look."""
+    found = compare_with_edits(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.length("text").cast("long").alias("n_chars"),
+                        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages' URLs to keep, by the site rules below and the general ones for pages without prose."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token-id files and report what the files hold for each."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        vocabulary = f.read()
+    path = work_dir(spark, "token-files", uuid4().hex)
+    write_token_files(read_table(spark, root, "documents").select("doc_id", "text"), path, vocabulary, END_ID)
+    found = read_token_files(spark, path)
+    checks = found.select("range", "block", F.col("key").alias("doc_id"), "local_start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return with_starts(checks.checkpoint()).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, one row for each item found."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    found = with_leaks(documents, read_table(spark, root, "benchmark"))
+    return found.select("doc_id", F.inline("leaks"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents after line deduplication."""
+    return drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))

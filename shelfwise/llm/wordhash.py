@@ -23,7 +23,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
+_WORD_STEPS = [np.uint64(pow(0xD6E8FEB86659FD93, k, 2**64)) for k in range(SHINGLE_WORDS)]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -93,18 +93,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(_BYTE_CODE[data], starts, ends), first
 
 
-def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles in order (repeats included), and the index of each text's first one."""
-    counts = np.diff(first)
+    counts, size = np.diff(first), SHINGLE_WORDS
     n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     out_first = np.concatenate(([0], np.cumsum(n)))
     at = np.arange(out_first[-1]) + np.repeat(first[:-1] - out_first[:-1], n)
     length = np.repeat(np.minimum(counts, size), n)
-    total, step = np.zeros(len(at), np.uint64), np.uint64(1)
+    total = np.zeros(len(at), np.uint64)
     padded = np.concatenate((words, np.zeros(size, np.uint64)))
-    for k in range(size):
+    for k, step in enumerate(_WORD_STEPS):
         total += np.where(k < length, padded[at + k], np.uint64(k)) * step
-        step = step * _WORD_STEP
     return mix(total + length.astype(np.uint64)), out_first
 
 
