@@ -15,6 +15,7 @@ from shelfwise.llm.langid import MIN_MARGIN, learn_dictionaries, predict_languag
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.quality import fit_quality, quality_score
+from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.token_files import read_token_files, with_starts, write_token_files
 from shelfwise.llm.url_rules import UrlRule, judge_urls
 from shelfwise.session import work_dir
@@ -102,3 +103,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents after line deduplication."""
     return drop_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document once passages seen earlier in the corpus are cut out."""
+    cut = remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
