@@ -5,13 +5,14 @@ first word of the category) in other categories. Per (store, family) the greedy
 loop picks the unused add-on that covers the most open base products (ties: hub
 sales, network sales, product id, all descending), takes one unit off each covered
 demand, restores the demand when nothing is open, and stops at the needed count,
-when no add-on covers anything, or after ``max_rounds``. Groups are independent and
+or when no add-on covers anything. Groups are independent and
 run in parallel with ``applyInPandas``; each holds one store's products of one family.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 PICK_SCHEMA = "store_id bigint, family string, round int, addon_id bigint, covered bigint, need int"
 
 
-def greedy_cover(bases: pd.DataFrame, addons: pd.DataFrame, need: int, max_rounds: int = 1000) -> list[tuple]:
+def greedy_cover(bases: pd.DataFrame, addons: pd.DataFrame, need: int) -> list[tuple]:
     """``bases``: category, demand. ``addons``: product_id, category, hub_sales, network_sales.
     Returns (round, addon_id, covered) per pick."""
     if bases.empty or addons.empty or need <= 0:
@@ -33,7 +34,7 @@ def greedy_cover(bases: pd.DataFrame, addons: pd.DataFrame, need: int, max_round
     cand_cat = order["category"].to_numpy()
     used = np.zeros(len(order), dtype=bool)
     picks = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         if len(picks) >= need or used.all():
             break
         open_mask = demand > 0
@@ -55,7 +56,7 @@ def greedy_cover(bases: pd.DataFrame, addons: pd.DataFrame, need: int, max_round
     return picks
 
 
-def addon_cover(bases: DataFrame, addons: DataFrame, per_need: int = 5, max_rounds: int = 1000) -> DataFrame:
+def addon_cover(bases: DataFrame, addons: DataFrame, per_need: int = 5) -> DataFrame:
     """Greedy picks per (store, family).
 
     ``bases``: store_id, family, category, product_id, demand (int).
@@ -76,7 +77,7 @@ def addon_cover(bases: DataFrame, addons: DataFrame, per_need: int = 5, max_roun
         base = pdf[pdf["kind"] == "base"]
         add = pdf[pdf["kind"] == "addon"].fillna({"hub_sales": 0.0, "network_sales": 0.0})
         need = math.ceil(len(base) / per_need)
-        picks = greedy_cover(base, add, need, max_rounds)
+        picks = greedy_cover(base, add, need)
         return pd.DataFrame([(store, family, r, a, c, need) for r, a, c in picks],
                             columns=["store_id", "family", "round", "addon_id", "covered", "need"])
 

@@ -47,13 +47,13 @@ def best_kmeans_centers(df: DataFrame, cols: Sequence[str], k: int, seeds: Seque
     return best
 
 
-def lloyd_refine(df: DataFrame, cols: Sequence[str], centers: list[list[float]], max_iter: int = 50) -> DataFrame:
+def lloyd_refine(df: DataFrame, cols: Sequence[str], centers: list[list[float]]) -> DataFrame:
     """Alternate assignment and centroid update until the centroids stop moving.
 
     At the fixed point every row's cluster is the nearest centroid, and every
     centroid is the mean of its members. Empty clusters are dropped.
     """
-    for _ in range(max_iter):
+    while True:
         assigned = df.withColumn("_c", nearest_center(cols, centers))
         means = assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in cols]).orderBy("_c").collect()
         new_centers = [[float(r[c]) for c in cols] for r in means]

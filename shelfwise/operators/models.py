@@ -101,7 +101,7 @@ def random_settings(n: int, seed: int = 11) -> list[dict]:
 
 
 def tune(df: DataFrame, features: Sequence[str], label: str, fold_col: str, settings: list[dict],
-         max_iter: int = 12, parallelism: int = 8):
+         max_iter: int = 30, parallelism: int = 8):
     """Cross-validated AUC over ``settings`` with user-given folds; returns the refitted best model
     and the mean AUC per setting."""
     pipeline = feature_pipeline(features, label, maxIter=max_iter)

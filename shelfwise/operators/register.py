@@ -156,9 +156,9 @@ def target_changes(history: DataFrame, old_before, new_from, threshold: float =
 
 
 def retract_all(state: DataFrame, keys: Sequence[str] = TARGET_KEYS, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Change set that zeroes every live key: the fresh snapshot is empty."""
-    both = state.select(*keys, F.col("quantity").alias("old_quantity"), F.lit(None).cast("double").alias("new_quantity"))
-    return label_changes(both, ["quantity"], keys, threshold)
+    """Change set that zeroes every key whose quantity differs from 0 by more than ``threshold``."""
+    live = state.filter(F.abs("quantity") > threshold)
+    return live.select(*keys, F.col("quantity").alias("old_quantity"), F.lit(0.0).alias("new_quantity"), F.lit("zeroed").alias("status"))
 
 
 def publish_verdict(states: DataFrame, threshold: float = DEFAULT_THRESHOLD,

@@ -9,6 +9,7 @@ candidates (columns x thresholds x 2 sides) is collected to choose the leaf.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ def choose_leaf(candidates: list, parent_auc: float, gain: float = 0.02, noise:
                 min_rows: int = 2000):
     """Pick the next leaf from split candidates, or None.
 
-    For a split whose better side reaches the parent AUC plus ``gain``, the better
-    side becomes a strong leaf; otherwise, if the worse side scores at most
-    ``noise``, it becomes a noise leaf. The worse side and the side that continues
-    need ``min_rows`` rows each. Among accepted splits the smallest remainder wins,
+    A split counts when its better side reaches the parent AUC plus ``gain``. Its worse
+    side becomes a noise leaf if that scores at most ``noise``; otherwise the better
+    side becomes a strong leaf. The worse side and the side that continues need
+    ``min_rows`` rows each. Among accepted splits the smallest remainder wins,
     then the larger leaf AUC gap, then column and threshold for determinism.
     """
     by_split = {}
@@ -45,12 +46,12 @@ def choose_leaf(candidates: list, parent_auc: float, gain: float = 0.02, noise:
         better, worse = sorted(sides.values(), key=lambda s: (-s["auc"], s["side"]))
         if worse["n"] < min_rows:
             continue
-        if better["auc"] >= parent_auc + gain:
-            leaf, rest, kind = better, worse, "strong"
-        elif worse["auc"] <= noise and better["n"] >= min_rows:
+        if better["auc"] < parent_auc + gain:
+            continue
+        if worse["auc"] <= noise:
             leaf, rest, kind = worse, better, "noise"
         else:
-            continue
+            leaf, rest, kind = better, worse, "strong"
         if rest["n"] < min_rows:
             continue
         accepted.append((rest["n"], -abs(leaf["auc"] - parent_auc), column, threshold, leaf, kind))
@@ -62,7 +63,7 @@ def choose_leaf(candidates: list, parent_auc: float, gain: float = 0.02, noise:
             "n": int(leaf["n"]), "auc": float(leaf["auc"])}
 
 
-def segment_search(scored: DataFrame, cols: Sequence[str], score: str, label: str, max_leaves: int = 4,
+def segment_search(scored: DataFrame, cols: Sequence[str], score: str, label: str,
                    min_rows: int = 2000, gain: float = 0.02, noise: float = 0.51) -> list[dict]:
     """Leaves in the order they were peeled, then the remainder (kind ``rest``).
 
@@ -70,7 +71,7 @@ def segment_search(scored: DataFrame, cols: Sequence[str], score: str, label: st
     """
     remaining = F.lit(True)
     leaves = []
-    for depth in range(1, max_leaves + 1):
+    for depth in count(1):
         rows = scored.filter(remaining)
         parent = roc_auc(rows, score, label).first()
         if parent["auc"] is None:

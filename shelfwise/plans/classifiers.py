@@ -94,13 +94,11 @@ LEAF_SCHEMA = ("leaf_id int, kind string, column string, op string, threshold do
                "parent_auc double")
 
 
-def segment_search(spark: SparkSession, root: str, max_leaves: int = 4, min_share: float = 0.05,
-                   min_rows: int = 2000) -> DataFrame:
+def segment_search(spark: SparkSession, root: str, min_rows: int = 2000) -> DataFrame:
     """Peel screening segments where the model works much better than on the rest, or is noise.
 
     Rows are scored once with out-of-fold probabilities, checkpointed, and searched
-    for up to ``max_leaves`` leaves. A side needs ``min_rows`` rows, or
-    ``min_share`` of all rows when that is smaller.
+    until no split is left that counts. A side needs ``min_rows`` rows.
     """
     from shelfwise.operators.segments import segment_search as search
     from shelfwise.session import checkpoint_dir
@@ -109,8 +107,7 @@ def segment_search(spark: SparkSession, root: str, max_leaves: int = 4, min_shar
     checks = table(spark, root, "health_checks").withColumn("fold", F.pmod(F.col(KEY), F.lit(5)).cast("int"))
     scores, _ = models.out_of_fold(checks, screening_features(checks.drop("fold")), LABEL, "fold", KEY)
     scored = scores.select(KEY, "p").join(checks, KEY).checkpoint()
-    floor = min(min_rows, max(1, int(min_share * scored.count())))
-    leaves = search(scored, SEARCH_COLUMNS, "p", LABEL, max_leaves, floor)
+    leaves = search(scored, SEARCH_COLUMNS, "p", LABEL, min_rows)
     rows = [(x["leaf_id"], x["kind"], x["column"], x["op"], x["threshold"], x["n"], x["auc"], x["parent_auc"])
             for x in leaves]
     return spark.createDataFrame(rows, LEAF_SCHEMA)
@@ -145,15 +142,16 @@ def compare_training_sets(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+#: Features recorded in few steps, which may act as categories.
+STEPPED_FEATURES = ("is_male", "age", "height_cm", "weight_kg")
 ABLATION_SCHEMA = "encoding string, levels bigint, n_test bigint, test_auc double, auc_change double"
 
 
-def encoding_ablation(spark: SparkSession, root: str, max_levels: int = 64) -> DataFrame:
-    """Held-out AUC with each low-cardinality screening feature one-hot encoded in turn.
+def encoding_ablation(spark: SparkSession, root: str, encoded: tuple[str, ...] = STEPPED_FEATURES) -> DataFrame:
+    """Held-out AUC with each of the ``encoded`` screening features one-hot encoded in turn.
 
     The first row (encoding ``none``) is the model with every feature numeric; each
-    other row refits it with one feature of at most ``max_levels`` distinct values
-    encoded as indicators, and ``auc_change`` is the difference to the first row.
+    other row refits it with one feature's distinct values encoded as indicators, and ``auc_change`` is the difference to the first row.
     Distinct counts come from one aggregate pass; every fit is a distributed MLlib fit.
     """
     checks = table(spark, root, "health_checks")
@@ -168,8 +166,8 @@ def encoding_ablation(spark: SparkSession, root: str, max_levels: int = 64) -> D
 
     base = held_out(models.feature_pipeline(features, LABEL))
     rows = [("none", None, int(base["n"]), base["auc"], 0.0)]
-    for f in features:
-        if 1 < levels[f] <= max_levels:
+    for f in encoded:
+        if levels[f] > 1:
             r = held_out(models.one_hot_pipeline(features, f, LABEL))
             change = None if r["auc"] is None or base["auc"] is None else r["auc"] - base["auc"]
             rows.append((f, int(levels[f]), int(r["n"]), r["auc"], change))

@@ -64,7 +64,7 @@ PIVOT_CATEGORIES = ("garden hoses", "paint rollers", "tool bits")
 def category_pivot(spark: SparkSession, root: str, categories=PIVOT_CATEGORIES, year: int = 2024) -> DataFrame:
     """One row per hub and week with a summed sales column per chosen category."""
     sales = table(spark, root, "weekly_sales").filter(
-        (F.year("ds") == year) & F.col("category").isin(list(categories))
+        F.col("ds").between(dt.date(year, 1, 1), dt.date(year, 12, 31)) & F.col("category").isin(list(categories))
     )
     wide = sales.groupBy("hub_id", "ds").pivot("category", list(categories)).agg(F.sum("y"))
     return wide.select(

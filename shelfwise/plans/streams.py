@@ -13,8 +13,9 @@ from shelfwise.streaming import movements_stream, register_stream
 
 
 def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's files as a stream, whether it is one file or a folder of part files."""
     schema = read_table(spark, root, name).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_register_state(spark: SparkSession, root: str, job_path: str | None = None) -> DataFrame:

@@ -20,8 +20,8 @@ from shelfwise.operators.messages import message_key, write_outbox
 from shelfwise.plans.common import table
 from shelfwise.session import source_key, work_dir
 
-OLD_BEFORE = dt.datetime(2024, 7, 1)
-NEW_FROM = dt.datetime(2024, 1, 1)
+OLD_BEFORE = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+NEW_FROM = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 RUN_DAY = dt.date(2024, 7, 1)
 BATCH_ID = "b-20240701"
 AUTHOR = "planner"

@@ -69,7 +69,7 @@ SELECT old_rows, new_rows, delta_rows, new_sum, reason IS NULL AS passed, reason
 RETRACT_ALL_TARGETS_SQL = "WITH " + LATEST_LIVE_TARGETS + """
 SELECT type_id, store_id, product_id, quantity AS old_quantity, 0.0 AS new_quantity, 'zeroed' AS status
 FROM state
-WHERE type_id IN ('L03', 'L07') AND abs(-0.0001 - quantity) > 0.0001
+WHERE type_id IN ('L03', 'L07') AND abs(quantity) > 0.0001
 """
 
 PUBLISH_TARGET_CHANGES_SQL = "WITH " + TARGET_DELTA_BODY + """

@@ -21,7 +21,7 @@ def jdbc_scan(spark: SparkSession, url: str, query: str, properties: Mapping[str
     """Read a query from a database; with ``partition_column`` the read is split into
     ``partitions`` range queries that run in parallel on the executors."""
     reader = (
-        spark.read.format("jdbc").option("url", url).option("query", query)
+        spark.read.format("jdbc").option("url", url).option("dbtable", f"({query}) AS selected")
         .option("queryTimeout", timeout_s).option("fetchsize", fetch_size)
     )
     if init_sql:

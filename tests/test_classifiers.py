@@ -39,10 +39,11 @@ def test_choose_leaf_prefers_strong_side_then_noise():
         {"column": "a", "threshold": 1.0, "side": "le", "n": 3000, "auc": 0.80},
         {"column": "a", "threshold": 1.0, "side": "gt", "n": 5000, "auc": 0.60},
         {"column": "b", "threshold": 2.0, "side": "le", "n": 2500, "auc": 0.50},
-        {"column": "b", "threshold": 2.0, "side": "gt", "n": 5500, "auc": 0.66},
+        {"column": "b", "threshold": 2.0, "side": "gt", "n": 5500, "auc": 0.70},
     ]
     leaf = choose_leaf(cands, parent_auc=0.65, min_rows=2000)
     assert leaf["column"] == "a" and leaf["side"] == "le" and leaf["kind"] == "strong"
+    assert choose_leaf([dict(c, auc=min(c["auc"], 0.66)) for c in cands[2:]], parent_auc=0.65, min_rows=2000) is None
     leaf = choose_leaf(cands[2:], parent_auc=0.65, min_rows=2000)
     assert leaf["column"] == "b" and leaf["side"] == "le" and leaf["kind"] == "noise"
     assert choose_leaf(cands[2:], parent_auc=0.65, min_rows=3000) is None
@@ -62,7 +63,7 @@ def test_segment_search_finds_planted_noise(spark):
     df = spark.createDataFrame(rows, "id long, x double, y int, p double")
     from shelfwise.operators.segments import segment_search as search
 
-    leaves = search(df, ["x"], "p", "y", max_leaves=2, min_rows=500)
+    leaves = search(df, ["x"], "p", "y", min_rows=500)
     first = leaves[0]
     # the informative region is peeled off as a strong leaf and the planted noise stays behind
     assert first["column"] == "x" and first["kind"] == "strong" and first["op"] == ">"

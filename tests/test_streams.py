@@ -30,3 +30,11 @@ def test_register_stream_restarts_from_checkpoint_in_any_order(spark, root):
     got = register_stream.current_state(spark, f"{work}/log")
     want = targets.current_targets(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_register_stream_reads_a_table_of_several_files(spark, root, tmp_path):
+    table = spark.read.parquet(f"{root}/target_register.parquet").limit(3000)
+    table.repartition(3).write.parquet(str(tmp_path / "data" / "target_register.parquet"))
+    out = streams.stream_register_state(spark, str(tmp_path / "data"), str(tmp_path / "job"))
+    expected = targets.current_targets(spark, str(tmp_path / "data")).select(out.columns)
+    assert out.count() == expected.count() > 0 and out.exceptAll(expected).isEmpty()

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from shelfwise.plans import targets, targets_sql
@@ -125,3 +127,15 @@ def test_publish_run_history_records_each_batch_once(spark, root, tmp_path):
     assert row.passed and 0 < row.published_rows <= row.delta_rows
     assert row.published_rows == row.messages == row.sent
     assert row.arrived <= row.sent and row.quarantined == (row.share < 100)
+
+
+def test_retraction_leaves_out_quantities_near_zero(spark):
+    from shelfwise.operators.register import retract_all
+
+    state = spark.createDataFrame([("L1", 1, i, q) for i, q in enumerate([4e-5, -1.5e-4, -5e-5, 2.0])],
+                                  "type_id string, store_id long, product_id long, quantity double")
+    assert sorted(r.old_quantity for r in retract_all(state).collect()) == [-1.5e-4, 2.0]
+
+
+def test_cut_dates_name_their_zone():
+    assert targets.OLD_BEFORE.utcoffset() == targets.NEW_FROM.utcoffset() == dt.timedelta(0)
