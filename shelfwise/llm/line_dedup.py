@@ -1,15 +1,15 @@
 """Repeated and nearly repeated lines, by a segment-partition edit join. DataFrame functions only.
 
-Two lines within MAX_EDITS edits, cut into MAX_EDITS + 1 segments, have one segment in common, shifted by
-no more than the edits around it allow. So each line is indexed by its segments, and looks up those
-substrings of its own that could be a segment of a line of its length or up to MAX_EDITS shorter. Lines
-that meet are compared by a banded edit distance.
-
-A line is known by the smallest key of the documents that hold it. Its copies elsewhere go, and so do
-later ones in the same document. Of two nearly equal lines the one known from the smaller key stays; from
-the same document the longer one, then the one first in the alphabet. Lines of under MIN_CHARS
-characters always stay. Null texts stay null. Rows that repeat a key count as one document; rows without
-a key keep only what no document with a key holds.
+One edit leaves one of two segments whole, and the same holds again within the segment that it hits. So two
+lines that are one edit apart agree in all but one of PARTS parts: the text before that part and the text after
+it. Each line is indexed by what is left when a part is taken out, and looks up the same for lines of its own
+length and of one character less. Lines that meet are compared by a banded edit distance.
+
+A line is known by the smallest key of the documents that hold it. Its copies elsewhere go, and so do later
+ones in the same document. Of two nearly equal lines the one known from the smaller key stays; from the same
+document the longer one, then the one first in the alphabet. Lines of under MIN_CHARS characters always stay.
+Null texts and rows without a key stay as they are. Rows that repeat a key count as one document and get
+the other columns of the row that comes first in their order.
 """
 
 from __future__ import annotations
@@ -17,57 +17,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import checkpoint_dir
+
 MAX_EDITS = 1
+PARTS = 2 * (MAX_EDITS + 1)
 MIN_CHARS = 20
-LAST_KEY = 2**63 - 1
 
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def part_start(length: Column, part: int) -> Column:
-    return F.floor(length * part / (MAX_EDITS + 1)).cast("int")
-
-
-def piece_key(line: Column, start: Column, length: Column, part: int) -> Column:
-    """Hash of the piece at ``start`` that stands for segment ``part`` of a line of ``length`` characters."""
-    size = part_start(length, part + 1) - part_start(length, part)
-    return F.xxhash64(F.substring(line, start + 1, size), F.lit(part), length)
-
-
-def segment_keys(line: Column) -> Column:
-    length = F.length(line)
-    return F.array(*[piece_key(line, part_start(length, i), length, i) for i in range(MAX_EDITS + 1)])
-
-
-def lookup_keys(line: Column) -> Column:
+def outer_keys(line: Column, shorter: int) -> list[Column]:
+    """Hashes of a line without each of its parts, cut as for a line that is ``shorter`` characters shorter."""
+    length = F.length(line) - shorter
     keys = []
-    for shorter in range(MAX_EDITS + 1):
-        length = F.length(line) - shorter
-        for i in range(MAX_EDITS + 1):
-            rest = MAX_EDITS - i
-            keys += [piece_key(line, part_start(length, i) + shift, length, i)
-                     for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1)]
-    return F.array(*keys)
+    for part in range(PARTS):
+        start, end = (F.floor(length * p / PARTS).cast("int") for p in (part, part + 1))
+        after = F.substring(line, end + shorter + 1, length - end)
+        keys.append(F.xxhash64(F.substring(line, F.lit(1), start), after, F.lit(part), length))
+    return keys
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed`` (replaced if present)."""
-    by_key = docs.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(LAST_KEY)))
-    texts = by_key.select("_key", F.col(text).alias("_text"))
+    """``docs`` without the repeated lines of ``text``, and ``n_lines`` and ``n_removed`` (replaced if present)."""
+    checkpoint_dir(docs.sparkSession)
+    others = [c for c in docs.columns if c not in (key, text, "n_lines", "n_removed")]
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     each = texts.select("_key", F.explode(F.array_distinct(lines_of(F.col("_text")))).alias("line")).where(F.length("line") >= MIN_CHARS)
-    # Lines travel as two hashes and their keys; their text stays behind.
-    known = (each.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                          segment_keys(F.col("line")).alias("segments"), lookup_keys(F.col("line")).alias("lookups"))
-             .agg(F.min("_key").alias("_key")))
-    one = known.select(F.explode("segments").alias("piece"), F.col("_key").alias("key_a"), F.col("h").alias("a"))
-    two = known.select(F.explode("lookups").alias("piece"), F.col("_key").alias("key_b"), F.col("h").alias("b"))
-    met = one.join(two, "piece").where("a != b").select("key_a", "a", "key_b", "b").distinct()
+    # Lines travel as hashes; their text stays behind.
+    pieces = F.array(*outer_keys(F.col("line"), 0), *outer_keys(F.col("line"), 1))
+    known = each.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), pieces.alias("pieces")).agg(F.min("_key").alias("_key")).checkpoint()
+    piece = known.select("_key", "h", F.posexplode("pieces").alias("place", "piece"))
+    piece = piece.select("_key", "h", "piece", (F.col("place") >= PARTS).cast("int").alias("shorter"))
+    # Conditions on both sides at once leave the two sides alike, so that they are dealt out only once.
+    a, b = piece.alias("a"), piece.alias("b")
+    own, one_own = F.col("a.shorter") + F.col("b.shorter") == 0, F.col("a.shorter") < F.col("b.shorter")
+    meet = (F.col("a.piece") == F.col("b.piece")) & (F.col("a.h") != F.col("b.h")) & (one_own | own & (F.col("a.h") < F.col("b.h")))
+    met = a.join(b, meet).select(F.col("a._key").alias("key_a"), F.col("a.h").alias("a"), F.col("b._key").alias("key_b"), F.col("b.h").alias("b")).distinct()
 
     ends = met.select(F.col("key_a").alias("_key"), F.col("a").alias("h")).union(met.select("key_b", "b"))
     wanted = ends.groupBy("_key").agg(F.collect_set("h").alias("wanted"))
-    found = (texts.join(wanted, "_key").select("_key", "wanted", F.explode(F.array_distinct(lines_of(F.col("_text")))).alias("line"))
+    found = (texts.join(wanted, "_key").select("_key", "wanted", F.explode_outer(F.array_distinct(lines_of(F.col("_text")))).alias("line"))
              .where(F.array_contains("wanted", F.xxhash64("line"))).select("_key", F.xxhash64("line").alias("h"), "line").distinct())
     line_a = found.select(F.col("_key").alias("key_a"), F.col("h").alias("a"), F.col("line").alias("line_a"))
     line_b = found.select(F.col("_key").alias("key_b"), F.col("h").alias("b"), F.col("line").alias("line_b"))
@@ -76,12 +67,18 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     goes = [F.when(order_a > order_b, F.col(x)).otherwise(F.col(y)) for x, y in (("key_a", "key_b"), ("a", "b"))]
     later = near.select(goes[0].alias("_key"), goes[1].alias("h")).distinct()
 
-    kept = known.select("_key", "h").join(later, ["_key", "h"], "left_anti").groupBy("_key").agg(F.collect_set("h").alias("_kept"))
-    hashes = F.transform(lines_of(F.col(text)), lambda line: F.xxhash64(line))
-    stays = F.filter(lines_of(F.col(text)), lambda line, i: (F.length(line) < MIN_CHARS) | (
-        F.array_contains(F.coalesce("_kept", F.array().cast("array<bigint>")), F.xxhash64(line)) & (F.array_position("_hashes", F.xxhash64(line)) == i + 1)))
-    n_lines = F.coalesce(F.size(lines_of(F.col(text))), F.lit(0))
-    return (by_key.drop("n_lines", "n_removed").join(kept, "_key", "left").withColumn("_hashes", hashes).withColumn("_stays", stays)
-            .withColumn("n_lines", F.when(F.col(text).isNull(), 0).otherwise(n_lines))
-            .withColumn("n_removed", F.when(F.col(text).isNull(), 0).otherwise(F.col("n_lines") - F.size("_stays")))
-            .withColumn(text, F.array_join("_stays", "\n")).drop("_key", "_kept", "_hashes", "_stays"))
+    kept = known.select("_key", "h").join(later, ["_key", "h"], "left_anti").groupBy("_key").agg(F.collect_set("h").alias("kept"))
+    lines = lines_of(F.col("_text"))
+    stays = F.filter("lines", lambda line, i: (F.length(line) < MIN_CHARS) | (
+        F.array_contains("kept", F.element_at("hashes", i + 1)) & (F.array_position("hashes", F.element_at("hashes", i + 1)) == i + 1)))
+    cleaned = (texts.join(kept, "_key", "left").withColumns({"lines": lines, "hashes": F.transform(lines, lambda line: F.xxhash64(line)),
+                                                             "kept": F.coalesce("kept", F.array().cast("array<bigint>"))})
+               .select("_key", "_text", F.size("lines").alias("n"), stays.alias("stays")))
+    if others:  # joined where the texts already lie, so that only the small columns move
+        rows = docs.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*others)).alias("row"))
+        cleaned = cleaned.join(rows, "_key")
+    no_text = F.col("_text").isNull()
+    cleaned = cleaned.select(F.col("_key").alias(key), F.array_join("stays", "\n").alias(text), F.when(no_text, 0).otherwise(F.col("n")).alias("n_lines"),
+                             F.when(no_text, 0).otherwise(F.col("n") - F.size("stays")).alias("n_removed"), *[F.col("row")[c].alias(c) for c in others])
+    n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(lines_of(F.col(text))))
+    return cleaned.union(docs.where(F.col(key).isNull()).select(key, text, n_lines, F.lit(0), *others))

@@ -50,5 +50,5 @@ def test_kept_lines_equal_brute_force(spark):
 def test_rows_without_key_repeated_rows_and_empty_table(spark):
     line = "a line that is long enough"
     docs = spark.createDataFrame([(None, line), (3, line), (3, line), (4, line + "!")], "doc_id long, text string")
-    assert sorted((str(r.doc_id), r.text) for r in drop_repeated_lines(docs).collect()) == [("3", line), ("3", line), ("4", ""), ("None", "")]
+    assert sorted((str(r.doc_id), r.text) for r in drop_repeated_lines(docs).collect()) == [("3", line), ("3", line), ("4", ""), ("None", line)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
