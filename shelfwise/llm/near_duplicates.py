@@ -30,7 +30,7 @@ LEADER_ROUNDS = 2
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64) | np.uint64(1)
 _PARTS = [tuple(p) for p in np.array_split(np.arange(SYMBOLS), CHUNKS)]
 _KEPT = [kept for p in _PARTS for kept in combinations(p, len(p) - MAX_MISMATCHES // CHUNKS)]
-SKETCH = "struct<n: bigint, high: bigint, low: bigint, lanes: array<bigint>, keys: array<bigint>>"
+SKETCH = "struct<n: bigint, high: bigint, low: bigint, lanes: array<bigint>>"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,19 +47,19 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(out) & np.uint64(0xFFFF)
 
 
-def bucket_keys(symbols: np.ndarray) -> np.ndarray:
-    keys = np.zeros((len(symbols), len(_KEPT)), np.uint64)
+def bucket_keys(lanes: Column) -> Column:
+    """One key for each choice of symbols that the join compares, from the packed signature."""
+    keys = []
     for j, kept in enumerate(_KEPT):
-        packed = np.zeros(len(symbols), np.uint64)
-        for k in kept:
-            packed = packed << np.uint64(16) | symbols[:, k]
-        keys[:, j] = mix(mix(packed) + np.uint64(j))
-    return keys
+        masks = [sum(0xFFFF << 16 * (k % 4) for k in kept if k // 4 == i) for i in range(SYMBOLS // 4)]
+        used = [lanes[i].bitwiseAND(F.lit(m - 2**64 if m >= 2**63 else m)) for i, m in enumerate(masks) if m]
+        keys.append(F.xxhash64(F.lit(j), *used))
+    return F.array(*keys)
 
 
 def sketch(texts: pa.Array) -> pa.Array:
-    """Set size, 128-bit digest of the set, packed signature and bucket keys of every text."""
-    columns = [[], [], [], [], []]
+    """Set size, 128-bit digest of the set and packed signature of every text."""
+    columns = [[], [], [], []]
     for part in text_slices(texts):
         shingles, first = shingle_sets(part)
         symbols = signatures(shingles, first)
@@ -67,14 +67,14 @@ def sketch(texts: pa.Array) -> pa.Array:
         np.cumsum(shingles, out=sums[0, 1:])
         np.cumsum(mix(shingles ^ _SEEDS[0, 0]), out=sums[1, 1:])
         lanes = symbols.reshape(len(part), -1, 4) << (np.arange(4, dtype=np.uint64) * np.uint64(16))
-        for column, values in zip(columns, (np.diff(first), *(sums[:, first[1:]] - sums[:, first[:-1]]), np.bitwise_or.reduce(lanes, 2), bucket_keys(symbols))):
+        for column, values in zip(columns, (np.diff(first), *(sums[:, first[1:]] - sums[:, first[:-1]]), np.bitwise_or.reduce(lanes, 2))):
             column.append(values.astype(np.uint64).view(np.int64))
     arrays = []
-    for parts, width in zip(columns, (0, 0, 0, SYMBOLS // 4, len(_KEPT))):
+    for parts, width in zip(columns, (0, 0, 0, SYMBOLS // 4)):
         values = np.concatenate(parts) if parts else np.zeros((0, width) if width else 0, np.int64)
         flat = pa.array(values.ravel())
         arrays.append(pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * width, pa.int32()), flat) if width else flat)
-    return pa.StructArray.from_arrays(arrays, ["n", "high", "low", "lanes", "keys"])
+    return pa.StructArray.from_arrays(arrays, ["n", "high", "low", "lanes"])
 
 
 def shingle_array(texts: pa.Array) -> pa.Array:
@@ -130,15 +130,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
     rows = docs.select("id", F.arrow_udf(sketch, SKETCH)("_text").alias("s")).select("id", "s.*").checkpoint()
     classes = (rows.where("n > 0 and id is not null").groupBy("high", "low")
-               .agg(F.min("id").alias("member"), F.min(F.struct("lanes", "keys")).alias("s")))
-    classes = classes.select("high", "low", F.col("member").alias("id"), "s.lanes", "s.keys").checkpoint()
-    in_bucket = classes.select("id", F.explode("keys").alias("key"))
+               .agg(F.min("id").alias("member"), F.min("lanes").alias("lanes")))
+    classes = classes.select("high", "low", F.col("member").alias("id"), "lanes").checkpoint()
+    in_bucket = classes.select("id", F.explode(bucket_keys(F.col("lanes"))).alias("key"))
     shared = in_bucket.groupBy("key").agg(F.min("id").alias("low_id"), F.max("id").alias("high_id")).where("low_id < high_id")
     buckets = in_bucket.join(shared, "key").checkpoint()
 
     needed = buckets.select("id").distinct()
     sets = (docs.where("id is not null").join(needed, "id").select("id", F.arrow_udf(shingle_array, "array<bigint>")("_text").alias("shingles"))
-            .join(classes.select("id", F.size("keys").alias("_")), "id", "left_semi").checkpoint())
+            .checkpoint())
 
     # Of a bucket's two leaders each member meets the one with which it shares most buckets.
     met = (buckets.select("id", F.explode(F.array("low_id", "high_id")).alias("leader")).where("id != leader")
@@ -151,15 +151,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     for last in (*[False] * LEADER_ROUNDS, True):
         placed = (buckets.select("key", "id").join(components, "id", "left")
                   .select("key", "id", F.coalesce("component", "id").alias("component")))
-        open_keys = (placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d"),
-                                               F.max(F.struct("component", "id")).id.alias("leader")).where("c < d"))
-        left = placed.join(open_keys, "key").join(classes.select("id", "lanes"), "id")
+        # A leader from the bucket's first component, another one for each key: members meet many of it.
+        open_keys = (placed.groupBy("key").agg(F.max("component").alias("d"), F.min(F.struct("component", F.xxhash64("key", "id").alias("turn"), "id")).alias("first"))
+                     .where("first.component < d").select("key", F.col("first.component").alias("c"), F.col("first.id").alias("leader")))
+        left = placed.join(open_keys, "key").join(classes.select("id", "lanes"), "id").checkpoint()
+        if left.isEmpty():
+            break
         if last:
             a, b = left.alias("a"), left.alias("b")
             close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (mismatches("a", "b") <= MAX_MISMATCHES)
             pairs = a.join(b, close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
         else:
-            a, b = left.where("component != d").alias("a"), classes.select(F.col("id").alias("leader"), "lanes").alias("b")
+            a, b = left.where("component != c").alias("a"), classes.select(F.col("id").alias("leader"), "lanes").alias("b")
             pairs = (a.join(b, F.col("a.leader") == F.col("b.leader")).where(mismatches("a", "b") <= MAX_MISMATCHES)
                      .select(F.col("a.id").alias("a"), F.col("b.leader").alias("b")).distinct())
         more = similar(pairs, sets, percent).checkpoint()
