@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.wordhash import text_slices
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 250_000
+CACHED_WORDS = 800_000
 CACHED_WORD_CHARS = 64
 SHORT_WORD = 24  # bytes up to which a plain scan beats a heap
 NEVER = 1 << 60

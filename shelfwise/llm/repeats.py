@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.wordhash import mix, span_hashes, text_bytes, text_slices
+from shelfwise.llm.wordhash import base_powers, mix, text_bytes, text_slices
 from shelfwise.session import checkpoint_dir
 
 LENGTH = 100
@@ -44,22 +44,26 @@ def stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     data, offsets = text_bytes(texts)
     if len(data) < LENGTH:
         return *(np.zeros(0, np.int64),) * 4, np.zeros(len(texts) + 1, np.int64)
-    codes = _CODE[data]
-    at = np.arange(len(data) - SEED + 1)
-    seeds = span_hashes(codes, at, at + SEED)
+    up, down = base_powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODE[data] * up[:-1], out=sums[1:])
+    seeds = mix((sums[SEED:] - sums[:-SEED]) * down[: len(data) - SEED + 1])
     # Smallest hash first, then leftmost.
-    ranked = seeds >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+    ranked = seeds & np.uint64(2**64 - 2**32) | np.arange(len(seeds), dtype=np.uint64)
     anchor = (sliding_minimum(ranked, LENGTH - SEED + 1) & np.uint64(2**32 - 1)).astype(np.int64)
-    text = np.searchsorted(offsets, np.arange(len(anchor)), "right") - 1
-    valid = np.arange(len(anchor)) + LENGTH <= offsets[text + 1]
-    windows = np.flatnonzero(valid)
-    change = np.ones(len(windows), bool)
-    change[1:] = (anchor[windows][1:] != anchor[windows][:-1]) | (text[windows][1:] != text[windows][:-1])
-    first = np.flatnonzero(change)
-    n = np.diff(np.append(first, len(windows)))
-    start = windows[first]
-    content = span_hashes(codes, start, start + n + LENGTH - 1)
-    return seeds[anchor[start]], mix(content + n.astype(np.uint64)), start - offsets[text[start]], n, np.searchsorted(start, offsets)
+    # A stretch ends where the anchor changes and where its text has no more windows.
+    change = np.zeros(len(anchor) + 1, bool)
+    change[1:-1] = anchor[1:] != anchor[:-1]
+    last = np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1])
+    change[np.minimum(np.append(offsets, last), len(anchor))] = True
+    start = np.flatnonzero(change)
+    n = np.diff(start)
+    start = start[:-1]
+    text = np.searchsorted(offsets, start, "right") - 1
+    whole = start < last[text]
+    start, n, text = start[whole], n[whole], text[whole]
+    content = mix((sums[start + n + LENGTH - 1] - sums[start]) * down[start])
+    return seeds[anchor[start]], mix(content + n.astype(np.uint64)), start - offsets[text], n, np.searchsorted(start, offsets)
 
 
 def find_stretches(texts: pa.Array) -> pa.Array:

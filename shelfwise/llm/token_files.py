@@ -32,7 +32,7 @@ from shelfwise.llm.wordhash import mix
 MAGIC = b"TOKB"
 HEADER = struct.Struct("<4s6q")
 BLOCK_IDS = 1 << 22
-CACHED_WORDS = 250_000
+CACHED_WORDS = 800_000
 CACHED_WORD_CHARS = 64
 DOCUMENTS = "range long, block long, key long, local_start long, n_tokens long, ids binary"
 
