@@ -4,7 +4,11 @@ A signature holds SYMBOLS MinHash values cut to 16 bits. Two texts are candidate
 MAX_MISMATCHES symbols differ: the signature is split into CHUNKS parts, one of which then has at
 most MAX_MISMATCHES // CHUNKS differing symbols, so keys that leave out every such choice of symbols
 meet for all those pairs. A pair at the least similarity exceeds MAX_MISMATCHES with a chance of about
-1 in 10,000. Candidates are confirmed on their full shingle sets.
+1 in 10,000.
+
+Each set also has PARITY_BITS bits: every shingle turns over one of them. Two sets differ in at least as many
+shingles as these bits, which rules out most candidates that are too different and never a similar pair. The
+others are confirmed on their full shingle sets.
 
 Copies with equal shingle sets are one vertex from the start. In a bucket, members first meet its
 leaders; only members that stay in different components are compared with each other. So large groups
@@ -27,10 +31,12 @@ SYMBOLS = 32
 MAX_MISMATCHES = 13
 CHUNKS = 7
 LEADER_ROUNDS = 2
+PARITY_BITS = 512
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64) | np.uint64(1)
 _PARTS = [tuple(p) for p in np.array_split(np.arange(SYMBOLS), CHUNKS)]
 _KEPT = [kept for p in _PARTS for kept in combinations(p, len(p) - MAX_MISMATCHES // CHUNKS)]
-SKETCH = "struct<n: bigint, high: bigint, low: bigint, lanes: array<bigint>>"
+SKETCHED = ["n", "lanes", "parity"]
+SKETCH = "struct<n: bigint, high: bigint, low: bigint, lanes: array<bigint>, parity: array<bigint>>"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +53,14 @@ def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(out) & np.uint64(0xFFFF)
 
 
+def parities(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a text's shingles falls on each of PARITY_BITS places, as 64-bit words."""
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    places = text * PARITY_BITS + (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=(len(first) - 1) * PARITY_BITS).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view("<u8").reshape(-1, PARITY_BITS // 64)
+
+
 def bucket_keys(lanes: Column) -> Column:
     """One key for each choice of symbols that the join compares, from the packed signature."""
     keys = []
@@ -58,8 +72,8 @@ def bucket_keys(lanes: Column) -> Column:
 
 
 def sketch(texts: pa.Array) -> pa.Array:
-    """Set size, 128-bit digest of the set and packed signature of every text."""
-    columns = [[], [], [], []]
+    """Set size, 128-bit digest of the set, packed signature and parity bits of every text."""
+    columns = [[], [], [], [], []]
     for part in text_slices(texts):
         shingles, first = shingle_sets(part)
         symbols = signatures(shingles, first)
@@ -67,14 +81,15 @@ def sketch(texts: pa.Array) -> pa.Array:
         np.cumsum(shingles, out=sums[0, 1:])
         np.cumsum(mix(shingles ^ _SEEDS[0, 0]), out=sums[1, 1:])
         lanes = symbols.reshape(len(part), -1, 4) << (np.arange(4, dtype=np.uint64) * np.uint64(16))
-        for column, values in zip(columns, (np.diff(first), *(sums[:, first[1:]] - sums[:, first[:-1]]), np.bitwise_or.reduce(lanes, 2))):
+        for column, values in zip(columns, (np.diff(first), *(sums[:, first[1:]] - sums[:, first[:-1]]), np.bitwise_or.reduce(lanes, 2),
+                                           parities(shingles, first))):
             column.append(values.astype(np.uint64).view(np.int64))
     arrays = []
-    for parts, width in zip(columns, (0, 0, 0, SYMBOLS // 4)):
+    for parts, width in zip(columns, (0, 0, 0, SYMBOLS // 4, PARITY_BITS // 64)):
         values = np.concatenate(parts) if parts else np.zeros((0, width) if width else 0, np.int64)
         flat = pa.array(values.ravel())
         arrays.append(pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1) * width, pa.int32()), flat) if width else flat)
-    return pa.StructArray.from_arrays(arrays, ["n", "high", "low", "lanes"])
+    return pa.StructArray.from_arrays(arrays, ["n", "high", "low", "lanes", "parity"])
 
 
 def shingle_array(texts: pa.Array) -> pa.Array:
@@ -95,6 +110,12 @@ def mismatches(a: str, b: str) -> Column:
     return total
 
 
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether signatures, sizes and parity bits of two rows leave room for ``percent`` of the union to be shared."""
+    differ = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return ((100 + percent) * differ <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))) & (mismatches(a, b) <= MAX_MISMATCHES)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for all ends of ``links`` (a, b); component is the smallest id reachable.
 
@@ -130,8 +151,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
     rows = docs.select("id", F.arrow_udf(sketch, SKETCH)("_text").alias("s")).select("id", "s.*").checkpoint()
     classes = (rows.where("n > 0 and id is not null").groupBy("high", "low")
-               .agg(F.min("id").alias("member"), F.min("lanes").alias("lanes")))
-    classes = classes.select("high", "low", F.col("member").alias("id"), "lanes").checkpoint()
+               .agg(F.min("id").alias("member"), *(F.min(c).alias(c) for c in SKETCHED)))
+    classes = classes.select("high", "low", F.col("member").alias("id"), *SKETCHED).checkpoint()
+    sketches = classes.select("id", *SKETCHED)
     in_bucket = classes.select("id", F.explode(bucket_keys(F.col("lanes"))).alias("key"))
     shared = in_bucket.groupBy("key").agg(F.min("id").alias("low_id"), F.max("id").alias("high_id")).where("low_id < high_id")
     buckets = in_bucket.join(shared, "key").checkpoint()
@@ -145,7 +167,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
            .groupBy("id", "leader").count().groupBy("id")
            .agg(F.max(F.struct("count", "leader")).alias("most"), F.min("leader").alias("least")))
     pairs = met.select(F.explode(F.array_distinct(F.array("most.leader", "least"))).alias("a"), F.col("id").alias("b"))
-    links = similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent).checkpoint()
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().alias("pair")
+    one, two = sketches.alias("one"), sketches.alias("two")
+    pairs = (pairs.join(one, F.col("pair.a") == F.col("one.id")).join(two, F.col("pair.b") == F.col("two.id"))
+             .where(may_be_similar("one", "two", percent)).select("pair.a", "pair.b"))
+    links = similar(pairs, sets, percent).checkpoint()
     components = connected_components(links)
 
     for last in (*[False] * LEADER_ROUNDS, True):
@@ -154,16 +180,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         # A leader from the bucket's first component, another one for each key: members meet many of it.
         open_keys = (placed.groupBy("key").agg(F.max("component").alias("d"), F.min(F.struct("component", F.xxhash64("key", "id").alias("turn"), "id")).alias("first"))
                      .where("first.component < d").select("key", F.col("first.component").alias("c"), F.col("first.id").alias("leader")))
-        left = placed.join(open_keys, "key").join(classes.select("id", "lanes"), "id").checkpoint()
+        left = placed.join(open_keys, "key").join(sketches, "id").checkpoint()
         if left.isEmpty():
             break
         if last:
             a, b = left.alias("a"), left.alias("b")
-            close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (mismatches("a", "b") <= MAX_MISMATCHES)
+            close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_be_similar("a", "b", percent)
             pairs = a.join(b, close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
         else:
-            a, b = left.where("component != c").alias("a"), classes.select(F.col("id").alias("leader"), "lanes").alias("b")
-            pairs = (a.join(b, F.col("a.leader") == F.col("b.leader")).where(mismatches("a", "b") <= MAX_MISMATCHES)
+            a, b = left.where("component != c").alias("a"), sketches.withColumnRenamed("id", "leader").alias("b")
+            pairs = (a.join(b, F.col("a.leader") == F.col("b.leader")).where(may_be_similar("a", "b", percent))
                      .select(F.col("a.id").alias("a"), F.col("b.leader").alias("b")).distinct())
         more = similar(pairs, sets, percent).checkpoint()
         if not more.isEmpty():

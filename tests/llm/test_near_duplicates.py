@@ -1,8 +1,9 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from shelfwise.llm.near_duplicates import connected_components, near_duplicates
+from shelfwise.llm.near_duplicates import connected_components, near_duplicates, parities, shingle_sets
 from shelfwise.session import checkpoint_dir
 
 
@@ -57,3 +58,26 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)]
     out = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert out == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}}
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    shingles, first = shingle_sets(pa.array([*made_up_texts(np.random.default_rng(6)), "", None, "one"]))
+    sets = [set(shingles[a:b].tolist()) for a, b in zip(first[:-1], first[1:])]
+    bits = [int.from_bytes(row.tobytes(), "little") for row in parities(shingles, first)]
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert (x ^ y).bit_count() <= len(a ^ b) and (a != b or x == y)
+
+
+def test_large_group_of_near_copies(spark):
+    """Copies with one to forty words replaced: some linked only through others, some not at all."""
+    rng = np.random.default_rng(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.integers(0, len(copy), 1 + i % 40):
+            copy[at] = f"x{rng.integers(1000)}"
+        rows.append((i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: (r.n_shingles, r.component) for r in near_duplicates(docs).collect()} == brute_force(rows)
