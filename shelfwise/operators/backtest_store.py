@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 UNIT_KEYS = ["model", "lag", "target"]
 RUN_SCHEMA = "run_id bigint, state string, at timestamp"
+METRIC_SCHEMA = "run_id bigint, model string, lag int, metric string, value double, attempt string, at timestamp"
 UNIT_SCHEMA = "run_id bigint, model string, lag int, target date, attempt string, at timestamp"
 
 
@@ -41,9 +42,9 @@ class BacktestStore:
             raise
 
     def run_states(self) -> DataFrame:
-        """Latest state per run."""
+        """Latest state per run; of states with equal times, finished counts as the later one."""
         runs = self._read(self.runs, RUN_SCHEMA)
-        return runs.groupBy("run_id").agg(F.max(F.struct("at", "state")).alias("_s")).select(
+        return runs.groupBy("run_id").agg(F.max(F.struct("at", F.col("state") == "finished", "state")).alias("_s")).select(
             "run_id", F.col("_s.state").alias("state")
         )
 
@@ -80,6 +81,17 @@ class BacktestStore:
         if rows:
             self.spark.createDataFrame(rows, UNIT_SCHEMA).write.mode("append").parquet(self.units)
 
+    def append_metrics(self, run_id: int, metrics: DataFrame, now: dt.datetime | None = None) -> None:
+        at = now or dt.datetime.now(dt.timezone.utc)
+        (metrics.withColumns({"run_id": F.lit(run_id).cast("long"), "attempt": F.lit(self.new_attempt()), "at": F.lit(at)})
+         .write.mode("append").partitionBy("run_id").parquet(self.metrics))
+
+    def run_metrics(self, run_id: int) -> DataFrame:
+        """Metrics of a run (model, lag, metric, value), as last written."""
+        written = self._read(self.metrics, METRIC_SCHEMA).filter(F.col("run_id") == run_id)
+        last = written.agg(F.max(F.struct("at", "attempt")).alias("_l")).select("_l.attempt")
+        return written.join(last, "attempt", "left_semi").select("model", "lag", "metric", "value")
+
     def run_rows(self, run_id: int, schema: T.StructType | None = None) -> DataFrame:
         """Rows of the run's completed units, each from its completing attempt only."""
         done = self.completed(run_id)
@@ -88,10 +100,11 @@ class BacktestStore:
 
 
 def run_backtest(store: BacktestStore, units: list[dict], compute, run_id: int | None = None,
-                 now: dt.datetime | None = None) -> int:
+                 now: dt.datetime | None = None, measure=None) -> int:
     """Finish a run: skip completed units, compute the rest in one job, then mark them and the run.
 
-    ``compute(units)`` returns the rows of those units with the unit key columns.
+    ``compute(units)`` returns the rows of those units with the unit key columns. ``measure(rows)``, if given,
+    returns the metrics of all the run's rows; they are written before the run counts as finished.
     """
     run = store.open_run(run_id, now)
     done = {(r.model, r.lag, r.target) for r in store.completed(run).collect()}
@@ -100,5 +113,7 @@ def run_backtest(store: BacktestStore, units: list[dict], compute, run_id: int |
         attempt = store.new_attempt()
         store.append_rows(run, attempt, compute(todo))
         store.mark_complete(run, attempt, todo, now)
+    if measure:
+        store.append_metrics(run, measure(store.run_rows(run)), now)
     store.set_state(run, "finished", now)
     return run

@@ -173,11 +173,9 @@ def category_backtest(spark: SparkSession, root: str, store_path: str | None = N
     store = BacktestStore(spark, store_path or work_dir(spark, "backtest", "category", source_key(root)))
     units = fc.backtest_grid(run_date, lags, models)
     series = category_series(spark, root)
-    run = run_backtest(store, units, lambda todo: fc.baseline_backtest(series, ["category"], todo), run_id)
-    rows = store.run_rows(run)
-    (fc.forecast_metrics(rows).withColumn("run_id", F.lit(run).cast("long"))
-     .write.mode("append").partitionBy("run_id").parquet(store.metrics))
-    return rows.select("model", "lag", "target", "cutoff", "category", "forecast", "actual")
+    run = run_backtest(store, units, lambda todo: fc.baseline_backtest(series, ["category"], todo), run_id,
+                       measure=fc.forecast_metrics)
+    return store.run_rows(run).select("model", "lag", "target", "cutoff", "category", "forecast", "actual")
 
 
 def resume_backtest_run(spark: SparkSession, root: str, store_path: str, run_id: int,
