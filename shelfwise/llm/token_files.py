@@ -16,7 +16,9 @@ again leaves no partial file.
 
 from __future__ import annotations
 
+import json
 import os
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +36,7 @@ HEADER = struct.Struct("<4s6q")
 BLOCK_IDS = 1 << 22
 CACHED_WORDS = 800_000
 CACHED_WORD_CHARS = 64
+RUN_WORDS = 500
 DOCUMENTS = "range long, block long, key long, local_start long, n_tokens long, ids binary"
 
 
@@ -43,6 +46,7 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
@@ -50,6 +54,33 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("token files hold 16-bit ids; this vocabulary has more")
         self.cache: dict[str, bytes] = {}
+        tokens, suffix = self.tokenizer.get_vocab(), json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        self.closes = np.zeros(1 << 16, bool)  # ids that end a piece of text
+        if suffix and all(c + suffix in tokens for c in ByteLevel.alphabet()):
+            self.closes[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
+
+    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Words of letters are one piece of text, with closing marks two, so many can be encoded in one run.
+
+        No word has fewer pieces than that; a run with more of them than expected is encoded word by word."""
+        groups: tuple[list[str], ...] = ([], [], [])
+        for w in words:
+            body = w.rstrip(string.punctuation)
+            groups[1 + (len(body) < len(w)) if body.isalpha() else 0].append(w)
+        out, alone = {}, groups[0]
+        for pieces in (1, 2):
+            runs = [groups[pieces][i: i + RUN_WORDS] for i in range(0, len(groups[pieces]), RUN_WORDS)]
+            for run, coded in zip(runs, self.tokenizer.encode_batch_fast([" ".join(r) for r in runs], add_special_tokens=False)):
+                ids = np.array(coded.ids, "<u2")
+                ends = np.flatnonzero(self.closes[ids]) + 1
+                if len(ends) != pieces * len(run):
+                    alone += run
+                    continue
+                data, cuts = ids.tobytes(), [0, *(2 * ends[pieces - 1:: pieces]).tolist()]
+                out.update((w, data[a:b]) for w, a, b in zip(run, cuts, cuts[1:]))
+        coded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        out.update((w, np.array(c.ids, "<u2").tobytes()) for w, c in zip(alone, coded))
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [text.replace("\n", " ").split(" ") for text in texts]
@@ -57,8 +88,7 @@ class WordEncoder:
         new = [w for w in seen if w not in self.cache]
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache, new = {}, list(seen)
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.cache.update((w, np.array(c.ids, "<u2").tobytes()) for w, c in zip(new, coded))
+        self.cache.update(self.encode_words(new))
         out = [b"".join(map(self.cache.__getitem__, words)) for words in cut]
         for w in new:
             if len(w) > CACHED_WORD_CHARS:

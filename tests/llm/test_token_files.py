@@ -3,7 +3,7 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
-from shelfwise.llm.token_files import Block, pack_block, read_token_files, with_starts, write_token_files
+from shelfwise.llm.token_files import Block, WordEncoder, pack_block, read_token_files, with_starts, write_token_files
 
 ODD = ["", None, "Plain text, isn't it?\n\nYES 12", "a<|endoftext|>b  ", "x" * 700, "\x1c\x1d a\x85b c d e\t\r\n x", "日本語テキスト 🎉🎉 é ́a ΑΣ Σ",
        "".join(map(chr, range(1, 0x2000))), "same", "same"]
@@ -27,6 +27,15 @@ def test_files_hold_the_ids_of_all_documents_in_key_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_words_encoded_in_runs_keep_their_own_ids():
+    odd = ["", "\u0130stanbul", "\u0958\u0958", "e\u0301", "\u0301a", "it's", "it'", "...", "a</w>", "x<|endoftext|>", "\u65e5\u672c\u8a9e", "9a", "a9.", "\u03a3", "A\u03a3,"]
+    plain = [a + b + c for a in ("Tree", "\u00e9t\u00e9", "on", "ABC") for b in map(chr, range(97, 123)) for c in ("", ".", "$$$", "'", "</")]
+    coder, alone = WordEncoder(vocabulary()), Tokenizer.from_str(vocabulary())
+    for words in (plain, odd, plain + odd):
+        out = coder.encode_words(words)
+        assert {w: np.frombuffer(ids, "<u2").tolist() for w, ids in out.items()} == {w: alone.encode(w, add_special_tokens=False).ids for w in words}
+
+
 def test_index_finds_every_key_and_no_other():
     rng = np.random.default_rng(6)
     keys = np.unique(rng.integers(-(2**60), 2**60, 20_000))
