@@ -84,16 +84,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [text.replace("\n", " ").split(" ") for text in texts]
-        seen = set().union(*cut)
-        new = [w for w in seen if w not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, new = {}, list(seen)
-        self.cache.update(self.encode_words(new))
-        out = [b"".join(map(self.cache.__getitem__, words)) for words in cut]
-        for w in new:
-            if len(w) > CACHED_WORD_CHARS:
-                del self.cache[w]
-        return out
+        found = [list(map(self.cache.get, words)) for words in cut]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        coded = self.encode_words(list({words[i] for words, row in zip(cut, gaps) for i in row}))
+        for words, row, missing in zip(cut, found, gaps):
+            for i in missing:
+                row[i] = coded[words[i]]
+        if len(self.cache) + len(coded) > CACHED_WORDS:
+            self.cache.clear()
+        self.cache.update((w, ids) for w, ids in coded.items() if len(w) <= CACHED_WORD_CHARS)
+        return [b"".join(row) for row in found]
 
 
 @lru_cache(maxsize=2)
