@@ -36,11 +36,12 @@ def day_stamp(day) -> Column:
 
 
 def encode_target_messages(delta: DataFrame, batch_id: str, today, author: str,
-                           key_parts: Sequence[str] = ("type_id", "store_id", "product_id")) -> DataFrame:
+                           key_parts: Sequence[str] = ("type_id", "store_id", "product_id"),
+                           keep: Sequence[str] = ()) -> DataFrame:
     """Fixed-target layout: quantity truncated to a whole number, delete mark on an exact zero.
 
     ``delta`` needs ``type_id``, ``store_id``, ``product_id``, ``new_quantity`` and
-    ``over_capacity``.
+    ``over_capacity``. Columns named in ``keep``, such as the topic, stay beside the message.
     """
     is_delete = F.col("new_quantity") == 0
     value = F.to_json(
@@ -62,6 +63,7 @@ def encode_target_messages(delta: DataFrame, batch_id: str, today, author: str,
         message_key(key_parts).alias("key"),
         value.alias("value"),
         delete_headers(is_delete).alias("headers"),
+        *keep,
     )
 
 

@@ -1,9 +1,10 @@
 """Running sums in key order within groups that may be too large for one task.
 
 Rows are range-partitioned by (group, order), each task sorts its range and sums
-locally (the numbered ranges are checkpointed once), and a small table of per-range
-totals supplies each range's starting offset within its group. The result equals ``sum(value) over (partition by group
-order by order rows unbounded preceding)`` when ``order`` is unique within a group.
+batch by batch (the numbered ranges are checkpointed once), and a small table of
+per-range totals supplies each range's starting offset within its group. The result
+equals ``sum(value) over (partition by group order by order rows unbounded preceding)``
+when ``order`` is unique within a group and ``value`` has no nulls.
 """
 
 from __future__ import annotations
@@ -25,20 +26,26 @@ def range_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str
     """Add ``out`` = inclusive running sum of ``value`` by ``order`` within ``keys``
     (and ``total`` = the group's sum, when named)."""
     keys = list(keys)
-    n_parts = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = df.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col(order)).sortWithinPartitions(*keys, order)
+    # Without a fixed number the planner sizes the ranges by their data.
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *[F.col(k) for k in keys], F.col(order)).sortWithinPartitions(*keys, order)
     schema = T.StructType([*df.schema.fields, T.StructField("_part", T.IntegerType()),
                            T.StructField("_local", df.schema[value].dataType)])
     names = [f.name for f in schema.fields]
 
+    def key_of(pdf, row):
+        return [None if pd.isna(pdf[k].iloc[row]) else pdf[k].iloc[row] for k in keys]
+
     def local(batches):
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf["_part"] = np.int32(TaskContext.get().partitionId())
-        pdf["_local"] = pdf.groupby(keys, sort=False, dropna=False)[value].cumsum() if keys else pdf[value].cumsum()
-        yield pdf[names]
+        part, last, carried = np.int32(TaskContext.get().partitionId()), None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = pdf.groupby(keys, sort=False, dropna=False) if keys else None
+            sums = groups[value].cumsum() if keys else pdf[value].cumsum()
+            if key_of(pdf, 0) == last:  # the group began in an earlier batch
+                sums += carried * ((groups.ngroup() == 0) if keys else 1)
+            last, carried = key_of(pdf, -1), sums.iloc[-1]
+            yield pdf.assign(_part=part, _local=sums)[names]
 
     # Range ids come from task positions, so the numbered ranges are written once to
     # reliable storage: the sizes and the rows then always describe the same ranges,

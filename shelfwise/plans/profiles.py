@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import profile
 from shelfwise.operators.quantiles import exact_quantiles
-from shelfwise.operators.vocab import vocabulary
 from shelfwise.plans.common import table
 
 
@@ -160,39 +159,17 @@ def hub_movements(spark: SparkSession, root: str, as_of=dt.date(2024, 10, 15),
     )
 
 
-ADDON_CHUNK = 256
-
-
 def attach_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of receipts holding a base category that also hold an add-on category.
 
-    Each receipt is reduced to its set of categories. Every (receipt, base) row then
-    adds the receipt's membership of each vocabulary category to its base's counters,
-    so pair counts come from one partial aggregation instead of a self-join that
-    would emit every category pair of every receipt. A long category list is split
-    into chunks of ``ADDON_CHUNK`` counters; the chunks share one grouping of receipts.
+    Each receipt is reduced to its set of categories, whose few pairs are counted with
+    partial aggregation. A category paired with itself counts the receipts that hold it.
     """
     lines = table(spark, root, "lineitem").select("l_orderkey", "l_partkey")
     parts = table(spark, root, "part").select(F.col("p_partkey").alias("l_partkey"), F.col("p_type").alias("category"))
-    held = lines.join(parts, "l_partkey").select("l_orderkey", "category")
-    vocab = vocabulary(parts, "category")
-    sets = held.groupBy("l_orderkey").agg(F.collect_set("category").alias("cats"))
-    exploded = sets.select(F.explode("cats").alias("base"), "cats")
-    chunks = []
-    for start in range(0, len(vocab), ADDON_CHUNK):
-        chunk = vocab[start:start + ADDON_CHUNK]
-        per_base = exploded.groupBy("base").agg(
-            F.count(F.lit(1)).alias("base_receipts"),
-            *[F.count_if(F.array_contains("cats", F.lit(c))).alias(f"addon_{i}") for i, c in enumerate(chunk)],
-        )
-        chunks.append(per_base.select(
-            "base", "base_receipts",
-            F.explode(F.array(*[
-                F.struct(F.lit(c).alias("addon"), F.col(f"addon_{i}").alias("both")) for i, c in enumerate(chunk)
-            ])).alias("p"),
-        ).select("base", F.col("p.addon").alias("addon"), "base_receipts", F.col("p.both").alias("both")))
-    pairs = chunks[0]
-    for c in chunks[1:]:
-        pairs = pairs.unionByName(c)
-    kept = pairs.filter((F.col("base") != F.col("addon")) & (F.col("both") > 0))
-    return kept.select("base", "addon", "base_receipts", "both", (F.col("both") / F.col("base_receipts")).alias("rate"))
+    sets = lines.join(parts, "l_partkey").groupBy("l_orderkey").agg(F.collect_set("category").alias("cats"))
+    bases = sets.select(F.explode("cats").alias("base"), "cats")
+    pairs = bases.select("base", F.explode("cats").alias("addon")).groupBy("base", "addon").agg(F.count(F.lit(1)).alias("both"))
+    receipts = F.max(F.when(F.col("base") == F.col("addon"), F.col("both"))).over(Window.partitionBy("base"))
+    return (pairs.withColumn("base_receipts", receipts).filter(F.col("base") != F.col("addon"))
+            .select("base", "addon", "base_receipts", "both", (F.col("both") / F.col("base_receipts")).alias("rate")))

@@ -148,9 +148,7 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
     published.write.mode("overwrite").parquet(delta_path)
     published = spark.read.parquet(delta_path)
 
-    messages = encode_layout(published, batch_id, today, author).join(
-        published.select(F.col("msg_key").alias("key"), "topic"), "key"
-    )
+    messages = encode_layout(published, batch_id, today, author, keep=["topic"])
     write_outbox(messages, outbox or work_dir(spark, "outbox", source_key(root)), batch_id)
 
     report = reconcile_delivery(published, history, high_water_mark(history, old_before))

@@ -3,7 +3,7 @@
 Producers write a snapshot's data files first and then one manifest row naming it;
 the stream reads manifests, so a micro-batch only ever sees whole snapshots. For
 each announced snapshot, in order, the batch function diffs it against the current
-published state, applies the publish guard, writes the delta to the outbox under
+published state, applies the publish guard, writes the change set and its messages under
 the snapshot's batch id (a replay overwrites the same batch) and writes the new
 state as a new version. A refused snapshot changes nothing. The checkpoint records
 which manifests are done, so a restarted job continues with the next snapshot.
@@ -11,15 +11,32 @@ which manifests are done, so a restarted job continues with the next snapshot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import register as reg
+from shelfwise.operators.messages import encode_target_messages, write_outbox
 
-MANIFEST_SCHEMA = "seq int, batch_id string, path string"
+MANIFEST_SCHEMA = "seq int, batch_id string, day date, path string"
 DELTA_COLUMNS = ["type_id", "store_id", "product_id", "old_quantity", "new_quantity", "status"]
 
 
+@dataclass(frozen=True)
+class Publication:
+    """Folders of the published state, the change sets and the messages, and the tables that tag and route them."""
+
+    state: str
+    changes: str
+    outbox: str
+    registry: DataFrame
+    stores: DataFrame
+    author: str
+    threshold: float = reg.DEFAULT_THRESHOLD
+
+
 def state_versions(spark: SparkSession, state_path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -35,20 +52,25 @@ def state_versions(spark: SparkSession, state_path: str) -> list[int]:
     return sorted(out)
 
 
-def publish_snapshot(spark: SparkSession, snapshot: DataFrame, seq: int, batch_id: str, state_path: str,
-                     outbox_path: str, threshold: float = reg.DEFAULT_THRESHOLD) -> bool:
-    """Diff one whole snapshot against the newest state version older than ``seq``; publish if the guard passes."""
-    older = [v for v in state_versions(spark, state_path) if v < seq]
-    state = spark.read.parquet(f"{state_path}/seq={older[-1]}")
+def publish_snapshot(spark: SparkSession, to: Publication, manifest: Row) -> bool:
+    """Diff one whole snapshot against the newest state version before it; publish if the guard passes.
+
+    Changes of stores without a topic suffix are recorded but have no message."""
+    older = [v for v in state_versions(spark, to.state) if v < manifest.seq]
+    state = spark.read.parquet(f"{to.state}/seq={older[-1]}")
+    snapshot = spark.read.parquet(manifest.path)
     old = state.select(*reg.TARGET_KEYS, F.col("quantity").alias("old_quantity"), F.lit(True).alias("_o"))
     new = snapshot.select(*reg.TARGET_KEYS, F.col("quantity").alias("new_quantity"), F.lit(True).alias("_n"))
     both = old.join(new, list(reg.TARGET_KEYS), "full_outer")
-    verdict = reg.publish_verdict(both.select(*reg.TARGET_KEYS, "old_quantity", "new_quantity"), threshold).first()
+    verdict = reg.publish_verdict(both.select(*reg.TARGET_KEYS, "old_quantity", "new_quantity"), to.threshold).first()
     if not verdict["passed"]:
         return False
-    delta = reg.label_changes(both, ["quantity"], reg.TARGET_KEYS, threshold)
-    (delta.select(F.lit(seq).alias("seq"), *DELTA_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(outbox_path))
+    delta = reg.label_changes(both, ["quantity"], reg.TARGET_KEYS, to.threshold)
+    write_outbox(delta.select(F.lit(manifest.seq).alias("seq"), *DELTA_COLUMNS), to.changes, manifest.batch_id)
+    # Read back, so that messages and state follow from the very rows that were recorded.
+    delta = spark.read.parquet(to.changes).where(F.col("seq") == manifest.seq)
+    routed = reg.route_topics(reg.tag_over_capacity(delta, to.registry), to.stores)
+    write_outbox(encode_target_messages(routed, manifest.batch_id, manifest.day, to.author, keep=["topic"]), to.outbox, manifest.batch_id)
     # what the receiving register holds afterwards: delta keys take the new value, others keep the old
     changed = delta.select(*reg.TARGET_KEYS, F.col("new_quantity").alias("_new"))
     applied = (
@@ -57,14 +79,14 @@ def publish_snapshot(spark: SparkSession, snapshot: DataFrame, seq: int, batch_i
         .select(*reg.TARGET_KEYS, F.coalesce("_new", "quantity").alias("quantity"))
         .filter(F.col("quantity") != 0)
     )
-    applied.write.mode("overwrite").parquet(f"{state_path}/seq={seq}")
+    applied.write.mode("overwrite").parquet(f"{to.state}/seq={manifest.seq}")
     return True
 
 
-def snapshot_batch_function(spark: SparkSession, state_path: str, outbox_path: str):
+def snapshot_batch_function(spark: SparkSession, to: Publication):
     def process(manifests: DataFrame, epoch_id: int) -> None:
         for row in sorted(manifests.collect(), key=lambda r: r.seq):
-            publish_snapshot(spark, spark.read.parquet(row.path), row.seq, row.batch_id, state_path, outbox_path)
+            publish_snapshot(spark, to, row)
 
     return process
 
@@ -76,8 +98,7 @@ def seed_state(base: DataFrame, state_path: str) -> None:
     )
 
 
-def run_publish_stream(spark: SparkSession, manifest_folder: str, state_path: str, outbox_path: str,
-                       checkpoint: str, available_now: bool = True):
+def run_publish_stream(spark: SparkSession, manifest_folder: str, to: Publication, checkpoint: str, available_now: bool = True):
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
@@ -85,15 +106,15 @@ def run_publish_stream(spark: SparkSession, manifest_folder: str, state_path: st
         .json(manifest_folder)
     )
     writer = (
-        manifests.writeStream.foreachBatch(snapshot_batch_function(spark, state_path, outbox_path))
+        manifests.writeStream.foreachBatch(snapshot_batch_function(spark, to))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
 
 
-def announce_snapshot(spark: SparkSession, manifest_folder: str, seq: int, batch_id: str, path: str) -> None:
+def announce_snapshot(spark: SparkSession, manifest_folder: str, seq: int, batch_id: str, day: dt.date, path: str) -> None:
     """Commit a fully written snapshot by adding its manifest file."""
-    spark.createDataFrame([(seq, batch_id, path)], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
+    spark.createDataFrame([(seq, batch_id, day, path)], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{manifest_folder}/seq-{seq:06d}"
     )

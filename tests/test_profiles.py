@@ -24,9 +24,15 @@ def test_job_matches_reference_sql(spark, duck, root, job, sql):
     assert_same_rows(job(spark, root), duck, sql)
 
 
-def test_attach_rate_in_category_chunks_matches_reference_sql(spark, duck, root, monkeypatch):
-    monkeypatch.setattr(profiles, "ADDON_CHUNK", 7)
-    assert_same_rows(profiles.attach_rate(spark, root), duck, profiles_sql.ATTACH_RATE_SQL)
+def test_attach_rate_of_receipts_with_many_and_repeated_categories(spark, tmp_path):
+    names = [f"c{i}" for i in range(300)]
+    spark.createDataFrame([*enumerate(names), (900, None)], "p_partkey long, p_type string").write.parquet(str(tmp_path / "part.parquet"))
+    receipts = {1: range(300), 2: [0, 1, 1, 0], 3: [0], 4: [5, 900, 901], 5: []}
+    lines = [(order, part) for order, parts in receipts.items() for part in parts]
+    spark.createDataFrame(lines, "l_orderkey long, l_partkey long").write.parquet(str(tmp_path / "lineitem.parquet"))
+    out = {(r.base, r.addon): (r.base_receipts, r.both, r.rate) for r in profiles.attach_rate(spark, str(tmp_path)).collect()}
+    assert len(out) == 300 * 299
+    assert out["c0", "c1"] == (3, 2, 2 / 3) and out["c1", "c0"] == (2, 2, 1.0) and out["c5", "c0"] == (2, 1, 0.5)
 
 
 def test_bounded_broadcast_hints_only_small_sides(spark):
