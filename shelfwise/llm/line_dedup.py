@@ -1,9 +1,13 @@
 """Repeated and nearly repeated lines, by a segment-partition edit join. DataFrame functions only.
 
-One edit leaves one of two segments whole, and the same holds again within the segment that it hits. So two
-lines that are one edit apart agree in all but one of PARTS parts: the text before that part and the text after
-it. Each line is indexed by what is left when a part is taken out, and looks up the same for lines of its own
-length and of one character less. Lines that meet are compared by a banded edit distance.
+Two lines of 40 or more characters are nearly equal at up to four edits, shorter ones at up to three or two
+(EDITS; the shorter line counts). A line is cut into one segment more than it may have edits, half of them
+counted from its start and half from its end. Then one segment is whole in both lines and has no more edits
+between it and its end of the line than there are segments, so that it is displaced by no more than these. A
+line is indexed by windows of each segment, one for each such displacement. Where the cuts lie depends on the
+line's length, rounded down; a line just over such a step is also cut as those below it. Lines that meet are
+compared by a banded edit distance; one nearly equal line that stays ahead of a line is enough, so large groups
+make no pairs.
 
 A line is known by the smallest key of the documents that hold it. Its copies elsewhere go, and so do later
 ones in the same document. Of two nearly equal lines the one known from the smaller key stays; from the same
@@ -14,29 +18,52 @@ the other columns of the row that comes first in their order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.session import checkpoint_dir
 
-MAX_EDITS = 1
-PARTS = 2 * (MAX_EDITS + 1)
 MIN_CHARS = 20
+EDITS = {40: 4, 32: 3, MIN_CHARS: 2}  # by least length; each length is one that step() leaves as it is
+MAX_EDITS = max(EDITS.values())
 
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def outer_keys(line: Column, shorter: int) -> list[Column]:
-    """Hashes of a line without each of its parts, cut as for a line that is ``shorter`` characters shorter."""
-    length = F.length(line) - shorter
-    keys = []
-    for part in range(PARTS):
-        start, end = (F.floor(length * p / PARTS).cast("int") for p in (part, part + 1))
-        after = F.substring(line, end + shorter + 1, length - end)
-        keys.append(F.xxhash64(F.substring(line, F.lit(1), start), after, F.lit(part), length))
-    return keys
+def by_length(length: Column, value: Callable[[int], Column]) -> Column:
+    """``value`` of the number of edits that a line of ``length`` characters may have."""
+    first, *others = EDITS.items()
+    chosen = F.when(length >= first[0], value(first[1]))
+    for least, edits in others:
+        chosen = chosen.when(length >= least, value(edits))
+    return chosen
+
+
+def step(length: Column) -> Column:
+    """``length`` rounded down to three binary digits."""
+    unit = F.pow(F.lit(2), F.length(F.bin(length)) - 3).cast("int")
+    return length - length % unit
+
+
+def windows(line: Column, base: Column, edits: int) -> Column:
+    """Hashes of the windows of a line's segments, cut as for lines of ``base`` characters or a little more."""
+    size, keys = (base / (edits + 1)).cast("int"), []
+    for part in range(edits + 1):
+        before = min(part, edits - part)
+        for moved in range(before + 1):
+            start = size * before + moved + 1 if part == before else -(size * (before + 1) + moved - before)
+            keys.append(F.xxhash64(F.substring(line, start, size - before), F.lit(part), base))
+    return F.array(*keys)
+
+
+def line_keys(line: Column) -> Column:
+    length = F.length(line)
+    bases = F.array_distinct(F.array(step(length), step(F.greatest(length - by_length(length, F.lit), F.lit(MIN_CHARS)))))
+    return F.flatten(F.transform(bases, lambda base: by_length(base, lambda edits: windows(line, base, edits))))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -45,27 +72,23 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     others = [c for c in docs.columns if c not in (key, text, "n_lines", "n_removed")]
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     each = texts.select("_key", F.explode(F.array_distinct(lines_of(F.col("_text")))).alias("line")).where(F.length("line") >= MIN_CHARS)
-    # Lines travel as hashes; their text stays behind.
-    pieces = F.array(*outer_keys(F.col("line"), 0), *outer_keys(F.col("line"), 1))
-    known = each.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), pieces.alias("pieces")).agg(F.min("_key").alias("_key")).checkpoint()
-    piece = known.select("_key", "h", F.posexplode("pieces").alias("place", "piece"))
-    piece = piece.select("_key", "h", "piece", (F.col("place") >= PARTS).cast("int").alias("shorter"))
+    # Lines travel as hashes; only those that share a window with another one are fetched as text.
+    known = (each.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), line_keys(F.col("line")).alias("pieces"))
+             .agg(F.min("_key").alias("_key")).checkpoint())
+    piece = known.select("_key", "h", F.explode("pieces").alias("piece"))
     # Conditions on both sides at once leave the two sides alike, so that they are dealt out only once.
     a, b = piece.alias("a"), piece.alias("b")
-    own, one_own = F.col("a.shorter") + F.col("b.shorter") == 0, F.col("a.shorter") < F.col("b.shorter")
-    meet = (F.col("a.piece") == F.col("b.piece")) & (F.col("a.h") != F.col("b.h")) & (one_own | own & (F.col("a.h") < F.col("b.h")))
-    met = a.join(b, meet).select(F.col("a._key").alias("key_a"), F.col("a.h").alias("a"), F.col("b._key").alias("key_b"), F.col("b.h").alias("b")).distinct()
+    met = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.h") != F.col("b.h")), "left_semi").checkpoint()
 
-    ends = met.select(F.col("key_a").alias("_key"), F.col("a").alias("h")).union(met.select("key_b", "b"))
-    wanted = ends.groupBy("_key").agg(F.collect_set("h").alias("wanted"))
+    wanted = met.groupBy("_key").agg(F.collect_set("h").alias("wanted"))
     found = (texts.join(wanted, "_key").select("_key", "wanted", F.explode_outer(F.array_distinct(lines_of(F.col("_text")))).alias("line"))
              .where(F.array_contains("wanted", F.xxhash64("line"))).select("_key", F.xxhash64("line").alias("h"), "line").distinct())
-    line_a = found.select(F.col("_key").alias("key_a"), F.col("h").alias("a"), F.col("line").alias("line_a"))
-    line_b = found.select(F.col("_key").alias("key_b"), F.col("h").alias("b"), F.col("line").alias("line_b"))
-    near = met.join(line_a, ["key_a", "a"]).join(line_b, ["key_b", "b"]).where(F.levenshtein("line_a", "line_b", MAX_EDITS) >= 0)
-    order_a, order_b = (F.struct(F.col(f"key_{x}").alias("k"), (-F.length(f"line_{x}")).alias("n"), F.col(f"line_{x}").alias("line")) for x in "ab")
-    goes = [F.when(order_a > order_b, F.col(x)).otherwise(F.col(y)) for x, y in (("key_a", "key_b"), ("a", "b"))]
-    later = near.select(goes[0].alias("_key"), goes[1].alias("h")).distinct()
+    placed = met.join(found, ["_key", "h"]).select("piece", "_key", "h", F.length("line").alias("n"), "line").checkpoint()
+    a, b = placed.alias("a"), placed.alias("b")
+    order_a, order_b = (F.struct(F.col(f"{x}._key").alias("k"), (-F.col(f"{x}.n")).alias("n"), F.col(f"{x}.line").alias("line")) for x in "ab")
+    near = (F.abs(F.col("a.n") - F.col("b.n")) <= MAX_EDITS) & F.levenshtein("a.line", "b.line", MAX_EDITS).between(
+        0, by_length(F.least("a.n", "b.n"), F.lit))
+    later = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (order_b < order_a) & near, "left_semi").select("_key", "h").distinct().checkpoint()
 
     kept = known.select("_key", "h").join(later, ["_key", "h"], "left_anti").groupBy("_key").agg(F.collect_set("h").alias("kept"))
     lines = lines_of(F.col("_text"))

@@ -1,6 +1,6 @@
 import numpy as np
 
-from shelfwise.llm.line_dedup import MAX_EDITS, MIN_CHARS, drop_repeated_lines
+from shelfwise.llm.line_dedup import EDITS, MIN_CHARS, drop_repeated_lines
 
 
 def edits(a, b):
@@ -12,6 +12,11 @@ def edits(a, b):
     return row[-1]
 
 
+def nearly_equal(a, b):
+    allowed = next(n for least, n in EDITS.items() if min(len(a), len(b)) >= least)
+    return abs(len(a) - len(b)) <= allowed and edits(a, b) <= allowed
+
+
 def brute_force(rows):
     home = {}
     for key, text in rows:
@@ -19,7 +24,7 @@ def brute_force(rows):
             if len(line) >= MIN_CHARS:
                 home[line] = min(home.get(line, key), key)
     rank = {line: (key, -len(line), line) for line, key in home.items()}
-    kept = {a for a in home if not any(rank[b] < rank[a] and abs(len(a) - len(b)) <= MAX_EDITS and edits(a, b) <= MAX_EDITS for b in home)}
+    kept = {a for a in home if not any(rank[b] < rank[a] and nearly_equal(a, b) for b in home)}
     out = {}
     for key, text in rows:
         seen, lines = set(), []
@@ -47,6 +52,22 @@ def test_kept_lines_equal_brute_force(spark):
     assert all(r.n_lines - r.n_removed == (0 if r.text is None else len(r.text.split("\n"))) or r.text == "" for r in out)
 
 
+def test_lines_several_edits_apart(spark):
+    """Made-up lines, each with one copy of one to six edits, at all lengths around which the cuts change."""
+    rng = np.random.default_rng(12)
+    rows = []
+    for i, length in enumerate([*range(20, 50), *range(60, 68), *range(94, 101), 130, 300] * 12):
+        line = copy = "".join(rng.choice(list("abcdefghijklé "), length))
+        for _ in range(rng.integers(1, 7)):
+            at, kind = int(rng.integers(len(copy))), int(rng.integers(3))
+            copy = copy[:at] + ["", "X", "Y" + copy[at]][kind] + copy[at + 1:]
+        rows += [(i, line), (10_000 + i, copy)]
+    first = dict(rows)
+    expected = {k: "" if k >= 10_000 and len(t) >= MIN_CHARS and nearly_equal(first[k - 10_000], t) else t for k, t in rows}
+    assert {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == expected
+    assert sum(not t for t in expected.values()) > 200
+
+
 def test_rows_without_key_repeated_rows_and_empty_table(spark):
     line = "a line that is long enough"
     docs = spark.createDataFrame([(None, line), (3, line), (3, line), (4, line + "!")], "doc_id long, text string")
