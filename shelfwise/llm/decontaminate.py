@@ -1,7 +1,7 @@
 """Documents that hold benchmark passages, found by SimHash over windows of the items' own sizes.
 
 For every size in words that a benchmark item has, a document's windows of that size get a SimHash of
-their shingles. A multi-index finds all items whose fingerprint is within RADIUS bits: cut into BLOCKS
+their shingles; a document shorter than that is one window. A multi-index finds all items whose fingerprint is within RADIUS bits: cut into BLOCKS
 parts, two such fingerprints differ by at most RADIUS // BLOCKS bits in one part, and those variants are
 looked up. Candidates are confirmed by the exact weighted similarity of their shingles (each counts as
 often as it occurs). Windows that share too few shingles with any item of their size to reach the
@@ -71,16 +71,19 @@ class ItemIndex:
         low, high = (np.searchsorted(self.shingles, shingles[hits], side) for side in ("left", "right"))
         at = np.repeat(hits, high - low)
         sizes = self.sizes[np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low) + np.arange(len(at))] if len(at) else at
-        out = []
+        out, whole = [], []
         for size in np.unique(sizes).tolist():
             places = at[sizes == size]
-            if size > len(shingles) or len(places) < SIMILARITY * size:
+            if len(places) < SIMILARITY * size:
+                continue
+            if size > len(shingles):
+                whole = [(0, len(shingles))]
                 continue
             starts = np.unique((places[:, None] - np.arange(size)).ravel())
             starts = starts[(starts >= 0) & (starts <= len(shingles) - size)]
             inside = np.searchsorted(places, starts + size) - np.searchsorted(places, starts)
             out += [(s, size) for s in starts[inside >= SIMILARITY * size - 1e-9].tolist()]
-        return out
+        return out + whole
 
     def near(self, bits: np.ndarray) -> set[int]:
         """Items with a fingerprint within RADIUS of one window's."""

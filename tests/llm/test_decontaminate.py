@@ -24,8 +24,9 @@ def test_found_items_equal_brute_force(spark):
             passage = passage[2:]
         at = int(rng.integers(0, len(text) + 1))
         texts.append(text[:at] + (passage if i % 4 else passage[: len(passage) // 2]) + text[at:])
+    texts += [item[:-cut] for item in items for cut in (1, 2)]
     expected = {(d, k) for d, text in enumerate(texts) for k, item in enumerate(items)
-                if any(weighted_similarity(text[s: s + len(item)], item) >= 0.8 for s in range(len(text) - len(item) + 1))}
+                if any(weighted_similarity(text[s: s + len(item)], item) >= 0.8 for s in range(max(1, len(text) - len(item) + 1)))}
     docs = spark.createDataFrame([(i, " ".join(t).upper(), 0) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, x.item_id) for r in with_leaks(docs, benchmark).collect() for x in r.leaks}
