@@ -21,6 +21,8 @@ from shelfwise.llm.quality import fit_quality, quality_score
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import read_table
 
+NEAR_COPY_PERCENT = 80  # of the union of two documents' shingles
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality network accepts."""
@@ -36,7 +38,7 @@ def drop_known_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id != component").select("doc_id").distinct()
+    copies = near_duplicates(docs, percent=NEAR_COPY_PERCENT).where("doc_id != component").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -3,8 +3,8 @@
 A signature holds SYMBOLS MinHash values cut to 16 bits. Two texts are candidates when at most
 MAX_MISMATCHES symbols differ: the signature is split into CHUNKS parts, one of which then has at
 most MAX_MISMATCHES // CHUNKS differing symbols, so keys that leave out every such choice of symbols
-meet for all those pairs. A pair at the least similarity exceeds MAX_MISMATCHES with a chance of about
-1 in 10,000.
+meet for all those pairs. A pair that shares 80 percent exceeds MAX_MISMATCHES with a chance of about
+1 in 7,000, one that shares 85 percent with about 1 in 290,000.
 
 Each set also has PARITY_BITS bits: every shingle turns over one of them. Two sets differ in at least as many
 shingles as these bits, which rules out most candidates that are too different and never a similar pair. The
@@ -28,8 +28,8 @@ from shelfwise.llm.wordhash import distinct_per_text, mix, shingle_hashes, text_
 from shelfwise.session import checkpoint_dir
 
 SYMBOLS = 32
-MAX_MISMATCHES = 13
-CHUNKS = 7
+MAX_MISMATCHES = 15
+CHUNKS = 8
 LEADER_ROUNDS = 2
 PARITY_BITS = 512
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64) | np.uint64(1)

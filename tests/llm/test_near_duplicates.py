@@ -3,6 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import drop_near_copies
 from shelfwise.llm.near_duplicates import connected_components, near_duplicates, parities, shingle_sets
 from shelfwise.session import checkpoint_dir
 
@@ -47,6 +48,13 @@ def test_groups_equal_brute_force(spark):
     assert out == brute_force(rows)
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(100)]
+    copies = [" ".join("x" if i in changed else w for i, w in enumerate(words)) for changed in ((), (30, 60), (20, 50, 80))]
+    docs = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
 def test_empty_table_and_missing_keys(spark):
     docs = spark.createDataFrame([(None, "a b c"), (1, "a b c"), (2, "a b c")], "doc_id long, text string")
     assert {(r.doc_id, r.component) for r in near_duplicates(docs).collect()} == {(None, None), (1, 1), (2, 1)}
