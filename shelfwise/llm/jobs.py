@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import bpe_round_trip, read_vocabulary
+from shelfwise.llm.centroids import centroid_clusters
 from shelfwise.llm.decontaminate import with_leaks
+from shelfwise.llm.divergence import source_divergence
 from shelfwise.llm.fingerprints import compare_with_edits
 from shelfwise.llm.langid import MIN_MARGIN, learn_dictionaries, predict_language
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.quality import fit_quality, quality_score
 from shelfwise.llm.repeats import remove_repeats
 from shelfwise.llm.token_files import read_token_files, with_starts, write_token_files
@@ -23,6 +26,7 @@ from shelfwise.sources.tables import read_table
 
 ACCEPTED_QUALITY = 0.7
 END_ID = 2  # closes every document in token files
+PACKED_END_ID = 1  # closes every document in packed sequences
 SITE_RULES = (
     UrlRule("allow", "com", "/"),
     UrlRule("block", "example.com", "/en/"),
@@ -110,3 +114,21 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    packed = pack_documents(read_table(spark, root, "documents"), read_vocabulary(), PACKED_END_ID)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """How differently the sources of each language use its words, pair by pair and word by word."""
+    return source_divergence(read_table(spark, root, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every usable embedding, with a digest of the cluster's centroid."""
+    found = centroid_clusters(read_table(spark, root, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",").cast("binary"), 256).alias("centroid_sha256"))
