@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ from shelfwise.llm.wordhash import text_slices
 CAPACITY = 2048
 MAX_GAP = CAPACITY // 32
 ID_BYTES = 4
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
 CACHED_WORD_CHARS = 64
 RUN_WORDS = 500
 PIECES = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -58,26 +59,32 @@ class SpacedEncoder:
         tokens = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(tokens.values()) + 1, bool)  # ids that begin with a space
         self.opens[[i for token, i in tokens.items() if token.startswith(space)]] = True
+        self.marks = dict(zip(string.punctuation, self.encode_whole(list(string.punctuation))))
         self.cache: dict[str, bytes] = {}
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(c.ids, "<u4").tobytes() for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words that each follow a space, many in one run; each word has one id that begins with its space."""
-        out = {}
-        for at in range(0, len(words), RUN_WORDS):
-            run = words[at: at + RUN_WORDS]
+        """Ids of words that each follow a space, many in one run; each word has one id that begins with its space.
+
+        A mark after letters has an id of its own, so such words are put together from both."""
+        marked = {w: w[:-1] for w in words if w[-1] in self.marks and w[:-1].isalpha()}
+        out, alone = {}, [w for w in {marked.get(w, w) for w in words} if w not in self.cache]
+        for at in range(0, len(alone), RUN_WORDS):
+            run = alone[at: at + RUN_WORDS]
             data = self.encode_whole(["".join(" " + w for w in run)])[0]
             cuts = [*(ID_BYTES * np.flatnonzero(self.opens[np.frombuffer(data, "<u4")])).tolist(), len(data)]
             out.update((w, data[a:b]) for w, a, b in zip(run, cuts[:-1], cuts[1:], strict=True))
+        out.update((w, (out.get(stem) or self.cache[stem]) + self.marks[w[-1]]) for w, stem in marked.items())
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         first, words = zip(*map(self.split, texts))
-        new = list(set().union(*words) - self.cache.keys())
+        seen = set().union(*words)
+        new = [w for w in seen if w not in self.cache]
         if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache, new = {}, list(set().union(*words))
+            self.cache, new = {}, list(seen)
         self.cache.update(self.encode_words(new))
         find = self.cache.__getitem__
         out = [start + b"".join(map(find, rest)) for start, rest in zip(self.encode_whole(list(first)), words)]
