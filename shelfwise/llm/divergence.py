@@ -31,6 +31,7 @@ BILLION = 1_000_000_000
 PIECE_BYTES = 1 << 20
 HELD_TERMS = 400_000  # counted terms that a task holds before it passes them on
 CELLS = 1 << 20  # of count pairs compared at a time
+COMPARED_TERMS = 1 << 15  # about so many terms of a language are compared in one group
 COUNTED = "lang string, source string, term string, n long, docs long"
 COMPARED = "lang string, source string, item string, value long"
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
@@ -127,8 +128,8 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS) -> DataFrame:
     counts = uses.groupBy("lang", word, "source", "n").agg(F.bit_or(bit).alias("bits"))
     whole = terms.groupBy("lang", word).agg(F.bit_or(bit).alias("bits")).join(groups.select("lang", "source"), "lang")
     sets = counts.unionByName(whole.withColumn("n", F.lit(0).cast("long"))).join(groups, ["lang", "source"])
-    # The high bits of a number tell the task that gave it, so a task's terms are compared together.
-    compared = (sets.select("lang", F.shiftright("word", 27).alias("part"), "word", "source", "n", share(F.col("n"), F.col("size"), F.col("terms")).alias("p"), "bits")
+    part = F.pmod(F.xxhash64("word"), F.ceil(F.col("terms") / COMPARED_TERMS)).alias("part")
+    compared = (sets.select("lang", part, "word", "source", "n", share(F.col("n"), F.col("size"), F.col("terms")).alias("p"), "bits")
                 .groupBy("lang", "part").applyInArrow(compare_sets, COMPARED).groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
     others = groups.select("lang", F.col("source").alias("item"))
     pairs = (groups.select("lang", "source").join(others, "lang").where("source != item").join(compared, ["lang", "source", "item"], "left")
