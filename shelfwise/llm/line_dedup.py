@@ -4,10 +4,10 @@ Two lines of 40 or more characters are nearly equal at up to four edits, shorter
 (EDITS; the shorter line counts). A line is cut into one segment more than it may have edits, half of them
 counted from its start and half from its end. Then one segment is whole in both lines and has no more edits
 between it and its end of the line than there are segments, so that it is displaced by no more than these. A
-line is indexed by windows of each segment, one for each such displacement. Where the cuts lie depends on the
-line's length, rounded down; a line just over such a step is also cut as those below it. Lines that meet are
-compared by a banded edit distance; one nearly equal line that stays ahead of a line is enough, so large groups
-make no pairs.
+line is indexed by windows of each segment, one for each such displacement. Where the windows lie depends on the
+line's length class (CLASSES); a line just over a class's least length is also cut as those below it. Lines that
+meet are compared by their lengths, then by the parity of their words, and if both leave room by a banded edit
+distance. One nearly equal line that stays ahead of a line is enough, so large groups make no pairs.
 
 A line is known by the smallest key of the documents that hold it. Its copies elsewhere go, and so do later
 ones in the same document. Of two nearly equal lines the one known from the smaller key stays; from the same
@@ -19,15 +19,18 @@ the other columns of the row that comes first in their order.
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_dir
+from shelfwise.session import work_dir
 
 MIN_CHARS = 20
 EDITS = {40: 4, 32: 3, MIN_CHARS: 2}  # by least length; each length is one that step() leaves as it is
 MAX_EDITS = max(EDITS.values())
+CLASSES = (320, 160, 80, 60, 40, 32, 26, MIN_CHARS)  # least lengths; windows lie alike in all lines of a class
+FILTER_BITS = 1 << 25
 
 
 def lines_of(text: Column) -> Column:
@@ -43,58 +46,94 @@ def by_length(length: Column, value: Callable[[int], Column]) -> Column:
     return chosen
 
 
-def step(length: Column) -> Column:
-    """``length`` rounded down to three binary digits."""
-    unit = F.pow(F.lit(2), F.length(F.bin(length)) - 3).cast("int")
-    return length - length % unit
-
-
-def windows(line: Column, base: Column, edits: int) -> Column:
-    """Hashes of the windows of a line's segments, cut as for lines of ``base`` characters or a little more."""
-    size, keys = (base / (edits + 1)).cast("int"), []
+def windows(line: Column, base: int) -> list[Column]:
+    """Hashes of the windows of a line's segments, cut as for lines of at least ``base`` characters."""
+    edits = next(n for least, n in EDITS.items() if base >= least)
+    size, keys = base // (edits + 1), []
     for part in range(edits + 1):
         before = min(part, edits - part)
         for moved in range(before + 1):
             start = size * before + moved + 1 if part == before else -(size * (before + 1) + moved - before)
-            keys.append(F.xxhash64(F.substring(line, start, size - before), F.lit(part), base))
-    return F.array(*keys)
+            keys.append(F.xxhash64(F.substring(line, start, size - before), F.lit(part), F.lit(base)))
+    return keys
 
 
 def line_keys(line: Column) -> Column:
-    length = F.length(line)
-    bases = F.array_distinct(F.array(step(length), step(F.greatest(length - by_length(length, F.lit), F.lit(MIN_CHARS)))))
-    return F.flatten(F.transform(bases, lambda base: by_length(base, lambda edits: windows(line, base, edits))))
+    """Windows of the line's own length class and, if it is just over its least length, also those of the class below."""
+    length, own, also = F.length(line), None, F.array().cast("array<bigint>")
+    for base, below in zip(CLASSES, (*CLASSES[1:], None)):
+        keys = F.array(*windows(line, base))
+        own = F.when(length >= base, keys) if own is None else own.when(length >= base, keys)
+        if below:
+            also = F.when(length.between(base, base + MAX_EDITS - 1), F.array(*windows(line, below))).otherwise(also)
+    return F.when(F.size(also) > 0, F.concat(own, also)).otherwise(own)
+
+
+def words_parity(line: Column) -> Column:
+    """64 bits, each telling whether an odd number of the line's words falls on it. An edit changes three of them at most."""
+    places = F.transform(F.split(line, " "), lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(w), F.lit(64))))
+    return F.aggregate(places, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+
+def may_hold(values: DataFrame, name: str) -> Callable[[Column], Column]:
+    """A test for the values of a column that may say yes wrongly, but never no.
+
+    It is a bitmap of at most FILTER_BITS bits, so its size doesn't grow with the data. Rows that fail it needn't
+    be dealt out for a join."""
+
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(FILTER_BITS)) + 1
+
+    bits = values.groupBy(F.bitmap_bucket_number(place(F.col(name))).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(F.col(name)))).alias("bits"))
+    parts = bits.agg(F.map_from_entries(F.collect_list(F.struct("part", "bits")))).scalar()
+
+    def test(value: Column) -> Column:
+        at = F.bitmap_bit_position(place(value))
+        byte = F.conv(F.hex(F.substring(F.element_at(parts, F.bitmap_bucket_number(place(value))), F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+        return F.coalesce(F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1, F.lit(False))
+
+    return test
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the repeated lines of ``text``, and ``n_lines`` and ``n_removed`` (replaced if present)."""
-    checkpoint_dir(docs.sparkSession)
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "lines", uuid4().hex)
     others = [c for c in docs.columns if c not in (key, text, "n_lines", "n_removed")]
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    each = texts.select("_key", F.explode(F.array_distinct(lines_of(F.col("_text")))).alias("line")).where(F.length("line") >= MIN_CHARS)
-    # Lines travel as hashes; only those that share a window with another one are fetched as text.
-    known = (each.groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), line_keys(F.col("line")).alias("pieces"))
-             .agg(F.min("_key").alias("_key")).checkpoint())
-    piece = known.select("_key", "h", F.explode("pieces").alias("piece"))
+
+    def lines(some: DataFrame) -> DataFrame:
+        return some.select("_key", F.explode(F.array_distinct(lines_of(F.col("_text")))).alias("line")).where(F.length("line") >= MIN_CHARS)
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    # Lines travel as hashes and numbers; only those that share a window with another one are fetched as text.
+    known = (lines(texts).groupBy(F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("h2"), line_keys(F.col("line")).alias("pieces"))
+             .agg(F.min("_key").alias("_key")).select("_key", "h", "pieces", F.monotonically_increasing_id().alias("id")))
+    known = written(known, "known")
+    piece = known.select("id", F.explode("pieces").alias("piece"))
     # Conditions on both sides at once leave the two sides alike, so that they are dealt out only once.
     a, b = piece.alias("a"), piece.alias("b")
-    met = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.h") != F.col("b.h")), "left_semi").checkpoint()
+    met = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.id") != F.col("b.id")), "left_semi"), "met")
 
-    wanted = met.groupBy("_key").agg(F.collect_set("h").alias("wanted"))
-    found = (texts.join(wanted, "_key").select("_key", "wanted", F.explode_outer(F.array_distinct(lines_of(F.col("_text")))).alias("line"))
-             .where(F.array_contains("wanted", F.xxhash64("line"))).select("_key", F.xxhash64("line").alias("h"), "line").distinct())
-    placed = met.join(found, ["_key", "h"]).select("piece", "_key", "h", F.length("line").alias("n"), "line").checkpoint()
+    wanted = written(known.select("id", "_key", "h").join(met.select("id").distinct(), "id", "left_semi"), "wanted")
+    in_text, in_lines = may_hold(wanted, "_key"), may_hold(wanted, "h")
+    found = (lines(texts.where(in_text(F.col("_key")))).withColumn("h", F.xxhash64("line")).where(in_lines(F.col("h")))
+             .join(wanted, ["_key", "h"]).select("id", "_key", "h", "line", F.length("line").alias("n"), words_parity(F.col("line")).alias("parity")).distinct())
+    placed = written(met.join(found, "id"), "placed")
     a, b = placed.alias("a"), placed.alias("b")
     order_a, order_b = (F.struct(F.col(f"{x}._key").alias("k"), (-F.col(f"{x}.n")).alias("n"), F.col(f"{x}.line").alias("line")) for x in "ab")
-    near = (F.abs(F.col("a.n") - F.col("b.n")) <= MAX_EDITS) & F.levenshtein("a.line", "b.line", MAX_EDITS).between(
-        0, by_length(F.least("a.n", "b.n"), F.lit))
-    later = a.join(b, (F.col("a.piece") == F.col("b.piece")) & (order_b < order_a) & near, "left_semi").select("_key", "h").distinct().checkpoint()
+    near = ((F.abs(F.col("a.n") - F.col("b.n")) <= MAX_EDITS) & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= 3 * MAX_EDITS)
+            & F.levenshtein("a.line", "b.line", MAX_EDITS).between(0, by_length(F.least("a.n", "b.n"), F.lit)))
+    later = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("b._key") <= F.col("a._key")) & near & (order_b < order_a), "left_semi")
+                    .select("_key", "h").distinct(), "later")
 
     kept = known.select("_key", "h").join(later, ["_key", "h"], "left_anti").groupBy("_key").agg(F.collect_set("h").alias("kept"))
-    lines = lines_of(F.col("_text"))
+    all_lines = lines_of(F.col("_text"))
     stays = F.filter("lines", lambda line, i: (F.length(line) < MIN_CHARS) | (
         F.array_contains("kept", F.element_at("hashes", i + 1)) & (F.array_position("hashes", F.element_at("hashes", i + 1)) == i + 1)))
-    cleaned = (texts.join(kept, "_key", "left").withColumns({"lines": lines, "hashes": F.transform(lines, lambda line: F.xxhash64(line)),
+    cleaned = (texts.join(kept, "_key", "left").withColumns({"lines": all_lines, "hashes": F.transform(all_lines, lambda line: F.xxhash64(line)),
                                                              "kept": F.coalesce("kept", F.array().cast("array<bigint>"))})
                .select("_key", "_text", F.size("lines").alias("n"), stays.alias("stays")))
     if others:  # joined where the texts already lie, so that only the small columns move

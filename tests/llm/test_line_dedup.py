@@ -1,6 +1,6 @@
 import numpy as np
 
-from shelfwise.llm.line_dedup import EDITS, MIN_CHARS, drop_repeated_lines
+from shelfwise.llm.line_dedup import CLASSES, EDITS, MIN_CHARS, drop_repeated_lines
 
 
 def edits(a, b):
@@ -56,7 +56,7 @@ def test_lines_several_edits_apart(spark):
     """Made-up lines, each with one copy of one to six edits, at all lengths around which the cuts change."""
     rng = np.random.default_rng(12)
     rows = []
-    for i, length in enumerate([*range(20, 50), *range(60, 68), *range(94, 101), 130, 300] * 12):
+    for i, length in enumerate([n for least in CLASSES for n in range(max(MIN_CHARS, least - 4), least + 5)] * 9):
         line = copy = "".join(rng.choice(list("abcdefghijklé "), length))
         for _ in range(rng.integers(1, 7)):
             at, kind = int(rng.integers(len(copy))), int(rng.integers(3))
@@ -73,3 +73,15 @@ def test_rows_without_key_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(None, line), (3, line), (3, line), (4, line + "!")], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.text) for r in drop_repeated_lines(docs).collect()) == [("3", line), ("3", line), ("4", ""), ("None", line)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_many_lines_with_one_beginning(spark):
+    """Made-up lines that share their first 60 characters and their last 30, some of them one edit from another."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(3000):
+        middle = " ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(12))
+        rows.append((i, "the same licence header stands at the start of all lines of " + middle + " and the same words close them"))
+    rows += [(10_000 + i, rows[i][1].replace("licence", "license")) for i in range(0, 3000, 100)]
+    out = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {k: "" if k >= 10_000 else t for k, t in rows}
