@@ -6,8 +6,8 @@ counted from its start and half from its end. Then one segment is whole in both
 between it and its end of the line than there are segments, so that it is displaced by no more than these. A
 line is indexed by windows of each segment, one for each such displacement. Where the windows lie depends on the
 line's length class (CLASSES); a line just over a class's least length is also cut as those below it. Lines that
-meet are compared by their lengths, then by the parity of their words, and if both leave room by a banded edit
-distance. One nearly equal line that stays ahead of a line is enough, so large groups make no pairs.
+meet are compared by their lengths, then by how often common letters occur, and if both leave room by a banded
+edit distance. One nearly equal line that stays ahead of a line is enough, so large groups make no pairs.
 
 A line is known by the smallest key of the documents that hold it. Its copies elsewhere go, and so do later
 ones in the same document. Of two nearly equal lines the one known from the smaller key stays; from the same
@@ -30,6 +30,7 @@ MIN_CHARS = 20
 EDITS = {40: 4, 32: 3, MIN_CHARS: 2}  # by least length; each length is one that step() leaves as it is
 MAX_EDITS = max(EDITS.values())
 CLASSES = (320, 160, 80, 60, 40, 32, 26, MIN_CHARS)  # least lengths; windows lie alike in all lines of a class
+COUNTED = "etaonihsrldu"
 FILTER_BITS = 1 << 25
 
 
@@ -69,10 +70,17 @@ def line_keys(line: Column) -> Column:
     return F.when(F.size(also) > 0, F.concat(own, also)).otherwise(own)
 
 
-def words_parity(line: Column) -> Column:
-    """64 bits, each telling whether an odd number of the line's words falls on it. An edit changes three of them at most."""
-    places = F.transform(F.split(line, " "), lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(w), F.lit(64))))
-    return F.aggregate(places, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+def letter_counts(line: Column) -> Column:
+    """How often each of the COUNTED letters occurs. An edit changes two of these numbers by one at most."""
+    return F.array(*[F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in COUNTED])
+
+
+def nearly_equal(a: str, b: str) -> Column:
+    """Whether two rows' lines are within the allowed edits. The edit distance is worked out only where lengths and letters leave room."""
+    allowed = by_length(F.least(f"{a}.n", f"{b}.n"), F.lit)
+    apart = sum((F.abs(F.col(f"{a}.letters")[i] - F.col(f"{b}.letters")[i]) for i in range(len(COUNTED))), F.lit(0))
+    room = (F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")) <= MAX_EDITS) & (apart <= 2 * MAX_EDITS)
+    return F.when(room, F.call_function("levenshtein", F.col(f"{a}.line"), F.col(f"{b}.line"), allowed) >= 0).otherwise(False)
 
 
 def may_hold(values: DataFrame, name: str) -> Callable[[Column], Column]:
@@ -120,13 +128,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     wanted = written(known.select("id", "_key", "h").join(met.select("id").distinct(), "id", "left_semi"), "wanted")
     in_text, in_lines = may_hold(wanted, "_key"), may_hold(wanted, "h")
     found = (lines(texts.where(in_text(F.col("_key")))).withColumn("h", F.xxhash64("line")).where(in_lines(F.col("h")))
-             .join(wanted, ["_key", "h"]).select("id", "_key", "h", "line", F.length("line").alias("n"), words_parity(F.col("line")).alias("parity")).distinct())
+             .join(wanted, ["_key", "h"]).select("id", "_key", "h", "line", F.length("line").alias("n"), letter_counts(F.col("line")).alias("letters")).distinct())
     placed = written(met.join(found, "id"), "placed")
     a, b = placed.alias("a"), placed.alias("b")
     order_a, order_b = (F.struct(F.col(f"{x}._key").alias("k"), (-F.col(f"{x}.n")).alias("n"), F.col(f"{x}.line").alias("line")) for x in "ab")
-    near = ((F.abs(F.col("a.n") - F.col("b.n")) <= MAX_EDITS) & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= 3 * MAX_EDITS)
-            & F.levenshtein("a.line", "b.line", MAX_EDITS).between(0, by_length(F.least("a.n", "b.n"), F.lit)))
-    later = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("b._key") <= F.col("a._key")) & near & (order_b < order_a), "left_semi")
+    later = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (order_b < order_a) & nearly_equal("a", "b"), "left_semi")
                     .select("_key", "h").distinct(), "later")
 
     kept = known.select("_key", "h").join(later, ["_key", "h"], "left_anti").groupBy("_key").agg(F.collect_set("h").alias("kept"))
