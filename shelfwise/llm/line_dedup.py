@@ -103,6 +103,12 @@ def may_hold(values: DataFrame, name: str) -> Callable[[Column], Column]:
     return test
 
 
+def one_window_each(met: DataFrame) -> DataFrame:
+    """``met`` (id, piece) with one window for each set of lines; near copies share most of their windows with the same lines."""
+    sets = met.groupBy("piece").agg(F.count("id").alias("n"), F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor(F.xxhash64("id")).alias("all"))
+    return met.join(sets.groupBy("n", "low", "high", "all").agg(F.min("piece").alias("piece")).select("piece"), "piece", "left_semi")
+
+
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the repeated lines of ``text``, and ``n_lines`` and ``n_removed`` (replaced if present)."""
     spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "lines", uuid4().hex)
@@ -128,8 +134,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     wanted = written(known.select("id", "_key", "h").join(met.select("id").distinct(), "id", "left_semi"), "wanted")
     in_text, in_lines = may_hold(wanted, "_key"), may_hold(wanted, "h")
     found = (lines(texts.where(in_text(F.col("_key")))).withColumn("h", F.xxhash64("line")).where(in_lines(F.col("h")))
-             .join(wanted, ["_key", "h"]).select("id", "_key", "h", "line", F.length("line").alias("n"), letter_counts(F.col("line")).alias("letters")).distinct())
-    placed = written(met.join(found, "id"), "placed")
+             .join(wanted, ["_key", "h"]).select("id", "_key", "h", "line", F.length("line").alias("n"), letter_counts(F.col("line")).alias("letters")))
+    placed = found.join(one_window_each(met), "id")
     a, b = placed.alias("a"), placed.alias("b")
     order_a, order_b = (F.struct(F.col(f"{x}._key").alias("k"), (-F.col(f"{x}.n")).alias("n"), F.col(f"{x}.line").alias("line")) for x in "ab")
     later = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (order_b < order_a) & nearly_equal("a", "b"), "left_semi")
