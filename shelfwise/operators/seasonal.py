@@ -69,3 +69,44 @@ def seasonal_forecast(series: DataFrame, keys: Sequence[str], cutoff: dt.date, h
         return out[[*keys, "ds", "forecast"]]
 
     return train.groupBy(*keys).applyInPandas(per_series, schema)
+
+
+def seasonal_backtest(series: DataFrame, keys: Sequence[str], units: Sequence[dict], order: int = 15, ridge: float = 0.01,
+                      min_points: int = 2) -> DataFrame:
+    """``(lag, target, cutoff, keys..., forecast, actual)`` for every series and unit of a backtest.
+
+    Each cutoff has the fit that :func:`seasonal_forecast` would make from the weeks up to it. A series' weeks are read
+    once: the normal equations of a later cutoff are those of an earlier one plus the weeks between them. Series with
+    fewer than ``min_points`` weeks up to a cutoff, or without a solution, are forecast as 0."""
+    keys, origin = list(keys), dt.date(1970, 1, 5)
+    week = lambda day: (day - origin).days / 7.0
+    rows = series.select(*keys, (F.datediff("ds", F.lit(origin)) / 7.0).alias("w"), F.coalesce(F.col("y").cast("double"), F.lit(0.0)).alias("y"))
+    types = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in keys]
+    cutoffs = sorted({u["cutoff"] for u in units})
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["w", "y"])
+        w, y = pdf["w"].to_numpy(), pdf["y"].to_numpy()
+        x, known = design(w, order), dict(zip(w, y))
+        left, right, at, forecasts = np.zeros((x.shape[1],) * 2), np.zeros(x.shape[1]), 0, {}
+        for cutoff in cutoffs:
+            end = int(np.searchsorted(w, week(cutoff), "right"))
+            left, right, at = left + x[at:end].T @ x[at:end], right + x[at:end].T @ y[at:end], end
+            if end < min_points:
+                continue
+            scale = np.ones(len(right))
+            scale[1] = max(w[end - 1] - w[0], 1.0)
+            penalty = ridge * np.eye(len(right))
+            penalty[0, 0] = 0.0
+            try:
+                beta = np.linalg.solve(left / np.outer(scale, scale) + penalty, right / scale) / scale
+            except np.linalg.LinAlgError:
+                continue
+            targets = [u["target"] for u in units if u["cutoff"] == cutoff]
+            values = design(np.array([week(t) for t in targets]), order) @ beta
+            forecasts.update({(cutoff, t): max(v, 0.0) for t, v in zip(targets, values.tolist()) if np.isfinite(v)})
+        out = pd.DataFrame([(u["lag"], u["target"], u["cutoff"], forecasts.get((u["cutoff"], u["target"]), 0.0), known.get(week(u["target"]), 0.0))
+                            for u in units], columns=["lag", "target", "cutoff", "forecast", "actual"])
+        return out.assign(**{k: pdf[k].iloc[0] for k in keys})[["lag", "target", "cutoff", *keys, "forecast", "actual"]]
+
+    return rows.groupBy(*keys).applyInPandas(per_series, ", ".join(["lag int, target date, cutoff date", *types, "forecast double, actual double"]))
