@@ -7,9 +7,10 @@ single projection, so it runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,20 +68,43 @@ def encode_target_messages(delta: DataFrame, batch_id: str, today, author: str,
     )
 
 
+@dataclass(frozen=True)
+class MessageLayout:
+    """How rows become messages: the columns that make the key, in order, and the JSON fields with what fills them.
+
+    A field's value is a column, or the name of one. Nulls are written, not left out."""
+
+    key: Sequence[str | Column]
+    value: Mapping[str, str | Column]
+    topic: str | None = None
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """One message per row, in a single projection: ``topic`` if there is one, ``key`` and ``value``."""
+        as_column = lambda c: F.col(c) if isinstance(c, str) else c
+        value = F.to_json(F.struct(*[as_column(c).alias(name) for name, c in self.value.items()]), JSON_OPTIONS)
+        topic = [F.lit(self.topic).alias("topic")] if self.topic else []
+        return rows.select(*topic, F.concat(*[as_column(c).cast("string") for c in self.key]).alias("key"), value.alias("value"))
+
+
+def time_stamp(day: str | Column) -> Column:
+    """A date or time written as ``yyyy-MM-dd'T'HH:mm:ss``."""
+    return F.date_format(day, "yyyy-MM-dd'T'HH:mm:ss")
+
+
+def send(messages: DataFrame, path: str, batch_id: str) -> DataFrame:
+    """Write a batch to the outbox and return the messages that it holds for the batch. A rerun replaces them."""
+    spark: SparkSession = messages.sparkSession
+    write_outbox(messages, path, batch_id)
+    return spark.read.schema(messages.schema).parquet(f"{path}/batch_id={batch_id}")
+
+
 def write_outbox(messages: DataFrame, path: str, batch_id: str) -> None:
     """Write a batch of messages to the outbox, replacing only that batch.
 
-    The outbox is partitioned by ``batch_id`` and written with dynamic partition
-    overwrite, so a rerun of the same batch replaces its own rows and nothing else.
-    That makes publishing idempotent when a job is retried after an executor loss.
+    A batch is a partition of the outbox and is written as a whole, so a rerun leaves nothing of the batch's earlier
+    messages, even if it has none itself. That makes publishing idempotent when a job is retried after an executor loss.
     """
-    (
-        messages.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    messages.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def write_to_message_bus(messages: DataFrame, servers: str) -> None:

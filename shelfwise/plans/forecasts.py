@@ -130,11 +130,10 @@ def disaggregate_forecast(spark: SparkSession, root: str, horizon_start=dt.date(
     )
 
 
-def weekly_to_monthly(weekly: DataFrame, keys, value: str = "units") -> DataFrame:
-    """Spread each week's value evenly over its seven days and sum the days by calendar month."""
-    days = weekly.select(*keys, F.explode(F.sequence(F.col("ds"), F.date_add("ds", 6))).alias("day"),
-                         (F.col(value) / 7.0).alias("_v"))
-    return days.groupBy(F.trunc("day", "month").alias("month"), *keys).agg(F.sum("_v").alias(value))
+def weekly_to_monthly(weekly: DataFrame, keys, values=("units",)) -> DataFrame:
+    """Spread each week's values evenly over its seven days and sum the days by calendar month."""
+    days = weekly.select(*keys, F.explode(F.sequence(F.col("ds"), F.date_add("ds", 6))).alias("day"), *[(F.col(v) / 7.0).alias(v) for v in values])
+    return days.groupBy(F.trunc("day", "month").alias("month"), *keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
 def value_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -121,7 +121,7 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
     The routed change set is written once to the work folder and read back, so the
     guard, the outbox and the reconciliation all see exactly the same rows even if
     an executor is lost part way. The outbox partition of ``batch_id`` is replaced on
-    a rerun. When the guard refuses, nothing is published and the result is empty.
+    a rerun. When the guard refuses, the partition is left without messages and the result is empty.
     """
     history = table(spark, root, "target_register")
     states_path = work_dir(spark, "publish", source_key(root), batch_id, "states")
@@ -140,7 +140,9 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
         (F.col("new_quantity").cast("long") == 0).alias("is_delete"),
     )
     log_path = work_dir(spark, "publish", source_key(root), "log")
+    outbox = outbox or work_dir(spark, "outbox", source_key(root))
     if not verdict["passed"]:
+        write_outbox(encode_layout(published.limit(0), batch_id, today, author, keep=["topic"]), outbox, batch_id)
         write_publish_log(spark, log_path, batch_id, today, verdict, 0, None, False)
         return published.limit(0)
 
@@ -149,7 +151,7 @@ def publish_target_changes(spark: SparkSession, root: str, batch_id: str = BATCH
     published = spark.read.parquet(delta_path)
 
     messages = encode_layout(published, batch_id, today, author, keep=["topic"])
-    write_outbox(messages, outbox or work_dir(spark, "outbox", source_key(root)), batch_id)
+    write_outbox(messages, outbox, batch_id)
 
     report = reconcile_delivery(published, history, high_water_mark(history, old_before))
     total = report.filter(F.col("status") == "all").first()
@@ -205,16 +207,23 @@ def capacity_state(spark: SparkSession, root: str, division: str = "north", as_o
     )
 
 
+CAPACITY_KEYS = ("type_id", "store_id", "category", "unit")
+
+
+def capacity_states(spark: SparkSession, root: str, division: str = "north",
+                    old_as_of=dt.date(2024, 6, 30), new_as_of=dt.date(2024, 11, 15)) -> tuple[DataFrame, DataFrame]:
+    """Capacities in force on two dates; the later ones keep zeros, which retire a capacity."""
+    history = table(spark, root, "capacity_register").filter(F.col("division") == division)
+    return reg.bitemporal_state(history, old_as_of), reg.bitemporal_state(history, new_as_of, drop_zero_min=False)
+
+
 def capacity_delta(spark: SparkSession, root: str, division: str = "north",
                    old_as_of=dt.date(2024, 6, 30), new_as_of=dt.date(2024, 11, 15)) -> DataFrame:
     """Capacity changes between two dates over both measures at once."""
-    history = table(spark, root, "capacity_register").filter(F.col("division") == division)
-    keys = ["type_id", "store_id", "category", "unit"]
-    old = reg.bitemporal_state(history, old_as_of)
-    new = reg.bitemporal_state(history, new_as_of, drop_zero_min=False)
-    delta = reg.full_outer_delta(old, new, keys, ["min_count", "max_count"], null_as_zero=["max_count"])
+    old, new = capacity_states(spark, root, division, old_as_of, new_as_of)
+    delta = reg.full_outer_delta(old, new, CAPACITY_KEYS, ["min_count", "max_count"], null_as_zero=["max_count"])
     return delta.select(
-        *keys,
+        *CAPACITY_KEYS,
         F.col("old_min_count").alias("old_min"), F.col("old_max_count").alias("old_max"),
         F.col("new_min_count").alias("new_min"), F.col("new_max_count").alias("new_max"),
         "status",
