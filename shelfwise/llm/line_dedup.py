@@ -131,11 +131,11 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     a, b = piece.alias("a"), piece.alias("b")
     met = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (F.col("a.id") != F.col("b.id")), "left_semi"), "met")
 
-    wanted = written(known.select("id", "_key", "h").join(met.select("id").distinct(), "id", "left_semi"), "wanted")
+    # A line has few windows, so they travel with its number and meet its text in the join that fetches it.
+    wanted = written(known.select("id", "_key", "h").join(one_window_each(met).groupBy("id").agg(F.collect_set("piece").alias("pieces")), "id"), "wanted")
     in_text, in_lines = may_hold(wanted, "_key"), may_hold(wanted, "h")
-    found = (lines(texts.where(in_text(F.col("_key")))).withColumn("h", F.xxhash64("line")).where(in_lines(F.col("h")))
-             .join(wanted, ["_key", "h"]).select("id", "_key", "h", "line", F.length("line").alias("n"), letter_counts(F.col("line")).alias("letters")))
-    placed = found.join(one_window_each(met), "id")
+    found = lines(texts.where(in_text(F.col("_key")))).withColumn("h", F.xxhash64("line")).where(in_lines(F.col("h"))).join(wanted, ["_key", "h"])
+    placed = found.select("_key", "h", "line", F.length("line").alias("n"), letter_counts(F.col("line")).alias("letters"), F.explode("pieces").alias("piece"))
     a, b = placed.alias("a"), placed.alias("b")
     order_a, order_b = (F.struct(F.col(f"{x}._key").alias("k"), (-F.col(f"{x}.n")).alias("n"), F.col(f"{x}.line").alias("line")) for x in "ab")
     later = written(a.join(b, (F.col("a.piece") == F.col("b.piece")) & (order_b < order_a) & nearly_equal("a", "b"), "left_semi")
