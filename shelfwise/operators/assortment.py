@@ -1,84 +1,55 @@
-"""Add-on assortment: greedy cover of open base-product demand per store.
+"""Add-on assortment: greedy cover of open base-product demand per store and pair of categories.
 
-An add-on product is compatible with the base products of its category family (the
-first word of the category) in other categories. Per (store, family) the greedy
-loop picks the unused add-on that covers the most open base products (ties: hub
-sales, network sales, product id, all descending), takes one unit off each covered
-demand, restores the demand when nothing is open, and stops at the needed count,
-or when no add-on covers anything. Groups are independent and
-run in parallel with ``applyInPandas``; each holds one store's products of one family.
+Which add-ons fit which base products is given as links. Each round picks the unused add-on that fits the most base
+products with open demand (ties: hub sales, network sales, product id, all descending) and takes one unit off the
+demand of each of these. When no unused add-on fits anything open, all demand is restored, and picking ends once the
+wanted number is reached or nothing fits even then. Groups are independent and run in parallel with
+``applyInPandas``; each holds the links of one store and pair.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import count
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-PICK_SCHEMA = "store_id bigint, family string, round int, addon_id bigint, covered bigint, need int"
-
-
-def greedy_cover(bases: pd.DataFrame, addons: pd.DataFrame, need: int) -> list[tuple]:
-    """``bases``: category, demand. ``addons``: product_id, category, hub_sales, network_sales.
-    Returns (round, addon_id, covered) per pick."""
-    if bases.empty or addons.empty or need <= 0:
-        return []
-    base_cat = bases["category"].to_numpy()
-    initial = bases["demand"].to_numpy(dtype=np.int64)
-    demand = initial.copy()
-    order = addons.sort_values(["hub_sales", "network_sales", "product_id"], ascending=False).reset_index(drop=True)
-    cand_cat = order["category"].to_numpy()
-    used = np.zeros(len(order), dtype=bool)
-    picks = []
-    for rnd in count(1):
-        if len(picks) >= need or used.all():
-            break
-        open_mask = demand > 0
-        if not open_mask.any():
-            demand = initial.copy()
-            open_mask = demand > 0
-        open_total = int(open_mask.sum())
-        cats, counts = np.unique(base_cat[open_mask], return_counts=True)
-        own_open = dict(zip(cats, counts))
-        covered = np.array([open_total - own_open.get(c, 0) for c in cand_cat])
-        covered[used] = -1
-        best = int(np.argmax(covered))  # first maximum = best tie-break by the sort above
-        if covered[best] <= 0:
-            break
-        used[best] = True
-        hit = open_mask & (base_cat != cand_cat[best])
-        demand[hit] -= 1
-        picks.append((rnd, int(order.loc[best, "product_id"]), int(covered[best])))
+PICK_SCHEMA = "store_id bigint, pair string, round int, addon_id bigint, covered bigint, needed int"
+
+
+def greedy_cover(fits: np.ndarray, demand: Sequence[int], needed: int) -> list[tuple[int, int]]:
+    """(add-on, base products covered) per pick. ``fits[a, b]``: whether add-on ``a`` fits base ``b``; on ties the first add-on wins."""
+    initial = np.asarray(demand, np.int64)
+    left, unused, picks = initial.copy(), np.ones(len(fits), bool), []
+    while len(picks) < needed and unused.any():
+        covered = (fits & (left > 0)).sum(axis=1) * unused
+        if not covered.any():
+            left = initial.copy()
+            covered = (fits & (left > 0)).sum(axis=1) * unused
+            if not covered.any():
+                break
+        best = int(covered.argmax())
+        unused[best] = False
+        left = left - (fits[best] & (left > 0))
+        picks.append((best, int(covered[best])))
     return picks
 
 
-def addon_cover(bases: DataFrame, addons: DataFrame, per_need: int = 5) -> DataFrame:
-    """Greedy picks per (store, family).
+def addon_cover(links: DataFrame) -> DataFrame:
+    """Greedy picks per (store, pair).
 
-    ``bases``: store_id, family, category, product_id, demand (int).
-    ``addons``: store_id, family, category, product_id, hub_sales, network_sales.
-    The need of a group is ceil(base products / ``per_need``).
-    """
-    rows = bases.select(
-        "store_id", "family", "category", "product_id", F.col("demand").cast("long").alias("demand"),
-        F.lit(None).cast("double").alias("hub_sales"), F.lit(None).cast("double").alias("network_sales"),
-        F.lit("base").alias("kind"),
-    ).unionByName(addons.select(
-        "store_id", "family", "category", "product_id", F.lit(None).cast("long").alias("demand"),
-        "hub_sales", "network_sales", F.lit("addon").alias("kind"),
-    ))
+    ``links``: store_id, pair, product_id, addon_id, needed, demand (of the base product), hub_sales, network_sales (of
+    the add-on). A group without a wanted number picks nothing."""
 
     def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        store, family = pdf["store_id"].iloc[0], pdf["family"].iloc[0]
-        base = pdf[pdf["kind"] == "base"]
-        add = pdf[pdf["kind"] == "addon"].fillna({"hub_sales": 0.0, "network_sales": 0.0})
-        need = math.ceil(len(base) / per_need)
-        picks = greedy_cover(base, add, need)
-        return pd.DataFrame([(store, family, r, a, c, need) for r, a, c in picks],
-                            columns=["store_id", "family", "round", "addon_id", "covered", "need"])
-
-    return rows.groupBy("store_id", "family").applyInPandas(per_group, PICK_SCHEMA)
+        needed = pdf["needed"].max()
+        addons = pdf.drop_duplicates("addon_id").sort_values(["hub_sales", "network_sales", "addon_id"], ascending=False)["addon_id"].to_numpy()
+        bases = pdf.drop_duplicates("product_id")
+        fits = np.zeros((len(addons), len(bases)), bool)
+        fits[pd.Index(addons).get_indexer(pdf["addon_id"]), pd.Index(bases["product_id"]).get_indexer(pdf["product_id"])] = True
+        picks = [] if pd.isna(needed) else greedy_cover(fits, bases["demand"], int(needed))
+        rows = [(pdf["store_id"].iloc[0], pdf["pair"].iloc[0], i + 1, addons[a], covered, int(needed)) for i, (a, covered) in enumerate(picks)]
+        return pd.DataFrame(rows, columns=["store_id", "pair", "round", "addon_id", "covered", "needed"])
+
+    return links.groupBy("store_id", "pair").applyInPandas(per_group, PICK_SCHEMA)

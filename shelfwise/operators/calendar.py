@@ -3,43 +3,34 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Fixed-date public holidays (month, day) used by default; shortened days count as working.
-DEFAULT_HOLIDAYS = ((1, 1), (1, 2), (5, 1), (12, 25), (12, 26))
+WORKED = ("working", "working, shortened")
 
 
-def retail_calendar(spark: SparkSession, start: dt.date, end: dt.date,
-                    holidays: Sequence[tuple[int, int]] = DEFAULT_HOLIDAYS,
-                    extra_holidays: Sequence[dt.date] = (), extra_working: Sequence[dt.date] = ()) -> DataFrame:
+def retail_calendar(work_days: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Days from the first Monday on or after ``start`` through ``end``.
 
+    ``work_days`` (day, day_type) says which days are worked: Saturdays may be, and weekdays may not. Days that it lacks
+    are worked from Monday to Friday.
+
     Columns: day, year, month, day_of_year, day_of_month, weekday (Monday = 1),
     week_start, week_year (year of the week start), iso_week, month_first, month_last,
-    week_ordinal (restarts with the week holding 1 January), is_working.
+    week_ordinal (restarts with the week holding 1 January), is_working, is_shortened.
     """
     first_monday = start + dt.timedelta(days=(7 - start.weekday()) % 7)
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_monday), F.lit(end))).alias("day"))
-    weekday = F.dayofweek("day")
-    monday_based = ((weekday + 5) % 7) + 1
+    days = work_days.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first_monday), F.lit(end))).alias("day"))
+    days = days.join(work_days.select("day", "day_type"), "day", "left")
+    monday_based = ((F.dayofweek("day") + 5) % 7) + 1
     week_start = F.date_sub("day", monday_based - 1)
-    holiday = F.lit(False)
-    for m, d in holidays:
-        holiday = holiday | ((F.month("day") == m) & (F.dayofmonth("day") == d))
-    if extra_holidays:
-        holiday = holiday | F.col("day").isin(list(extra_holidays))
-    weekend = monday_based >= 6
-    working = ~(holiday | weekend)
-    if extra_working:
-        working = working | F.col("day").isin(list(extra_working))
     cal = days.select(
         "day", F.year("day").alias("year"), F.month("day").alias("month"),
         F.dayofyear("day").alias("day_of_year"), F.dayofmonth("day").alias("day_of_month"),
         monday_based.alias("weekday"), week_start.alias("week_start"), F.year(week_start).alias("week_year"),
-        F.weekofyear("day").alias("iso_week"), working.alias("is_working"),
+        F.weekofyear("day").alias("iso_week"), F.coalesce(F.col("day_type").isin(*WORKED), monday_based < 6).alias("is_working"),
+        F.coalesce(F.col("day_type") == WORKED[1], F.lit(False)).alias("is_shortened"),
     )
     month = Window.partitionBy("year", "month")
     # the calendar is one row per day, so these windows see a few thousand rows
@@ -52,6 +43,6 @@ def retail_calendar(spark: SparkSession, start: dt.date, end: dt.date,
 
 
 def flag_working_days(facts: DataFrame, calendar: DataFrame, day_col: str = "day") -> DataFrame:
-    """Add ``is_working`` to every fact row by its day (days outside the calendar get null)."""
-    flags = calendar.select(F.col("day").alias(day_col), "is_working")
+    """Add ``is_working`` and ``is_shortened`` to every fact row by its day (days outside the calendar get null)."""
+    flags = calendar.select(F.col("day").alias(day_col), "is_working", "is_shortened")
     return facts.join(flags, day_col, "left")

@@ -1,46 +1,30 @@
-"""Job run logs kept as (run_id, task, attribute, value) rows, and their daily report."""
+"""Runs of scheduled jobs, put together from a log with one row per run and attribute, and their daily report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LOG_ATTRIBUTES = ("day", "rows_sent", "rows_delivered")
 
+def runs_of(log: DataFrame) -> DataFrame:
+    """One row per run: task, day, rows sent, share delivered in percent, and whether the run finished.
 
-def register_run_log(history: DataFrame) -> DataFrame:
-    """Run log of the register loads: one run per (writer, hour of recording).
+    An attribute that was logged again counts as last logged. What a run never logged, or logged as no number, is null."""
 
-    rows_sent counts the rows a run wrote; rows_delivered those with a usable value.
-    """
-    task = F.trim(F.col("author"))
-    hour = F.date_trunc("hour", F.col("recorded_at"))
-    runs = history.groupBy(task.alias("task"), hour.alias("_hour")).agg(
-        F.count(F.lit(1)).alias("rows_sent"), F.count("quantity").alias("rows_delivered")
-    )
-    run_id = F.concat_ws("@", F.col("task"), F.date_format("_hour", "yyyy-MM-dd'T'HH"))
-    values = F.array(
-        F.struct(F.lit("day").alias("attribute"), F.date_format(F.to_date("_hour"), "yyyy-MM-dd").alias("value")),
-        F.struct(F.lit("rows_sent").alias("attribute"), F.col("rows_sent").cast("string").alias("value")),
-        F.struct(F.lit("rows_delivered").alias("attribute"), F.col("rows_delivered").cast("string").alias("value")),
-    )
-    return runs.select(run_id.alias("run_id"), "task", F.explode(values).alias("_a")).select(
-        "run_id", "task", "_a.attribute", "_a.value"
-    )
+    def last(attribute: str) -> Column:
+        return F.max(F.when(F.col("attribute") == attribute, F.struct("logged_at", "value")))["value"]
+
+    found = log.groupBy("run_id").agg(*[last(a).alias(a) for a in ("task", "started", "sent", "delivery_share", "finished")])
+    share = F.col("delivery_share").try_cast("double")
+    return found.select("run_id", "task", F.to_date(F.col("started").try_cast("timestamp")).alias("day"), F.col("sent").try_cast("long").alias("sent"),
+                        F.when(~F.isnan(share), share).alias("share"), F.col("finished").isNotNull().alias("finished"))
 
 
 def run_log_report(log: DataFrame) -> DataFrame:
-    """Runs, rows sent and delivery share per day and task. Non-numeric counts read as 0."""
-    wide = log.groupBy("run_id", "task").agg(
-        F.max(F.when(F.col("attribute") == "day", F.try_to_date("value"))).alias("day"),
-        F.coalesce(F.max(F.when(F.col("attribute") == "rows_sent", F.col("value").try_cast("long"))), F.lit(0)).alias("sent"),
-        F.coalesce(F.max(F.when(F.col("attribute") == "rows_delivered", F.col("value").try_cast("long"))),
-                   F.lit(0)).alias("delivered"),
-    )
-    per_day = wide.groupBy("day", "task").agg(
-        F.count(F.lit(1)).alias("runs"), F.sum("sent").alias("rows_sent"), F.sum("delivered").alias("rows_delivered")
-    )
-    return per_day.select(
-        "day", "task", "runs", F.col("rows_sent").cast("long"), F.col("rows_delivered").cast("long"),
-        F.try_divide(F.lit(100.0) * F.col("rows_delivered"), F.col("rows_sent")).alias("delivery_share"),
-    )
+    """Per day and task: runs, those that broke off, rows sent, and the share of rows delivered.
+
+    The share weighs each run by its rows and leaves out runs that report none; it is null if all do."""
+    known = F.when(F.col("share").isNotNull(), F.col("sent"))
+    return runs_of(log).groupBy("day", "task").agg(
+        F.count("*").alias("runs"), F.count_if(~F.col("finished")).alias("broken_off"), F.coalesce(F.sum("sent"), F.lit(0)).alias("rows_sent"),
+        F.try_divide(F.sum(known * F.col("share")), F.sum(known)).alias("delivery_share"))

@@ -1,4 +1,4 @@
-"""Assortment job: greedy add-on picks per store from current targets and movements."""
+"""Assortment job: greedy add-on picks per store from current targets, movements and the add-on links."""
 
 from __future__ import annotations
 
@@ -12,35 +12,16 @@ from shelfwise.plans.common import table
 from shelfwise.plans.targets import current_targets
 
 
-def greedy_addon_cover(spark: SparkSession, root: str, year: int = 2024, per_need: int = 5) -> DataFrame:
-    """Per store and category family, add-on products picked greedily to cover open base demand.
+def greedy_addon_cover(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Per store and pair of categories, the add-ons that cover its open base demand best, up to the wanted number.
 
-    Base products are the store's products with a positive current target (demand =
-    total target rounded up). Add-on candidates are other live products of the
-    family that moved in the store during ``year``.
-    """
-    catalog = table(spark, root, "catalog").filter(~F.col("is_deleted")).select(
-        "product_id", "category", F.split("category", " ").getItem(0).alias("family")
-    )
-    demand = current_targets(spark, root).groupBy("store_id", "product_id").agg(F.sum("quantity").alias("q"))
-    bases = demand.filter(F.col("q") > 0).join(catalog, "product_id").select(
-        "store_id", "family", "category", "product_id", F.ceil("q").cast("long").alias("demand")
-    )
-    moves = table(spark, root, "stock_moves").filter(
-        (F.col("day") >= F.lit(dt.date(year, 1, 1))) & (F.col("day") < F.lit(dt.date(year + 1, 1, 1)))
-    )
+    The demand of a base product is its total current target in the store, rounded up; base products without one are left
+    out. Sales are units moved during ``year``, in the store's hub and in the whole network."""
+    links = table(spark, root, "addon_links").groupBy("store_id", "pair", "product_id", "addon_id").agg(F.max("needed").alias("needed"))
+    demand = current_targets(spark, root).groupBy("store_id", "product_id").agg(F.ceil(F.sum("quantity")).alias("demand")).where("demand > 0")
     hubs = table(spark, root, "shops").select("store_id", "hub_id")
-    moved = moves.groupBy("store_id", "product_id").agg(F.sum(F.coalesce("general", F.lit(0.0))).alias("s"))
-    hub_sales = moved.join(hubs, "store_id").groupBy("hub_id", "product_id").agg(F.sum("s").alias("hub_sales"))
-    network = moved.groupBy("product_id").agg(F.sum("s").alias("network_sales"))
-    addons = (
-        moved.filter(F.col("s") > 0).select("store_id", "product_id")
-        .join(bases.select("store_id", "product_id"), ["store_id", "product_id"], "left_anti")
-        .join(catalog, "product_id")
-        .join(hubs, "store_id")
-        .join(hub_sales, ["hub_id", "product_id"], "left")
-        .join(network, "product_id", "left")
-        .select("store_id", "family", "category", "product_id", "hub_sales", "network_sales")
-    )
-    family_bases = bases.join(addons.select("store_id", "family").distinct(), ["store_id", "family"], "left_semi")
-    return addon_cover(family_bases, addons, per_need)
+    moves = table(spark, root, "stock_moves").where((F.col("day") >= F.lit(dt.date(year, 1, 1))) & (F.col("day") < F.lit(dt.date(year + 1, 1, 1))))
+    hub_sales = moves.join(hubs, "store_id").groupBy("hub_id", F.col("product_id").alias("addon_id")).agg(F.sum("general").alias("hub_sales"))
+    network = hub_sales.groupBy("addon_id").agg(F.sum("hub_sales").alias("network_sales"))
+    return addon_cover(links.join(demand, ["store_id", "product_id"]).join(hubs, "store_id", "left")
+                       .join(hub_sales, ["hub_id", "addon_id"], "left").join(network, "addon_id", "left").fillna(0.0, ["hub_sales", "network_sales"]))

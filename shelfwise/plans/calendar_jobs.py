@@ -16,7 +16,7 @@ def movement_calendar(spark: SparkSession, root: str) -> DataFrame:
     lo, hi = table(spark, root, "stock_moves").agg(F.min("day"), F.max("day")).first()
     if lo is None:
         lo = hi = dt.date(1970, 1, 5)
-    return calendar.retail_calendar(spark, lo - dt.timedelta(days=6), hi)
+    return calendar.retail_calendar(table(spark, root, "work_calendar"), lo - dt.timedelta(days=6), hi)
 
 
 def retail_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import register as reg
+from shelfwise.operators import runlog
 from shelfwise.operators.latest import latest_row
 from shelfwise.operators.messages import encode_target_messages as encode_layout
 from shelfwise.operators.messages import message_key, write_outbox
@@ -333,8 +334,5 @@ def asof_targets_for_moves(spark: SparkSession, root: str, type_id: str = "L01")
 
 
 def run_log_report(spark: SparkSession, root: str) -> DataFrame:
-    """Daily report of the register loads: runs per day and writer, rows sent, delivery share."""
-    from shelfwise.operators.runlog import register_run_log
-    from shelfwise.operators.runlog import run_log_report as report
-
-    return report(register_run_log(table(spark, root, "target_register")))
+    """Daily report of the scheduled jobs: runs per day and task, broken-off runs, rows sent, delivery share."""
+    return runlog.run_log_report(table(spark, root, "job_log"))

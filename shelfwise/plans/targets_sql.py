@@ -201,10 +201,16 @@ FROM allrows
 """
 
 RUN_LOG_REPORT_SQL = """
-WITH r AS (
-  SELECT trim(author) AS task, date_trunc('hour', recorded_at) AS h, count(*) AS sent, count(quantity) AS delivered
-  FROM target_register GROUP BY ALL)
-SELECT CAST(timezone('UTC', h) AS DATE) AS day, task, count(*) AS runs, CAST(sum(sent) AS BIGINT) AS rows_sent,
-       CAST(sum(delivered) AS BIGINT) AS rows_delivered, 100.0 * sum(delivered) / sum(sent) AS delivery_share
-FROM r GROUP BY ALL
+WITH latest AS (
+  SELECT run_id, attribute, value FROM job_log
+  QUALIFY row_number() OVER (PARTITION BY run_id, attribute ORDER BY logged_at DESC, value DESC NULLS LAST) = 1),
+runs AS (
+  SELECT run_id, any_value(value) FILTER (attribute = 'task') AS task, CAST(try_cast(any_value(value) FILTER (attribute = 'started') AS TIMESTAMP) AS DATE) AS day,
+         try_cast(any_value(value) FILTER (attribute = 'sent') AS BIGINT) AS sent,
+         nullif(try_cast(any_value(value) FILTER (attribute = 'delivery_share') AS DOUBLE), 'nan'::DOUBLE) AS share,
+         any_value(value) FILTER (attribute = 'finished') AS finished
+  FROM latest GROUP BY run_id)
+SELECT day, task, count(*) AS runs, count(*) FILTER (finished IS NULL) AS broken_off, CAST(coalesce(sum(sent), 0) AS BIGINT) AS rows_sent,
+       sum(sent * share) / nullif(sum(sent) FILTER (share IS NOT NULL), 0) AS delivery_share
+FROM runs GROUP BY ALL
 """

@@ -21,6 +21,9 @@ PLANNING_TABLES = (
     "lineitem",
     "part",
     "documents",
+    "job_log",
+    "work_calendar",
+    "addon_links",
 )
 
 

@@ -99,17 +99,18 @@ def test_run_log_report_matches_reference_sql(spark, duck, root):
     assert_same_rows(targets.run_log_report(spark, root), duck, targets_sql.RUN_LOG_REPORT_SQL)
 
 
-def test_run_log_non_numeric_counts_read_as_zero(spark):
+def test_run_log_takes_the_last_value_and_reports_broken_runs(spark):
+    """Made-up log of three runs: one corrected later, one with a share that is no number, one that broke off."""
+    import datetime as dt
+
     from shelfwise.operators.runlog import run_log_report
 
-    # made-up log rows for the test
-    log = spark.createDataFrame(
-        [("r1", "t", "day", "2024-01-02"), ("r1", "t", "rows_sent", "10"), ("r1", "t", "rows_delivered", "n/a"),
-         ("r2", "t", "day", "2024-01-02"), ("r2", "t", "rows_sent", "5"), ("r2", "t", "rows_delivered", "5")],
-        "run_id string, task string, attribute string, value string")
-    row = run_log_report(log).first()
-    assert row.runs == 2 and row.rows_sent == 15 and row.rows_delivered == 5
-    assert abs(row.delivery_share - 100 * 5 / 15) < 1e-9
+    at = lambda minute: dt.datetime(2024, 5, 6, 7, minute)
+    rows = [(1, "task", "load", 0), (1, "started", "2024-05-06 07:00:00", 0), (1, "sent", "100", 1), (1, "sent", "300", 9), (1, "delivery_share", "50", 2),
+            (1, "finished", "2024-05-06 07:03:00", 3), (2, "task", "load", 4), (2, "started", "2024-05-06 07:04:00", 4), (2, "sent", "100", 5),
+            (2, "delivery_share", "nan", 5), (2, "finished", "2024-05-06 07:06:00", 6), (3, "task", "load", 7), (3, "started", "2024-05-06 07:07:00", 7)]
+    log = spark.createDataFrame([(*r[:3], at(r[3])) for r in rows], "run_id long, attribute string, value string, logged_at timestamp")
+    assert [tuple(r) for r in run_log_report(log).collect()] == [(dt.date(2024, 5, 6), "load", 3, 1, 400, 50.0)]
 
 
 def test_publish_run_history_records_each_batch_once(spark, root, tmp_path):
