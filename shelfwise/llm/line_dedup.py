@@ -147,7 +147,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         F.array_contains("kept", F.element_at("hashes", i + 1)) & (F.array_position("hashes", F.element_at("hashes", i + 1)) == i + 1)))
     cleaned = (texts.join(kept, "_key", "left").withColumns({"lines": all_lines, "hashes": F.transform(all_lines, lambda line: F.xxhash64(line)),
                                                              "kept": F.coalesce("kept", F.array().cast("array<bigint>"))})
-               .select("_key", "_text", F.size("lines").alias("n"), stays.alias("stays")))
+               # inline() keeps the lines from being chosen again for every later use of them, such as a filter on the result.
+               .select("_key", F.inline(F.array(F.struct("_text", F.size("lines").alias("n"), stays.alias("stays"))))))
     if others:  # joined where the texts already lie, so that only the small columns move
         rows = docs.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min(F.struct(*others)).alias("row"))
         cleaned = cleaned.join(rows, "_key")
