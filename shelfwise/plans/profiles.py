@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,31 @@ def table_checks(spark: SparkSession, root: str, checks=CHECKED_KEYS) -> DataFra
                       (F.col("rows") > F.col("distinct_keys")).alias("duplicated"))
 
 
+REFERENCES = (
+    *((name, "store_id", "shops", "store_id") for name in ("target_register", "capacity_register", "stock_moves", "donor_settings", "transit_stops")),
+    ("donor_settings", "donor_id", "shops", "store_id"),
+    ("target_register", "product_id", "catalog", "product_id"),
+    ("stock_moves", "product_id", "catalog", "product_id"),
+    ("target_register", "type_id", "layer_types", "type_id"),
+    ("capacity_register", "type_id", "layer_types", "type_id"),
+)
+
+
+def orphan_keys(spark: SparkSession, root: str, references=REFERENCES) -> DataFrame:
+    """Per id column of a fact table, its rows and distinct ids, and those that the dimension table lacks.
+
+    Facts are counted per id before they meet the dimension, so a frequent id is one row in the join."""
+    parts = []
+    for name, column, dimension, key in references:
+        ids = table(spark, root, name).where(F.col(column).isNotNull()).groupBy(F.col(column).alias("id")).agg(F.count("*").alias("n"))
+        known = table(spark, root, dimension).select(F.col(key).alias("id"), F.lit(True).alias("known")).distinct()
+        missing = F.col("known").isNull()
+        parts.append(ids.join(known, "id", "left").agg(
+            F.lit(name).alias("table"), F.lit(column).alias("column"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("orphan_rows"), F.count("*").alias("ids"), F.count_if(missing).alias("orphan_ids")))
+    return reduce(DataFrame.union, parts)
+
+
 def require_checks_pass(checks: DataFrame) -> DataFrame:
     """Stop downstream work: raise when any table is empty or repeats a key."""
     failed = checks.filter(F.col("empty") | F.col("duplicated")).select("table").collect()

@@ -120,3 +120,35 @@ b AS (SELECT c, count(*) AS n FROM h GROUP BY c),
 p AS (SELECT x.c AS base, y.c AS addon, count(*) AS both FROM h x JOIN h y ON x.r = y.r AND x.c <> y.c GROUP BY ALL)
 SELECT p.base, p.addon, b.n AS base_receipts, p.both, p.both / b.n AS rate FROM p JOIN b ON b.c = p.base
 """
+
+ORPHAN_KEYS_SQL = """
+SELECT 'target_register' AS "table", 'store_id' AS "column", count(store_id) AS rows, count(store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_rows,
+       count(DISTINCT store_id) AS ids, count(DISTINCT store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_ids FROM target_register
+UNION ALL
+SELECT 'capacity_register' AS "table", 'store_id' AS "column", count(store_id) AS rows, count(store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_rows,
+       count(DISTINCT store_id) AS ids, count(DISTINCT store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_ids FROM capacity_register
+UNION ALL
+SELECT 'stock_moves' AS "table", 'store_id' AS "column", count(store_id) AS rows, count(store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_rows,
+       count(DISTINCT store_id) AS ids, count(DISTINCT store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_ids FROM stock_moves
+UNION ALL
+SELECT 'donor_settings' AS "table", 'store_id' AS "column", count(store_id) AS rows, count(store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_rows,
+       count(DISTINCT store_id) AS ids, count(DISTINCT store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_ids FROM donor_settings
+UNION ALL
+SELECT 'transit_stops' AS "table", 'store_id' AS "column", count(store_id) AS rows, count(store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_rows,
+       count(DISTINCT store_id) AS ids, count(DISTINCT store_id) FILTER (store_id NOT IN (SELECT store_id FROM shops)) AS orphan_ids FROM transit_stops
+UNION ALL
+SELECT 'donor_settings' AS "table", 'donor_id' AS "column", count(donor_id) AS rows, count(donor_id) FILTER (donor_id NOT IN (SELECT store_id FROM shops)) AS orphan_rows,
+       count(DISTINCT donor_id) AS ids, count(DISTINCT donor_id) FILTER (donor_id NOT IN (SELECT store_id FROM shops)) AS orphan_ids FROM donor_settings
+UNION ALL
+SELECT 'target_register' AS "table", 'product_id' AS "column", count(product_id) AS rows, count(product_id) FILTER (product_id NOT IN (SELECT product_id FROM catalog)) AS orphan_rows,
+       count(DISTINCT product_id) AS ids, count(DISTINCT product_id) FILTER (product_id NOT IN (SELECT product_id FROM catalog)) AS orphan_ids FROM target_register
+UNION ALL
+SELECT 'stock_moves' AS "table", 'product_id' AS "column", count(product_id) AS rows, count(product_id) FILTER (product_id NOT IN (SELECT product_id FROM catalog)) AS orphan_rows,
+       count(DISTINCT product_id) AS ids, count(DISTINCT product_id) FILTER (product_id NOT IN (SELECT product_id FROM catalog)) AS orphan_ids FROM stock_moves
+UNION ALL
+SELECT 'target_register' AS "table", 'type_id' AS "column", count(type_id) AS rows, count(type_id) FILTER (type_id NOT IN (SELECT type_id FROM layer_types)) AS orphan_rows,
+       count(DISTINCT type_id) AS ids, count(DISTINCT type_id) FILTER (type_id NOT IN (SELECT type_id FROM layer_types)) AS orphan_ids FROM target_register
+UNION ALL
+SELECT 'capacity_register' AS "table", 'type_id' AS "column", count(type_id) AS rows, count(type_id) FILTER (type_id NOT IN (SELECT type_id FROM layer_types)) AS orphan_rows,
+       count(DISTINCT type_id) AS ids, count(DISTINCT type_id) FILTER (type_id NOT IN (SELECT type_id FROM layer_types)) AS orphan_ids FROM capacity_register
+"""

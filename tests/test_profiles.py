@@ -46,3 +46,7 @@ def test_bounded_broadcast_hints_only_small_sides(spark):
 
     assert "broadcast" in plan(bounded_broadcast(small, 10)).lower()
     assert "broadcast" not in plan(bounded_broadcast(big, 10)).lower()
+
+
+def test_orphan_keys_match_reference_sql(spark, duck, root):
+    assert_same_rows(profiles.orphan_keys(spark, root), duck, profiles_sql.ORPHAN_KEYS_SQL)
