@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import register as reg
 from shelfwise.operators import runlog
-from shelfwise.operators.latest import latest_row
 from shelfwise.operators.messages import encode_target_messages as encode_layout
 from shelfwise.operators.messages import message_key, write_outbox
 from shelfwise.plans.common import table
