@@ -120,7 +120,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for all ends of ``links`` (a, b); component is the smallest id reachable.
 
     Labels spread to neighbours and jump to their label's label, so long chains shorten quickly."""
-    both = links.union(links.select("b", "a")).distinct().checkpoint()
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = links.select(F.inline(ways)).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.col("a")).alias("component")).checkpoint()
     while True:
         near = (both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("component").alias("near")))
@@ -134,12 +135,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets share at least ``percent`` of their union."""
+    """The ``pairs`` (a, b, further columns) whose shingle sets share at least ``percent`` of their union."""
     one, two = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     # The shorter way round first: a pair's sizes alone may rule it out.
     return (pairs.join(one, "a").join(two, "b")
-            .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
+            .where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select(pairs.columns))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85) -> DataFrame:
@@ -171,12 +172,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     one, two = sketches.alias("one"), sketches.alias("two")
     pairs = (pairs.join(one, F.col("pair.a") == F.col("one.id")).join(two, F.col("pair.b") == F.col("two.id"))
              .where(may_be_similar("one", "two", percent)).select("pair.a", "pair.b"))
-    links = similar(pairs, sets, percent).checkpoint()
-    components = connected_components(links)
+    linked = connected_components(similar(pairs, sets, percent))
+    components = classes.select("id").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component")).checkpoint()
 
     for last in (*[False] * LEADER_ROUNDS, True):
-        placed = (buckets.select("key", "id").join(components, "id", "left")
-                  .select("key", "id", F.coalesce("component", "id").alias("component")))
+        placed = buckets.select("key", "id").join(components, "id")
         # A leader from the bucket's first component, another one for each key: members meet many of it.
         open_keys = (placed.groupBy("key").agg(F.max("component").alias("d"), F.min(F.struct("component", F.xxhash64("key", "id").alias("turn"), "id")).alias("first"))
                      .where("first.component < d").select("key", F.col("first.component").alias("c"), F.col("first.id").alias("leader")))
@@ -186,17 +186,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
         if last:
             a, b = left.alias("a"), left.alias("b")
             close = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_be_similar("a", "b", percent)
-            pairs = a.join(b, close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+            pairs = a.join(b, close).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.col("a.component").alias("one"), F.col("b.component").alias("two"))
         else:
             a, b = left.where("component != c").alias("a"), sketches.withColumnRenamed("id", "leader").alias("b")
             pairs = (a.join(b, F.col("a.leader") == F.col("b.leader")).where(may_be_similar("a", "b", percent))
-                     .select(F.col("a.id").alias("a"), F.col("b.leader").alias("b")).distinct())
-        more = similar(pairs, sets, percent).checkpoint()
+                     .select(F.col("a.id").alias("a"), F.col("b.leader").alias("b"), F.col("a.component").alias("one"), F.col("a.c").alias("two")))
+        # New links join whole components, so only these are linked anew, not their members.
+        more = similar(pairs.distinct(), sets, percent).select(F.col("one").alias("a"), F.col("two").alias("b")).distinct().checkpoint()
         if not more.isEmpty():
-            links = links.union(more)
-            components = connected_components(links)
+            joined = connected_components(more).select(F.col("id").alias("component"), F.col("component").alias("whole"))
+            components = components.join(joined, "component", "left").select("id", F.coalesce("whole", "component").alias("component")).checkpoint()
 
-    found = classes.join(components, "id", "left").select("high", "low", F.coalesce("component", "id").alias("component"))
+    found = classes.join(components, "id").select("high", "low", "component")
     return (rows.select("id", "n", F.when(F.col("n") > 0, F.col("high")).alias("high"), "low").join(found, ["high", "low"], "left")
             .select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                     F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")))
