@@ -179,17 +179,17 @@ def fit_quality(documents: DataFrame, labels: DataFrame, key: str = "doc_id", te
     place = F.pmod(F.xxhash64(F.col("_key").cast("string")), F.lit(1_000_003)) / 1_000_003
     sample = agreed.where(place < share).select("_key", F.col("_label").cast("double").alias("_label"))
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")  # as lists of Python floats the sample would take eight times the memory
     def pooled(texts: pa.Array) -> pa.Array:
-        rows = document_vectors(texts, vectors)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * FEATURES, pa.int32()), pa.array(rows.ravel()))
+        return pa.array([row.tobytes() for row in document_vectors(texts, vectors)], pa.binary())
 
     rows = (documents.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(sample), "_key")
             .select("_key", "_label", pooled("_text").alias("_x")).collect())
     rows.sort(key=lambda r: (r[0], r[2]))
     if not rows:
         return QualityModel(vectors, np.zeros(FEATURES), np.ones(FEATURES), np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), 0.0)
-    return fit_network(np.array([r[2] for r in rows], float), np.array([r[1] for r in rows]), vectors)
+    x = np.frombuffer(b"".join(r[2] for r in rows), np.float32).reshape(-1, FEATURES)
+    return fit_network(x.astype(float), np.array([r[1] for r in rows]), vectors)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
