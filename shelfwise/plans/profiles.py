@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators import profile
+from shelfwise.operators.ordered import range_running_sum
 from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.plans.common import table
 
@@ -199,3 +200,27 @@ def attach_rate(spark: SparkSession, root: str) -> DataFrame:
     receipts = F.max(F.when(F.col("base") == F.col("addon"), F.col("both"))).over(Window.partitionBy("base"))
     return (pairs.withColumn("base_receipts", receipts).filter(F.col("base") != F.col("addon"))
             .select("base", "addon", "base_receipts", "both", (F.col("both") / F.col("base_receipts")).alias("rate")))
+
+
+def abc_products(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """ABC analysis: each hub's products ranked by the value moved in a year and classed by cumulative share.
+
+    Products ahead of which less than 80 percent of the hub's value lies are class A, up to 95 percent B, the rest C.
+    Values are summed as whole ten-thousandths, so that the limits are exact. Running sums go over the distinct
+    values of a hub in ranges; no hub is sorted in one task."""
+    day = F.col("day")
+    moved = (table(spark, root, "stock_moves").filter((day >= dt.date(year, 1, 1)) & (day < dt.date(year + 1, 1, 1)))
+             .groupBy("store_id", "product_id").agg(F.sum("general").alias("units"))
+             .join(table(spark, root, "shops").select("store_id", "hub_id"), "store_id")
+             .groupBy("hub_id", "product_id").agg(F.sum("units").alias("units"))
+             .join(table(spark, root, "catalog").select("product_id", "price"), "product_id"))
+    valued = (moved.select("hub_id", "product_id", F.round(F.col("units") * F.col("price") * 10000).cast("long").alias("ticks"))
+              .filter("ticks > 0"))
+    steps = valued.groupBy("hub_id", (-F.col("ticks")).alias("place")).agg(F.sum("ticks").alias("sum"), F.lit(1).cast("long").alias("one"))
+    steps = range_running_sum(steps, ["hub_id"], "place", "sum", out="reached", total="hub_total")
+    steps = range_running_sum(steps, ["hub_id"], "place", "one", out="rank")
+    ahead = F.col("reached") - F.col("sum")
+    classed = steps.select("hub_id", (-F.col("place")).alias("ticks"), "rank", "hub_total",
+                           F.when(ahead * 5 < F.col("hub_total") * 4, "A").when(ahead * 20 < F.col("hub_total") * 19, "B").otherwise("C").alias("class"))
+    return valued.join(classed, ["hub_id", "ticks"]).select(
+        "hub_id", "product_id", (F.col("ticks") / 10000).alias("value"), (F.col("ticks") / F.col("hub_total")).alias("share"), "rank", "class")

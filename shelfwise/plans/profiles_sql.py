@@ -152,3 +152,16 @@ UNION ALL
 SELECT 'capacity_register' AS "table", 'type_id' AS "column", count(type_id) AS rows, count(type_id) FILTER (type_id NOT IN (SELECT type_id FROM layer_types)) AS orphan_rows,
        count(DISTINCT type_id) AS ids, count(DISTINCT type_id) FILTER (type_id NOT IN (SELECT type_id FROM layer_types)) AS orphan_ids FROM capacity_register
 """
+
+ABC_PRODUCTS_SQL = """
+WITH v AS (SELECT s.hub_id, m.product_id, CAST(round(sum(m.general) * any_value(c.price) * 10000) AS BIGINT) AS ticks
+           FROM stock_moves m JOIN shops s USING (store_id) JOIN catalog c USING (product_id)
+           WHERE year(m.day) = 2024 GROUP BY ALL),
+r AS (SELECT *, sum(ticks) OVER (PARTITION BY hub_id) AS total, dense_rank() OVER (PARTITION BY hub_id ORDER BY ticks DESC) AS rank,
+             sum(ticks) OVER (PARTITION BY hub_id ORDER BY ticks DESC RANGE UNBOUNDED PRECEDING)
+             - sum(ticks) OVER (PARTITION BY hub_id, ticks) AS ahead
+      FROM v WHERE ticks > 0)
+SELECT hub_id, product_id, ticks / 10000 AS value, ticks / total AS share, rank,
+       CASE WHEN ahead * 5 < total * 4 THEN 'A' WHEN ahead * 20 < total * 19 THEN 'B' ELSE 'C' END AS class
+FROM r
+"""

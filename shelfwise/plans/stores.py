@@ -273,6 +273,28 @@ def frequency_rank(spark: SparkSession, root: str, col: str = "store_type") -> D
     return frequency_rank_table(table(spark, root, "shops"), col)
 
 
+def encode_by_rank(rows: DataFrame, learned: DataFrame, col: str, out: str, is_new: str = "is_new") -> DataFrame:
+    """``rows`` with the rank that ``learned`` (value, rank) gives to ``col``, null being a value like any other.
+
+    New rows with a value that isn't learned take the greatest rank among the other new rows, or null if there is none."""
+    ranks = learned.select(F.col("value").alias("_value"), F.col("rank").alias(out))
+    coded = rows.join(ranks, F.col(col).eqNullSafe(F.col("_value")), "left").drop("_value")
+    greatest = coded.filter(is_new).agg(F.max(out)).scalar()
+    return coded.withColumn(out, F.coalesce(out, greatest))
+
+
+def encode_new_stores(spark: SparkSession, root: str, opened_by=dt.date(2024, 11, 2)) -> DataFrame:
+    """City, type and format of every store as frequency ranks learned on mature stores alone.
+
+    Mature stores opened on or before ``opened_by``; new stores never change their ranks."""
+    coded = (table(spark, root, "shops").filter(F.col("opened").isNotNull())
+             .select("store_id", (F.col("opened") > opened_by).alias("is_new"), "city_id", "store_type", "format"))
+    mature = coded.filter(~F.col("is_new"))
+    for col, out in (("city_id", "city_rank"), ("store_type", "type_rank"), ("format", "format_rank")):
+        coded = encode_by_rank(coded, frequency_rank_table(mature, col), col, out)
+    return coded.select("store_id", "is_new", "city_rank", "type_rank", "format_rank")
+
+
 def cluster_profile(spark: SparkSession, root: str, group: str = "format") -> DataFrame:
     """Size, mean yearly sales and centroid distances between store groups."""
     shops = table(spark, root, "shops")

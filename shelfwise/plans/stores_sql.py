@@ -144,6 +144,18 @@ p AS (SELECT *, sum(d) OVER (ORDER BY count DESC, value NULLS LAST ROWS UNBOUNDE
 SELECT value, count, CAST(round((share - r) / 0.2) + drops AS INTEGER) AS rank FROM p
 """
 
+MATURE_RANKS = "{col}_ranks AS (" + FREQUENCY_RANK_SQL.replace("store_type", "{col}").replace("FROM shops", "FROM shops WHERE opened <= DATE '2024-11-02'") + ")"
+ENCODE_NEW_STORES_SQL = "WITH " + ",".join(MATURE_RANKS.format(col=c) for c in ("city_id", "store_type", "format")) + """,
+coded AS (SELECT store_id, opened > DATE '2024-11-02' AS is_new, a.rank AS a, b.rank AS b, c.rank AS c
+          FROM shops s LEFT JOIN city_id_ranks a ON s.city_id IS NOT DISTINCT FROM a.value
+          LEFT JOIN store_type_ranks b ON s.store_type IS NOT DISTINCT FROM b.value
+          LEFT JOIN format_ranks c ON s.format IS NOT DISTINCT FROM c.value
+          WHERE opened IS NOT NULL)
+SELECT store_id, is_new, coalesce(a, max(a) OVER (PARTITION BY is_new)) AS city_rank,
+       coalesce(b, max(b) OVER (PARTITION BY is_new)) AS type_rank, coalesce(c, max(c) OVER (PARTITION BY is_new)) AS format_rank
+FROM coded
+"""
+
 CLUSTER_PROFILE_SQL = "WITH " + YEAR_SALES + """,
 m AS (SELECT max(sales_area) AS ms, max(warehouse_area) AS mw FROM shops),
 d AS (SELECT s.format, coalesce(s.sales_area, 0) / m.ms AS f1, coalesce(s.warehouse_area, 0) / m.mw AS f2,

@@ -210,6 +210,22 @@ def capacity_state(spark: SparkSession, root: str, division: str = "north", as_o
 CAPACITY_KEYS = ("type_id", "store_id", "category", "unit")
 
 
+def capacity_breaches(spark: SparkSession, root: str, division: str = "north", as_of=dt.date(2024, 11, 15),
+                      tolerance: float = 0.0001) -> DataFrame:
+    """Store categories whose current targets exceed the capacity in force, and whether their layer type may do so.
+
+    A capacity without ``max_count`` has no limit. Targets of products that the catalog lacks have no category and
+    count nowhere. A layer type may exceed its capacity unless its ``over_capacity`` is 0."""
+    goods = table(spark, root, "catalog").select("product_id", "category", "unit")
+    load = current_targets(spark, root).join(goods, "product_id").groupBy(*CAPACITY_KEYS).agg(F.sum("quantity").alias("load"))
+    over = (load.join(capacity_state(spark, root, division, as_of).select(*CAPACITY_KEYS, "max_count"), list(CAPACITY_KEYS))
+            .withColumn("excess", F.col("load") - F.col("max_count")).filter(F.col("excess") > tolerance))
+    types = table(spark, root, "layer_types").select("type_id", "over_capacity")
+    return over.join(types, "type_id", "left").select(
+        *CAPACITY_KEYS, "load", F.col("max_count").cast("double").alias("max_count"), "excess",
+        F.coalesce(F.col("over_capacity") != 0, F.lit(True)).alias("may_exceed"))
+
+
 def capacity_states(spark: SparkSession, root: str, division: str = "north",
                     old_as_of=dt.date(2024, 6, 30), new_as_of=dt.date(2024, 11, 15)) -> tuple[DataFrame, DataFrame]:
     """Capacities in force on two dates; the later ones keep zeros, which retire a capacity."""

@@ -99,6 +99,14 @@ CAPACITY_STATE_SQL = "WITH " + CAPACITY_STATE_BODY.format(
 SELECT * FROM state
 """
 
+CAPACITY_BREACHES_SQL = "WITH targets AS (" + CURRENT_TARGETS_SQL + "), capacities AS (" + CAPACITY_STATE_SQL + """),
+loads AS (SELECT t.type_id, t.store_id, c.category, c.unit, sum(t.quantity) AS load
+          FROM targets t JOIN catalog c USING (product_id) GROUP BY ALL)
+SELECT l.*, max_count::DOUBLE AS max_count, load - max_count AS excess, coalesce(over_capacity <> 0, true) AS may_exceed
+FROM loads l JOIN capacities USING (type_id, store_id, category, unit) LEFT JOIN layer_types y USING (type_id)
+WHERE load - max_count > 0.0001
+"""
+
 CAPACITY_DELTA_SQL = (
     "WITH "
     + CAPACITY_STATE_BODY.format(name="old_s", next_day="2024-07-01", zero_rule="AND min_count <> 0")

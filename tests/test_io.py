@@ -65,3 +65,11 @@ def test_html_table_rows(spark):
     second = html.table_rows(pages, 1).collect()
     assert len(second) == 1 and second[0].cells == ["z"]
     assert html.table_rows(pages, 2).count() == 0
+
+
+def test_typed_table_decodes_entities_and_keeps_white_space(spark):
+    html_text = ("<table><tr><th>id</th><th>name</th></tr><tr><td>7</td><td> a &amp;lt; b &lt;c&gt; </td></tr>"
+                 "<TR><td>x</td></TR></table>")
+    pages = spark.createDataFrame([(1, html_text), (2, None)], "page_id long, html string")
+    rows = [tuple(r) for r in html.typed_table(pages, {"id": "bigint", "name": "string"}).orderBy("row_no").collect()]
+    assert rows == [(1, 1, 7, " a &lt; b <c> "), (1, 2, None, None)]

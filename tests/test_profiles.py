@@ -16,6 +16,7 @@ CASES = [
     (profiles.table_checks, profiles_sql.TABLE_CHECKS_SQL),
     (profiles.hub_movements, profiles_sql.HUB_MOVEMENTS_SQL),
     (profiles.attach_rate, profiles_sql.ATTACH_RATE_SQL),
+    (profiles.abc_products, profiles_sql.ABC_PRODUCTS_SQL),
 ]
 
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from shelfwise.plans import stores, stores_sql
@@ -15,6 +17,7 @@ CASES = [
     (stores.trim_extremes, stores_sql.TRIM_EXTREMES_SQL),
     (stores.one_hot, stores_sql.ONE_HOT_SQL),
     (stores.frequency_rank, stores_sql.FREQUENCY_RANK_SQL),
+    (stores.encode_new_stores, stores_sql.ENCODE_NEW_STORES_SQL),
     (stores.cluster_profile, stores_sql.CLUSTER_PROFILE_SQL),
     (stores.store_silhouette, stores_sql.STORE_SILHOUETTE_SQL),
     (stores.store_feature_screen, stores_sql.STORE_FEATURE_SCREEN_SQL),
@@ -63,3 +66,16 @@ def test_radius_join_equals_brute_force(spark):
 def test_silhouette_with_small_point_arrays_matches_reference_sql(spark, duck, root):
     job = stores.store_silhouette(spark, root, block_size=3)
     assert_same_rows(job, duck, stores_sql.STORE_SILHOUETTE_SQL)
+
+
+def test_new_stores_never_change_the_ranks_of_mature_ones(spark, tmp_path):
+    mature = [(i, dt.date(2020, 1, 1), i % 3, "a" if i < 8 else None, "f") for i in range(12)]
+    new = [(100, dt.date(2024, 12, 1), 0, None, "unseen"), (101, dt.date(2024, 12, 1), 77, "unseen", "unseen"), (102, None, 1, "a", "f")]
+    results = []
+    for name, rows in (("one", mature), ("two", mature + new)):
+        spark.createDataFrame(rows, "store_id long, opened date, city_id long, store_type string, format string").write.parquet(str(tmp_path / name / "shops.parquet"))
+        results.append({r.store_id: tuple(r)[1:] for r in stores.encode_new_stores(spark, str(tmp_path / name)).collect()})
+    alone, together = results
+    assert {k: v for k, v in together.items() if k < 100} == alone and 102 not in together
+    assert together[100] == (True, alone[0][1], alone[11][2], None)  # null is a known type; no new store has a known format
+    assert together[101] == (True, alone[0][1], alone[11][2], None)  # unseen values rank with the greatest known one

@@ -12,6 +12,7 @@ CASES = [
     (targets.retract_all_targets, targets_sql.RETRACT_ALL_TARGETS_SQL),
     (targets.capacity_state, targets_sql.CAPACITY_STATE_SQL),
     (targets.capacity_delta, targets_sql.CAPACITY_DELTA_SQL),
+    (targets.capacity_breaches, targets_sql.CAPACITY_BREACHES_SQL),
     (targets.active_layers, targets_sql.ACTIVE_LAYERS_SQL),
     (targets.overlap_actions, targets_sql.OVERLAP_ACTIONS_SQL),
     (targets.exclude_categories, targets_sql.EXCLUDE_CATEGORIES_SQL),
