@@ -140,6 +140,31 @@ def store_cohorts(spark: SparkSession, root: str, as_of=dt.date(2025, 1, 1), day
     )
 
 
+CHECKED_FEATURES = ("sales_area", "warehouse_area", "supply_days", "own_3km", "rival_3km", "routes_300")
+
+
+def new_store_checks(spark: SparkSession, root: str, min_cohort: int = 13) -> DataFrame:
+    """Per new store and feature: the cohort's quartiles and sales, and whether the store itself is an outlier there.
+
+    A store must lie strictly inside the 1.5 IQR fences, so equal quartiles or a missing value make it an outlier. An
+    estimate may use a feature if the store is no outlier on it and the cohort has ``min_cohort`` stores with the new one."""
+    features = (impute_store_areas(spark, root)
+                .join(table(spark, root, "shops").select("store_id", "supply_days"), "store_id")
+                .join(neighbour_counts(spark, root).select("store_id", "own_3km", "rival_3km"), "store_id")
+                .join(route_access(spark, root).select("store_id", "routes_300"), "store_id", "left"))
+    values = features.unpivot("store_id", [F.col(c).cast("double").alias(c) for c in CHECKED_FEATURES], "feature", "value")
+    old, quartiles = F.col("status") == "old", F.percentile("value", F.array(F.lit(0.25), F.lit(0.75)))
+    checked = (store_cohorts(spark, root).join(values, "store_id").groupBy("target_id", "feature").agg(
+        F.max(F.when(~old, F.col("value"))).alias("value"), F.count("value").alias("n"), quartiles[0].alias("q1"), quartiles[1].alias("q3"),
+        F.count(F.lit(1)).alias("_stores"), F.count_if(old).alias("old_stores"),
+        F.avg(F.when(old, F.col("y"))).alias("y_mean"), F.percentile(F.when(old, F.col("y")), 0.5).alias("y_median")))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = (F.col("value") > F.col("q1") - reach) & (F.col("value") < F.col("q3") + reach)
+    checked = checked.withColumn("outlier", ~F.coalesce(inside, F.lit(False)))
+    return checked.select("target_id", "feature", "value", "n", "q1", "q3", "outlier",
+                          (~F.col("outlier") & (F.col("_stores") >= min_cohort)).alias("usable"), "old_stores", "y_mean", "y_median")
+
+
 INTERACTION_FEATURES = ("sales_area", "warehouse_area", "supply_days")
 
 

@@ -77,6 +77,21 @@ SELECT c.target_id, c.store_id, c.hub_id, c.status, coalesce(ys.y, 0.0) AS y
 FROM c LEFT JOIN ys ON ys.store_id = c.store_id
 """
 
+NEW_STORE_CHECKS_SQL = f"""
+WITH cohort AS ({STORE_COHORTS_SQL}), areas AS ({IMPUTE_STORE_AREAS_SQL}), near AS ({NEIGHBOUR_COUNTS_SQL}), routes AS ({ROUTE_ACCESS_SQL}),
+features AS (SELECT s.store_id, a.sales_area, a.warehouse_area, s.supply_days, n.own_3km, n.rival_3km, r.routes_300
+             FROM shops s JOIN areas a USING (store_id) JOIN near n USING (store_id) LEFT JOIN routes r USING (store_id)),
+long AS (""" + " UNION ALL ".join(
+    f"SELECT store_id, '{c}' AS feature, {c}::DOUBLE AS value FROM features"
+    for c in ("sales_area", "warehouse_area", "supply_days", "own_3km", "rival_3km", "routes_300")) + """),
+g AS (SELECT target_id, feature, max(value) FILTER (status = 'new') AS value, count(value) AS n,
+             quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3, count(*) AS stores,
+             count(*) FILTER (status = 'old') AS old_stores, avg(y) FILTER (status = 'old') AS y_mean, median(y) FILTER (status = 'old') AS y_median
+      FROM cohort JOIN long USING (store_id) GROUP BY ALL),
+o AS (SELECT *, NOT coalesce(value > q1 - 1.5 * (q3 - q1) AND value < q3 + 1.5 * (q3 - q1), false) AS outlier FROM g)
+SELECT target_id, feature, value, n, q1, q3, outlier, NOT outlier AND stores >= 13 AS usable, old_stores, y_mean, y_median FROM o
+"""
+
 INTERACTION_FEATURES_SQL = """
 WITH s AS (SELECT store_id, CAST(sales_area AS DOUBLE) AS a, CAST(warehouse_area AS DOUBLE) AS w,
                   CAST(supply_days AS DOUBLE) AS d FROM shops)

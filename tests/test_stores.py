@@ -11,6 +11,7 @@ CASES = [
     (stores.route_access, stores_sql.ROUTE_ACCESS_SQL),
     (stores.impute_store_areas, stores_sql.IMPUTE_STORE_AREAS_SQL),
     (stores.store_cohorts, stores_sql.STORE_COHORTS_SQL),
+    (stores.new_store_checks, stores_sql.NEW_STORE_CHECKS_SQL),
     (stores.interaction_features, stores_sql.INTERACTION_FEATURES_SQL),
     (stores.hub_linear_fit, stores_sql.HUB_LINEAR_FIT_SQL),
     (stores.iqr_filter, stores_sql.IQR_FILTER_SQL),
