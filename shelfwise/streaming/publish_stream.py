@@ -22,6 +22,7 @@ from shelfwise.operators.messages import encode_target_messages, write_outbox
 
 MANIFEST_SCHEMA = "seq int, batch_id string, day date, path string"
 DELTA_COLUMNS = ["type_id", "store_id", "product_id", "old_quantity", "new_quantity", "status"]
+CHANGE_SCHEMA = "seq long, type_id string, store_id long, product_id long, old_quantity double, new_quantity double, status string"
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,14 @@ def publish_snapshot(spark: SparkSession, to: Publication, manifest: Row) -> boo
     return True
 
 
+def recorded_changes(spark: SparkSession, to: Publication) -> DataFrame:
+    """The changes of all published snapshots (``seq`` and DELTA_COLUMNS); no rows if every snapshot was refused."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(to.changes)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    return spark.read.parquet(to.changes).select("seq", *DELTA_COLUMNS)
+
+
 def snapshot_batch_function(spark: SparkSession, to: Publication):
     def process(manifests: DataFrame, epoch_id: int) -> None:
         for row in sorted(manifests.collect(), key=lambda r: r.seq):
