@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import models
+from shelfwise.operators.boosting import Fit, fit_boosted
 from shelfwise.operators.classify import roc_auc
 from shelfwise.plans.common import table
 from shelfwise.plans.screening import is_training, segment_match
@@ -39,14 +40,14 @@ def tune_classifier(spark: SparkSession, root: str, n_settings: int = 20, folds:
     """
     checks = table(spark, root, "health_checks")
     features = screening_features(checks)
-    train = checks.filter(is_training()).withColumn("_cv_fold", F.pmod(F.col(KEY), F.lit(folds)).cast("int"))
-    best, scores = models.tune(train, features, LABEL, "_cv_fold", models.random_settings(n_settings))
-    report = [(str(s), float(m)) for s, m in scores]
+    folded = checks.withColumn("_cv_fold", F.pmod(F.col(KEY), F.lit(folds)).cast("int"))
+    scores, areas = models.tune(folded, features, LABEL, "_cv_fold", models.random_settings(n_settings),
+                                is_training(), KEY)
+    report = [(str(s), float(m)) for s, m in areas]
     spark.createDataFrame(report, "setting string, cv_auc double").write.mode("overwrite").parquet(
         report_path or work_dir(spark, "reports", source_key(root), "tuning")
     )
-    scored = best.transform(models.as_double(checks, features, LABEL))
-    return scored.select(KEY, models.positive_probability().alias("p"))
+    return scores
 
 
 LEAVES = (
@@ -68,20 +69,12 @@ def segment_models(spark: SparkSession, root: str) -> DataFrame:
     """Held-out AUC of one global model against one model per segment leaf (pooled scores)."""
     checks = table(spark, root, "health_checks").withColumn("_leaf", leaf_column())
     features = screening_features(checks.drop("_leaf"))
-    data = models.as_double(checks, features, LABEL)
-    train, test = data.filter(is_training()), data.filter(~is_training())
-    global_scores = models.feature_pipeline(features, LABEL).fit(train).transform(test).select(
-        LABEL, models.positive_probability().alias("p")
-    )
     leaf_names = [name for name, _ in LEAVES] + ["rest"]
-    parts = []
-    for name in leaf_names:
-        model = models.feature_pipeline(features, LABEL).fit(train.filter(F.col("_leaf") == name))
-        parts.append(model.transform(test.filter(F.col("_leaf") == name)).select(
-            LABEL, models.positive_probability().alias("p")))
-    pooled = parts[0]
-    for p in parts[1:]:
-        pooled = pooled.unionByName(p)
+    training = {"global": is_training()} | {n: is_training() & (F.col("_leaf") == n) for n in leaf_names}
+    scored = fit_boosted(checks, features, LABEL, training, {n: Fit(n) for n in training},
+                         keep=[KEY, LABEL, "_leaf"]).scores().filter(~is_training())
+    global_scores = scored.select(LABEL, F.col("global").alias("p"))
+    pooled = scored.select(LABEL, F.coalesce(*[F.when(F.col("_leaf") == n, F.col(n)) for n in leaf_names]).alias("p"))
     g = roc_auc(global_scores, "p", LABEL).select(F.lit("global").alias("approach"), F.col("n").alias("n_test"),
                                                   F.col("auc").alias("test_auc"))
     s = roc_auc(pooled, "p", LABEL).select(F.lit("per_leaf").alias("approach"), F.col("n").alias("n_test"),
@@ -124,13 +117,13 @@ def compare_training_sets(spark: SparkSession, root: str) -> DataFrame:
 
     checks = table(spark, root, "health_checks")
     features = screening_features(checks)
-    data = models.as_double(checks, features, LABEL).withColumn("_clean", ~segment_match(WEAK_SEGMENTS))
-    train, test = data.filter(is_training()), data.filter(~is_training())
+    data = checks.withColumn("_clean", ~segment_match(WEAK_SEGMENTS))
+    training = {"full": is_training(), "cleaned": is_training() & F.col("_clean")}
+    test = fit_boosted(data, features, LABEL, training, {n: Fit(n) for n in training},
+                       keep=[KEY, LABEL, "_clean"]).scores().filter(~is_training())
     parts = []
-    for train_set, rows in (("full", train), ("cleaned", train.filter("_clean"))):
-        scored = models.feature_pipeline(features, LABEL).fit(rows).transform(test).select(
-            LABEL, "_clean", models.positive_probability().alias("p")
-        )
+    for train_set in training:
+        scored = test.select(LABEL, "_clean", F.col(train_set).alias("p"))
         for test_set, sub in (("full", scored), ("cleaned", scored.filter("_clean"))):
             parts.append(roc_auc(sub, "p", LABEL).select(
                 F.lit(train_set).alias("train_set"), F.lit(test_set).alias("test_set"),
@@ -152,23 +145,18 @@ def encoding_ablation(spark: SparkSession, root: str, encoded: tuple[str, ...] =
 
     The first row (encoding ``none``) is the model with every feature numeric; each
     other row refits it with one feature's distinct values encoded as indicators, and ``auc_change`` is the difference to the first row.
-    Distinct counts come from one aggregate pass; every fit is a distributed MLlib fit.
+    Distinct counts come from one aggregate pass; all models are fitted together.
     """
     checks = table(spark, root, "health_checks")
     features = screening_features(checks)
-    data = models.as_double(checks, features, LABEL)
-    train, test = data.filter(is_training()), data.filter(~is_training())
-    levels = data.agg(*[F.count_distinct(f).alias(f) for f in features]).first().asDict()
-
-    def held_out(pipeline):
-        scored = pipeline.fit(train).transform(test).select(LABEL, models.positive_probability().alias("p"))
-        return roc_auc(scored, "p", LABEL).first()
-
-    base = held_out(models.feature_pipeline(features, LABEL))
-    rows = [("none", None, int(base["n"]), base["auc"], 0.0)]
-    for f in encoded:
-        if levels[f] > 1:
-            r = held_out(models.one_hot_pipeline(features, f, LABEL))
-            change = None if r["auc"] is None or base["auc"] is None else r["auc"] - base["auc"]
-            rows.append((f, int(levels[f]), int(r["n"]), r["auc"], change))
+    levels = checks.agg(*[F.count_distinct(f).alias(f) for f in encoded]).first().asDict()
+    fits = {"none": Fit("train")} | {f: Fit("train", one_hot=f) for f in encoded if levels[f] > 1}
+    test = fit_boosted(checks, features, LABEL, {"train": is_training()}, fits,
+                       keep=[KEY, LABEL]).scores().filter(~is_training())
+    areas = {f: roc_auc(test, f, LABEL).first() for f in fits}
+    base = areas["none"]["auc"]
+    rows = []
+    for f, r in areas.items():
+        change = None if r["auc"] is None or base is None else r["auc"] - base
+        rows.append((f, levels.get(f), int(r["n"]), r["auc"], change))
     return spark.createDataFrame(rows, ABLATION_SCHEMA)
