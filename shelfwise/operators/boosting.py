@@ -36,6 +36,8 @@ QUANTILES = [i / 32 for i in range(1, 32)]
 BLOCK_ROWS = 16384
 #: Residuals are summed as whole multiples of 1 / UNIT, so sums do not depend on the order of rows.
 UNIT = 2.0**20
+#: Every pass reads all blocks, so they stay as they are instead of being compressed and unpacked each time.
+KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 SCORE_STEPS = 10000
 DEFAULTS = {"maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 1.0, "featureSubsetStrategy": "all",
             "minInstancesPerNode": 1}
@@ -95,7 +97,7 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, training: Ma
     blocks = rows.mapInArrow(partial(to_blocks, label=label, marks=list(marks.values()), bins=list(bins.values()),
                                      n_fits=len(models)), "block binary")
     state = blocks.repartition(sc.defaultParallelism).rdd.map(lambda r: pickle.loads(r[0]))
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
+    state = state.persist(KEPT)
     columns = list(bins.values())
     before = None
     for t in range(max_iter):
@@ -104,7 +106,7 @@ def fit_boosted(df: DataFrame, features: Sequence[str], label: str, training: Ma
             before.unpersist()
         weights = [1.0 if t == 0 else s["stepSize"] for _, _, s in models]
         before, state = state, state.map(partial(add_trees, models=models, trees=trees, weights=weights))
-        state = state.persist(StorageLevel.MEMORY_AND_DISK)
+        state = state.persist(KEPT)
     state.count()
     if before:
         before.unpersist()

@@ -73,3 +73,9 @@ def test_rows_without_label_or_feature_are_scored_and_scores_order_the_rest(rows
     assert roc_auc(scores, "p", "y").first().auc > 0.85
     assert [r["fold"] for r in report] == [0, 1, 2, 3]
     assert all(r["train_auc"] > 0.85 and r["test_auc"] > 0.8 for r in report)
+
+
+def test_blocks_are_not_packed_again_for_each_pass(rows):
+    fitted = fit_boosted(rows, ["x"], "y", {"all": F.lit(True)}, {"p": Fit("all")}, keep=["id"], max_iter=1)
+    assert fitted.state.getStorageLevel().deserialized
+    fitted.release()
