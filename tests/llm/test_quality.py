@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfwise.llm.quality import fit_quality, quality_score, word_vectors
+from shelfwise.llm.quality import fit_quality, quality_score, word_slots, word_vectors
 
 
 def corpus(spark, n=400):
@@ -36,3 +39,22 @@ def test_nulls_ties_and_empty_tables(spark):
     assert len(set(scores)) == 1 and 0 <= scores[0] <= 1
     unfitted = fit_quality(rows.limit(0), odd.limit(0))
     assert {r[0] for r in rows.select(quality_score(F.col("text"), unfitted)).collect()} == {0.5}
+
+
+def test_memory_of_long_texts(spark):
+    """Made-up texts: hashing holds few copies of them, and workers get them a few MB at a time."""
+    texts = pa.array(["a few words of text " * 500] * 200)
+    tracemalloc.start()
+    word_slots(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * texts.nbytes
+    rows = corpus(spark, 40)
+    fit_quality(rows, rows)
+
+    @F.arrow_udf("long")
+    def batch_rows(column: pa.Array) -> pa.Array:
+        return pa.array([len(column)] * len(column))
+
+    long_texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.concat("id", F.lit(" word")), 1000).alias("text"))
+    assert max(r[0] for r in long_texts.select(batch_rows("text")).collect()) < 1000
