@@ -1,6 +1,7 @@
 import numpy as np
+from pyspark.sql import functions as F
 
-from shelfwise.llm.line_dedup import CLASSES, EDITS, MIN_CHARS, drop_repeated_lines
+from shelfwise.llm.line_dedup import CLASSES, EDITS, MIN_CHARS, drop_repeated_lines, letter_counts
 
 
 def edits(a, b):
@@ -85,3 +86,10 @@ def test_many_lines_with_one_beginning(spark):
     rows += [(10_000 + i, rows[i][1].replace("licence", "license")) for i in range(0, 3000, 100)]
     out = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert out == {k: "" if k >= 10_000 else t for k, t in rows}
+
+
+def test_an_edit_changes_two_bits_of_the_letter_counts_at_most(spark):
+    """Made-up lines with up to 25 of one letter, so that its number starts again, and one letter replaced or dropped."""
+    rows = [("e" * n + "t", changed) for n in range(1, 26) for changed in ("e" * (n - 1) + "ot", "e" * (n - 1) + "t", "e" * n + "tx")]
+    bits = F.bit_count(letter_counts(F.col("a")).bitwiseXOR(letter_counts(F.col("b"))))
+    assert [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(bits).collect()] == [2, 1, 0] * 25
