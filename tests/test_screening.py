@@ -1,6 +1,9 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.operators import classify
+from shelfwise.operators.splits import range_sums
 from shelfwise.plans import screening, screening_sql
 from tests.compare import assert_same_rows
 
@@ -33,3 +36,17 @@ def test_auc_counts_ties_as_half(spark):
 def test_auc_null_without_both_classes(spark):
     df = spark.createDataFrame([(1.0, 1), (2.0, 1)], "s double, y int")
     assert classify.roc_auc(df, "s", "y").collect()[0].auc is None
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 60])
+def test_split_sums_with_ties_across_batches(batch_rows):
+    rng = np.random.default_rng(4)
+    score, label, x = np.sort(rng.integers(0, 9, 60)).astype(float), rng.integers(0, 2, 60), rng.integers(0, 5, 60).astype(float)
+    table = pa.table({"_score": score, "_label": pa.array(label, pa.int32()), "x": x})
+    rows = [r for b in range_sums(iter(table.to_batches(batch_rows)), {"x": np.array([1.0, 3.0])}) for r in b.to_pylist()]
+    assert len(rows) == 4
+    for r in rows:
+        side = x <= r["threshold"] if r["side"] == "le" else x > r["threshold"]
+        p, q = score[side & (label == 1)], score[side & (label == 0)]
+        won = (p[:, None] > q).sum() + (p[:, None] == q).sum() / 2
+        assert (r["n"], r["pos"], r["neg"], r["won"]) == (side.sum(), len(p), len(q), won)
