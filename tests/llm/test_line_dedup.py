@@ -1,7 +1,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwise.llm.line_dedup import CLASSES, EDITS, MIN_CHARS, drop_repeated_lines, letter_counts
+from shelfwise.llm.line_dedup import CLASSES, EDITS, MIN_CHARS, drop_repeated_lines, letter_counts, line_keys
+from shelfwise.llm.line_dedup import nearly_equal as close_lines
 
 
 def edits(a, b):
@@ -93,3 +94,14 @@ def test_an_edit_changes_two_bits_of_the_letter_counts_at_most(spark):
     rows = [("e" * n + "t", changed) for n in range(1, 26) for changed in ("e" * (n - 1) + "ot", "e" * (n - 1) + "t", "e" * n + "tx")]
     bits = F.bit_count(letter_counts(F.col("a")).bitwiseXOR(letter_counts(F.col("b"))))
     assert [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(bits).collect()] == [2, 1, 0] * 25
+
+
+def test_two_lines_are_compared_once_however_many_windows_they_share(spark):
+    text = "the quick brown fox jumps over the lazy dog near the old river bank"
+    rows = spark.createDataFrame([(1, text), (2, text.replace("lazy", "lazier"))], "_key long, line string")
+    placed = rows.select("_key", "line", F.length("line").alias("n"), letter_counts(F.col("line")).alias("letters"), line_keys(F.col("line")).alias("pieces"))
+    placed = placed.withColumn("piece", F.explode("pieces"))
+    a, b = placed.where("_key = 1").alias("a"), placed.where("_key = 2").alias("b")
+    shared = a.join(b, F.col("a.piece") == F.col("b.piece"))
+    assert shared.count() > 1
+    assert shared.where(close_lines("a", "b")).count() == 1
