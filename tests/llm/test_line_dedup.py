@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfwise.llm.line_dedup import CLASSES, EDITS, MIN_CHARS, drop_repeated_lines, letter_counts, line_keys
+from shelfwise.llm.line_dedup import CLASSES, EDITS, FILTER_BITS, MIN_CHARS, drop_repeated_lines, filter_size, letter_counts, line_keys
 from shelfwise.llm.line_dedup import nearly_equal as close_lines
 
 
@@ -105,3 +105,8 @@ def test_two_lines_are_compared_once_however_many_windows_they_share(spark):
     shared = a.join(b, F.col("a.piece") == F.col("b.piece"))
     assert shared.count() > 1
     assert shared.where(close_lines("a", "b")).count() == 1
+
+
+def test_the_filter_of_few_values_is_small():
+    assert filter_size(1000) <= 1 << 15
+    assert filter_size(10**9) == FILTER_BITS
