@@ -161,6 +161,12 @@ def retract_all(state: DataFrame, keys: Sequence[str] = TARGET_KEYS, threshold:
     return live.select(*keys, F.col("quantity").alias("old_quantity"), F.lit(0.0).alias("new_quantity"), F.lit("zeroed").alias("status"))
 
 
+def moved(old: Column, new: Column, threshold: float = DEFAULT_THRESHOLD) -> Column:
+    """Whether two values lie more than ``threshold`` apart. A missing one counts as ``-threshold``."""
+    t = F.lit(float(threshold))
+    return F.abs(F.coalesce(new, -t) - F.coalesce(old, -t)) > t
+
+
 def publish_verdict(states: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                     shrink_ratio: float = 20.0, shrink_min_rows: int = 100,
                     zeroing_sum: float = 2.0, zeroing_min_rows: int = 2000,
@@ -170,9 +176,8 @@ def publish_verdict(states: DataFrame, threshold: float = DEFAULT_THRESHOLD,
     ``states`` is the output of :func:`old_and_new_state`. All counts come from a
     single aggregation; only this one row ever reaches the Spark driver.
     """
-    t = F.lit(float(threshold))
     o, n = F.col("old_quantity"), F.col("new_quantity")
-    kept = F.abs(F.coalesce(n, -t) - F.coalesce(o, -t)) > t
+    kept = moved(o, n, threshold)
     counts = states.agg(
         F.count(o).alias("old_rows"),
         F.count(n).alias("new_rows"),

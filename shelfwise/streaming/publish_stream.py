@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import register as reg
 from shelfwise.operators.messages import encode_target_messages, write_outbox
+from shelfwise.session import keep_on_disk
 
 MANIFEST_SCHEMA = "seq int, batch_id string, day date, path string"
 DELTA_COLUMNS = ["type_id", "store_id", "product_id", "old_quantity", "new_quantity", "status"]
@@ -56,32 +57,47 @@ def state_versions(spark: SparkSession, state_path: str) -> list[int]:
 def publish_snapshot(spark: SparkSession, to: Publication, manifest: Row) -> bool:
     """Diff one whole snapshot against the newest state version before it; publish if the guard passes.
 
-    Changes of stores without a topic suffix are recorded but have no message."""
+    The two are joined once. The joined rows stay on the executors' disks until the guard, the change set and the
+    new state have been worked out from them. Changes of stores without a topic suffix are recorded but have no message."""
     older = [v for v in state_versions(spark, to.state) if v < manifest.seq]
-    state = spark.read.parquet(f"{to.state}/seq={older[-1]}")
-    snapshot = spark.read.parquet(manifest.path)
-    old = state.select(*reg.TARGET_KEYS, F.col("quantity").alias("old_quantity"), F.lit(True).alias("_o"))
-    new = snapshot.select(*reg.TARGET_KEYS, F.col("quantity").alias("new_quantity"), F.lit(True).alias("_n"))
-    both = old.join(new, list(reg.TARGET_KEYS), "full_outer")
-    verdict = reg.publish_verdict(both.select(*reg.TARGET_KEYS, "old_quantity", "new_quantity"), to.threshold).first()
-    if not verdict["passed"]:
-        return False
-    delta = reg.label_changes(both, ["quantity"], reg.TARGET_KEYS, to.threshold)
-    write_outbox(delta.select(F.lit(manifest.seq).alias("seq"), *DELTA_COLUMNS), to.changes, manifest.batch_id)
-    # Read back, so that messages and state follow from the very rows that were recorded.
-    delta = spark.read.parquet(to.changes).where(F.col("seq") == manifest.seq)
-    routed = reg.route_topics(reg.tag_over_capacity(delta, to.registry), to.stores)
-    write_outbox(encode_target_messages(routed, manifest.batch_id, manifest.day, to.author, keep=["topic"]), to.outbox, manifest.batch_id)
-    # what the receiving register holds afterwards: delta keys take the new value, others keep the old
+    state = spark.read.parquet(f"{to.state}/seq={older[-1]}").select(*reg.TARGET_KEYS, "quantity")
+    snapshot = spark.read.parquet(manifest.path).select(*reg.TARGET_KEYS, "quantity")
+    old, new = state.withColumnRenamed("quantity", "old_quantity"), snapshot.withColumnRenamed("quantity", "new_quantity")
+    both = keep_on_disk(old.join(new, list(reg.TARGET_KEYS), "full_outer"))
+    try:
+        verdict = reg.publish_verdict(both, to.threshold).first()
+        if not verdict["passed"]:
+            return False
+        delta = reg.label_changes(both, ["quantity"], reg.TARGET_KEYS, to.threshold)
+        write_outbox(delta.select(F.lit(manifest.seq).alias("seq"), *DELTA_COLUMNS), to.changes, manifest.batch_id)
+        # Read back, so that messages follow from the very rows that were recorded.
+        delta = spark.read.parquet(to.changes).where(F.col("seq") == manifest.seq)
+        routed = reg.route_topics(reg.tag_over_capacity(delta, to.registry), to.stores)
+        write_outbox(encode_target_messages(routed, manifest.batch_id, manifest.day, to.author, keep=["topic"]), to.outbox, manifest.batch_id)
+        # The join repeats the rows of a table only where the other table has their key more than once.
+        rows = [t.agg(F.count("quantity")).first()[0] for t in (state, snapshot)]
+        unique = rows == [verdict["old_rows"], verdict["new_rows"]]
+        applied = state_after(both, to.threshold) if unique else state_with_changes(state, delta)
+        applied.filter(F.col("quantity") != 0).write.mode("overwrite").parquet(f"{to.state}/seq={manifest.seq}")
+        return True
+    finally:
+        both.unpersist()
+
+
+def state_after(both: DataFrame, threshold: float) -> DataFrame:
+    """What the receiving register holds afterwards: changed keys take the new value, others keep the old.
+
+    ``both`` has one row per key. A key with a null part equals no other, so what is held under it stays."""
+    old, new = F.col("old_quantity"), F.col("new_quantity")
+    whole_key = F.expr(" AND ".join(f"{k} IS NOT NULL" for k in reg.TARGET_KEYS))
+    value = F.when(reg.moved(old, new, threshold) & (old.isNull() | whole_key), new).otherwise(old)
+    return both.select(*reg.TARGET_KEYS, value.alias("quantity"))
+
+
+def state_with_changes(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """The same as :func:`state_after` for tables that repeat keys: every recorded change meets every row of its key."""
     changed = delta.select(*reg.TARGET_KEYS, F.col("new_quantity").alias("_new"))
-    applied = (
-        state.select(*reg.TARGET_KEYS, "quantity")
-        .join(changed, list(reg.TARGET_KEYS), "full_outer")
-        .select(*reg.TARGET_KEYS, F.coalesce("_new", "quantity").alias("quantity"))
-        .filter(F.col("quantity") != 0)
-    )
-    applied.write.mode("overwrite").parquet(f"{to.state}/seq={manifest.seq}")
-    return True
+    return state.join(changed, list(reg.TARGET_KEYS), "full_outer").select(*reg.TARGET_KEYS, F.coalesce("_new", "quantity").alias("quantity"))
 
 
 def recorded_changes(spark: SparkSession, to: Publication) -> DataFrame:
