ABC analysis (abc_products) works out the moved values once and sums them in one pass

Symptom: The query shuffled several times what it read, and it read the movements twice: once for the class limits and once for the result.
Evidence: With 1.4 million movements (0.01 GB), 2.9 million rows were read and 62 MB were shuffled. Movements were grouped per store and again per hub, each time twice, and value and rank took a sorted pass each.
Fix: Movements get their hub before they are grouped, so one grouping is enough; how stores are joined is left to the planner. The values per hub and product are checkpointed and used for both limits and result. range_running_sum can sum several columns in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 245 s, shuffle 0.64 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 911 -> 611 s, shuffle 3.90 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.62 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 566 -> 398 MB; with hot keys, at 1 GB of input CPU 357 -> 270 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -21,45 +21,52 @@ from pyspark.sql import types as T
 from shelfwise.session import checkpoint_dir
 
 
-def range_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str = "_cum",
+def range_running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str | Sequence[str], out: str | Sequence[str] = "_cum",
                       partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``out`` = inclusive running sum of ``value`` by ``order`` within ``keys``
-    (and ``total`` = the group's sum, when named)."""
+    (and ``total`` = the group's sum, when named).
+
+    Several values are summed in the same pass, each into the column of ``out`` at its place; ``total`` is that of the first."""
     keys = list(keys)
+    values, outs = ([c] if isinstance(c, str) else list(c) for c in (value, out))
+    sums = {v: f"_local_{i}" for i, v in enumerate(values)}
     # Without a fixed number the planner sizes the ranges by their data.
     ranged = df.repartitionByRange(*([partitions] if partitions else []), *[F.col(k) for k in keys], F.col(order)).sortWithinPartitions(*keys, order)
     schema = T.StructType([*df.schema.fields, T.StructField("_part", T.IntegerType()),
-                           T.StructField("_local", df.schema[value].dataType)])
+                           *[T.StructField(s, df.schema[v].dataType) for v, s in sums.items()]])
     names = [f.name for f in schema.fields]
 
     def key_of(pdf, row):
         return [None if pd.isna(pdf[k].iloc[row]) else pdf[k].iloc[row] for k in keys]
 
     def local(batches):
-        part, last, carried = np.int32(TaskContext.get().partitionId()), None, 0
+        part, last, carried = np.int32(TaskContext.get().partitionId()), None, {}
         for pdf in batches:
             if pdf.empty:
                 continue
             groups = pdf.groupby(keys, sort=False, dropna=False) if keys else None
-            sums = groups[value].cumsum() if keys else pdf[value].cumsum()
+            summed = {s: (groups if keys else pdf)[v].cumsum() for v, s in sums.items()}
             if key_of(pdf, 0) == last:  # the group began in an earlier batch
-                sums += carried * ((groups.ngroup() == 0) if keys else 1)
-            last, carried = key_of(pdf, -1), sums.iloc[-1]
-            yield pdf.assign(_part=part, _local=sums)[names]
+                begun = (groups.ngroup() == 0) if keys else 1
+                for s in summed:
+                    summed[s] += carried[s] * begun
+            last, carried = key_of(pdf, -1), {s: c.iloc[-1] for s, c in summed.items()}
+            yield pdf.assign(_part=part, **summed)[names]
 
     # Range ids come from task positions, so the numbered ranges are written once to
     # reliable storage: the sizes and the rows then always describe the same ranges,
     # even if an executor is lost and the range bounds would be sampled again.
     checkpoint_dir(df.sparkSession)
     running = ranged.mapInPandas(local, schema).checkpoint(eager=True)
-    sizes = running.groupBy("_part", *keys).agg(F.max("_local").alias("_size"))
+    sizes = running.groupBy("_part", *keys).agg(*[F.max(s).alias(f"_size{s}") for s in sums.values()])
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    cols = ["_part", *keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")]
+    cols = ["_part", *keys, *[F.coalesce(F.sum(f"_size{s}").over(before), F.lit(0)).alias(f"_offset{s}") for s in sums.values()]]
     if total:
-        cols.append(F.sum("_size").over(Window.partitionBy(*keys)).alias(total))
+        cols.append(F.sum(f"_size{sums[values[0]]}").over(Window.partitionBy(*keys)).alias(total))
     offsets = sizes.select(*cols)
+    added = {o: F.col(f"_offset{s}") + F.col(s) for o, s in zip(outs, sums.values(), strict=True)}
     return (null_safe_join(running, offsets, ["_part", *keys])
-            .withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset"))
+            .withColumns(added).drop("_part", *sums.values(), *[f"_offset{s}" for s in sums.values()]))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -12,6 +12,7 @@ from shelfwise.operators import profile
 from shelfwise.operators.ordered import range_running_sum
 from shelfwise.operators.quantiles import exact_quantiles
 from shelfwise.plans.common import table
+from shelfwise.session import checkpoint_dir
 
 
 def profile_numeric(spark: SparkSession, root: str,
@@ -210,15 +211,15 @@ def abc_products(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
     values of a hub in ranges; no hub is sorted in one task."""
     day = F.col("day")
     moved = (table(spark, root, "stock_moves").filter((day >= dt.date(year, 1, 1)) & (day < dt.date(year + 1, 1, 1)))
-             .groupBy("store_id", "product_id").agg(F.sum("general").alias("units"))
              .join(table(spark, root, "shops").select("store_id", "hub_id"), "store_id")
-             .groupBy("hub_id", "product_id").agg(F.sum("units").alias("units"))
+             .groupBy("hub_id", "product_id").agg(F.sum("general").alias("units"))
              .join(table(spark, root, "catalog").select("product_id", "price"), "product_id"))
     valued = (moved.select("hub_id", "product_id", F.round(F.col("units") * F.col("price") * 10000).cast("long").alias("ticks"))
               .filter("ticks > 0"))
+    checkpoint_dir(spark)
+    valued = valued.checkpoint()  # both the limits and the result are worked out from it
     steps = valued.groupBy("hub_id", (-F.col("ticks")).alias("place")).agg(F.sum("ticks").alias("sum"), F.lit(1).cast("long").alias("one"))
-    steps = range_running_sum(steps, ["hub_id"], "place", "sum", out="reached", total="hub_total")
-    steps = range_running_sum(steps, ["hub_id"], "place", "one", out="rank")
+    steps = range_running_sum(steps, ["hub_id"], "place", ["sum", "one"], out=["reached", "rank"], total="hub_total")
     ahead = F.col("reached") - F.col("sum")
     classed = steps.select("hub_id", (-F.col("place")).alias("ticks"), "rank", "hub_total",
                            F.when(ahead * 5 < F.col("hub_total") * 4, "A").when(ahead * 20 < F.col("hub_total") * 19, "B").otherwise("C").alias("class"))

@@ -1,3 +1,7 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from shelfwise.operators.ordered import range_running_sum
 
 
@@ -13,6 +17,10 @@ def test_running_sum_goes_on_from_batch_to_batch(spark):
         for parts in (None, 1, 3):
             out = range_running_sum(df, ["g"], "i", "v", partitions=parts, total="t").collect()
             assert {(r.g, r.i): r._cum for r in out} == expected and all(r.t == total[r.g] for r in out) and len(out) == len(rows)
+            more = df.withColumn("one", F.lit(1).cast("long"))
+            out = range_running_sum(more, ["g"], "i", ["one", "v"], out=["place", "sum"], partitions=parts, total="rows").collect()
+            assert {(r.g, r.i): r.sum for r in out} == expected and all(r.place == r.i + 1 for r in out)
+            assert {r.g: r.rows for r in out} == Counter(g for g, _, _ in rows)
         whole = range_running_sum(df.where("g = 'g4'").drop("g"), [], "i", "v").collect()
         assert {("g4", r.i): r._cum for r in whole} == {k: v for k, v in expected.items() if k[0] == "g4"}
     finally:

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from shelfwise.plans import profiles, profiles_sql
@@ -36,6 +38,21 @@ def test_attach_rate_of_receipts_with_many_and_repeated_categories(spark, tmp_pa
     assert out["c0", "c1"] == (3, 2, 2 / 3) and out["c1", "c0"] == (2, 2, 1.0) and out["c5", "c0"] == (2, 1, 0.5)
 
 
+def test_abc_products_reads_the_moves_once_and_keeps_ties_together(spark, tmp_path):
+    day = dt.date(2024, 5, 6)
+    moves = [(day, 1, 10, 6.0), (day, 2, 10, 2.0), (day, 1, 11, 1.0), (day, 1, 11, 1.0), (day, 1, 12, 4.0), (day, 2, 13, 0.5), (day, 1, 13, None),
+             (day, 2, 14, None), (day, 2, 15, -3.0), (day, 9, 10, 5.0), (day, 1, 99, 5.0), (dt.date(2023, 12, 31), 1, 12, 9.0), (day, 3, 10, 3.0)]
+    tables = {"stock_moves": (moves, "day date, store_id long, product_id long, general double"),
+              "shops": ([(1, 1), (2, 1), (3, 2)], "store_id long, hub_id long"),
+              "catalog": ([(i, 2.0 if i == 11 else 1.0) for i in range(10, 16)], "product_id long, price double")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = profiles.abc_products(spark, str(tmp_path))
+    assert sorted(map(tuple, out.collect())) == [(1, 10, 8.0, 8 / 16.5, 1, "A"), (1, 11, 4.0, 4 / 16.5, 2, "A"), (1, 12, 4.0, 4 / 16.5, 2, "A"),
+                                                 (1, 13, 0.5, 0.5 / 16.5, 3, "C"), (2, 10, 3.0, 1.0, 1, "A")]
+    assert "FileScan" not in out._jdf.queryExecution().executedPlan().toString()  # the values are worked out by now, and not again
+
+
 def test_bounded_broadcast_hints_only_small_sides(spark):
     from shelfwise.operators.vocab import bounded_broadcast
 
